@@ -4,17 +4,14 @@ Each constant states what its query returns; tests run it in DuckDB over the
 same Parquet tables and compare with the Spark result.
 """
 
-# Every message parsed against the raw post schema, with a corruption flag.
-PARSE_MESSAGE_PAYLOADS_SQL = r"""
-WITH d AS (
-  SELECT "partition", "offset", "timestamp",
-         CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS payload
-  FROM topic_messages
-), j AS (
+def parse_sql(source: str, keep: str) -> str:
+    """Parse the ``payload`` column of ``source`` as the raw post schema, keeping ``keep`` columns."""
+    return f"""
+WITH j AS (
   SELECT *, coalesce(payload <> '', false) AS nonempty,
          CASE WHEN payload <> '' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
               THEN payload END AS obj
-  FROM d
+  FROM ({source})
 ), t AS (
   SELECT *,
     json_type(obj, '$.index') AS t_index, json_type(obj, '$.downloaded') AS t_downloaded,
@@ -24,7 +21,7 @@ WITH d AS (
          THEN TRY_CAST(json_extract_string(obj, '$.downloaded') AS INTEGER) END AS v_downloaded
   FROM j
 )
-SELECT "partition", "offset", "timestamp",
+SELECT {keep},
   json_extract_string(obj, '$.category') AS category,
   v_index AS "index",
   json_extract_string(obj, '$.unique_id') AS unique_id,
@@ -42,6 +39,14 @@ SELECT "partition", "offset", "timestamp",
 FROM t
 """
 
+
+# Every message parsed against the raw post schema, with a corruption flag.
+PARSE_MESSAGE_PAYLOADS_SQL = parse_sql(
+    """SELECT "partition", "offset", "timestamp",
+              CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS payload
+       FROM topic_messages""",
+    '"partition", "offset", "timestamp"')
+
 # The follower-count rule: optional sign, digits, optional fraction, optional k/M/B, truncated.
 _COUNT_EXPR = r"""TRY(CAST(trunc(
     TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+(\.[0-9]+)?)([kMB]?)\s*$', 1) AS DECIMAL(38,9))
@@ -54,9 +59,10 @@ def count_expr(c: str) -> str:
             f"THEN {_COUNT_EXPR.format(c=c)} END")
 
 
-CLEAN_POSTS_SQL = f"""
-WITH parsed AS ({PARSE_MESSAGE_PAYLOADS_SQL})
-SELECT "partition", "offset", "timestamp", category, "index" AS index_no, unique_id,
+def clean_sql(parsed: str, keep: str) -> str:
+    """The cleaning rules over a parsed query, keeping ``keep`` columns first."""
+    return f"""
+SELECT {keep}, category, "index" AS index_no, unique_id,
   nullif(title, 'No Title Data Available') AS title,
   nullif(description, 'No description available Story format') AS description,
   {count_expr("nullif(follower_count, 'User Info Error')")} AS follower_count,
@@ -65,9 +71,12 @@ SELECT "partition", "offset", "timestamp", category, "index" AS index_no, unique
   nullif(image_src, 'Image src error.') AS image_src,
   downloaded,
   regexp_replace(save_location, '^(Local save in |File path is )', '') AS save_location
-FROM parsed
+FROM ({parsed})
 """
 
+
+CLEAN_POSTS_SQL = clean_sql(PARSE_MESSAGE_PAYLOADS_SQL, '"partition", "offset", "timestamp"')
+
 FLAG_ERROR_POSTS_SQL = f"""
 SELECT "partition", "offset", follower_count IS NULL AS is_error FROM ({CLEAN_POSTS_SQL})
 """
@@ -228,10 +237,11 @@ GROUP BY 1
 
 CURRENT_TAGS_SQL = f"""
 SELECT unique_id, category,
-  CASE WHEN tag_list IS NULL THEN NULL ELSE
-    list_distinct_ordered(list_filter(list_transform(tag_list,
-        t -> lower(regexp_replace(t, '^\\s+|\\s+$', '', 'g'))), t -> t <> '')) END AS tags
-FROM ({LATEST_PER_KEY_SQL})
+  CASE WHEN t IS NULL THEN NULL ELSE list_filter(t, lambda x, i: list_position(t, x) = i) END AS tags
+FROM (SELECT unique_id, category,
+        list_filter(list_transform(tag_list, lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
+                    lambda x: x <> '') AS t
+      FROM ({LATEST_PER_KEY_SQL}))
 """
 
 IMAGE_HOST_COUNTS_SQL = f"""
@@ -251,3 +261,81 @@ SELECT category, CAST(rank AS INTEGER) AS rank, unique_id, follower_count, title
   FROM ({LATEST_PER_KEY_SQL}) WHERE follower_count IS NOT NULL)
 WHERE rank <= 10
 """
+
+TAG_LIST_NORMALIZATION_SQL = f"""
+SELECT unique_id, tags, CAST(len(tags) AS INTEGER) AS n_tags FROM ({CURRENT_TAGS_SQL})
+"""
+
+TAG_FREQUENCY_SQL = f"""
+SELECT tag, count(*) AS posts FROM (SELECT unnest(tags) AS tag FROM ({CURRENT_TAGS_SQL})) GROUP BY tag
+"""
+
+TOP_TAGS_PER_CATEGORY_SQL = f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, tag, posts FROM (
+  SELECT category, tag, posts, row_number() OVER (PARTITION BY category ORDER BY posts DESC, tag) AS rank
+  FROM (SELECT category, tag, count(*) AS posts
+        FROM (SELECT category, unnest(tags) AS tag FROM ({CURRENT_TAGS_SQL})) GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+_POST_TAG = f"SELECT unique_id, unnest(tags) AS tag FROM ({CURRENT_TAGS_SQL})"
+
+TAG_PAIR_COUNTS_SQL = f"""
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM ({_POST_TAG}) a JOIN ({_POST_TAG}) b ON a.unique_id = b.unique_id AND a.tag < b.tag
+GROUP BY 1, 2
+"""
+
+TAG_ASSOCIATION_RULES_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM ({CURRENT_TAGS_SQL})),
+f AS ({TAG_FREQUENCY_SQL}),
+p AS (SELECT tag_a AS x, tag_b AS y, posts AS both FROM ({TAG_PAIR_COUNTS_SQL})
+      UNION ALL SELECT tag_b, tag_a, posts FROM ({TAG_PAIR_COUNTS_SQL}))
+SELECT p.x AS antecedent, p.y AS consequent, p.both / n.n AS support, p.both / fa.posts AS confidence,
+       (p.both / fa.posts) / (fb.posts / n.n) AS lift
+FROM p, n, f fa, f fb
+WHERE fa.tag = p.x AND fb.tag = p.y AND p.both / n.n >= 0.01 AND p.both / fa.posts >= 0.2
+"""
+
+POST_VERSION_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT unique_id, "timestamp", "partition", "offset", title, follower_count, tag_list,
+         (category, description, downloaded, follower_count, image_src, index_no, is_image_or_video,
+          save_location, tag_list, title) AS content
+  FROM ({CLEAN_POSTS_SQL}) WHERE unique_id IS NOT NULL AND unique_id <> ''
+), s AS (
+  SELECT *, row_number() OVER w - 1 AS pos, count(*) OVER (PARTITION BY unique_id) AS total,
+         lag(content) OVER w AS prev
+  FROM m WINDOW w AS (PARTITION BY unique_id ORDER BY "timestamp", "partition", "offset")
+), v AS (
+  SELECT * FROM s WHERE prev IS NULL OR prev IS DISTINCT FROM content
+)
+SELECT unique_id,
+  CAST(row_number() OVER w AS INTEGER) AS version,
+  "timestamp" AS valid_from,
+  lead("timestamp") OVER w AS valid_to,
+  lead("timestamp") OVER w IS NULL AS is_current,
+  coalesce(lead(pos) OVER w, total) - pos AS messages,
+  title, follower_count, tag_list
+FROM v WINDOW w AS (PARTITION BY unique_id ORDER BY "timestamp", "partition", "offset")
+"""
+
+ERROR_RATE_ANOMALIES_SQL = f"""
+WITH h AS (
+  SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS messages,
+         count(*) FILTER (WHERE follower_count IS NULL) AS errors
+  FROM ({CLEAN_POSTS_SQL}) GROUP BY 1
+), g AS (
+  SELECT unnest(generate_series((SELECT min(hour) FROM h), (SELECT max(hour) FROM h), INTERVAL 1 HOUR)) AS hour
+), f AS (
+  SELECT g.hour, h.messages, coalesce(h.errors, 0) AS e FROM g LEFT JOIN h USING (hour)
+), b AS (
+  SELECT *, CASE WHEN count(*) OVER w = 24 THEN avg(e) OVER w END AS baseline_mean,
+            CASE WHEN count(*) OVER w = 24 THEN stddev_pop(e) OVER w END AS baseline_sd
+  FROM f WINDOW w AS (ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT timezone('UTC', hour) AS hour, messages, e AS errors, baseline_mean, baseline_sd,
+  CASE WHEN baseline_sd <> 0 THEN (e - baseline_mean) / baseline_sd END AS z,
+  coalesce(abs(CASE WHEN baseline_sd <> 0 THEN (e - baseline_mean) / baseline_sd END) > 3, false) AS is_anomaly
+FROM b WHERE messages IS NOT NULL
+"""

@@ -32,6 +32,13 @@ CASES = [
     ("image_host_counts", Q.image_host_counts, S.IMAGE_HOST_COUNTS_SQL),
     ("follower_count_histogram", Q.follower_count_histogram, S.FOLLOWER_COUNT_HISTOGRAM_SQL),
     ("top_posts_by_followers", Q.top_posts_by_followers, S.TOP_POSTS_BY_FOLLOWERS_SQL),
+    ("tag_list_normalization", Q.tag_list_normalization, S.TAG_LIST_NORMALIZATION_SQL),
+    ("tag_frequency", Q.tag_frequency, S.TAG_FREQUENCY_SQL),
+    ("top_tags_per_category", Q.top_tags_per_category, S.TOP_TAGS_PER_CATEGORY_SQL),
+    ("tag_pair_counts", Q.tag_pair_counts, S.TAG_PAIR_COUNTS_SQL),
+    ("tag_association_rules", Q.tag_association_rules, S.TAG_ASSOCIATION_RULES_SQL),
+    ("post_version_history", Q.post_version_history, S.POST_VERSION_HISTORY_SQL),
+    ("error_rate_anomalies", Q.error_rate_anomalies, S.ERROR_RATE_ANOMALIES_SQL),
 ]
 
 
