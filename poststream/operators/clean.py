@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Mapping
 
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from poststream.functions.counts import parse_abbreviated_count
@@ -70,5 +73,9 @@ def apply_rule(df: DataFrame, column: str, fn, return_type: str = "string") -> D
     ``fn`` maps a pandas Series to a Series and runs as an Arrow-batched pandas
     UDF, so only this rule leaves the JVM; the built-in rules stay native.
     """
+    module = sys.modules.get(getattr(fn, "__module__", ""), None)
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        # Rules shipped with this package travel with the task, so executors need not install it.
+        cloudpickle.register_pickle_by_value(module)
     udf = F.pandas_udf(fn, return_type)
     return df.withColumn(column, udf(F.col(column)))

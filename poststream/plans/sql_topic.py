@@ -339,3 +339,13 @@ SELECT timezone('UTC', hour) AS hour, messages, e AS errors, baseline_mean, base
   coalesce(abs(CASE WHEN baseline_sd <> 0 THEN (e - baseline_mean) / baseline_sd END) > 3, false) AS is_anomaly
 FROM b WHERE messages IS NOT NULL
 """
+
+CORRUPT_PAYLOAD_QUARANTINE_SQL = f"""
+SELECT m."partition", m."offset", m."timestamp",
+  CASE WHEN m.value IS NULL THEN 'null_value' WHEN octet_length(m.value) = 0 THEN 'empty_value'
+       WHEN NOT json_valid(decode(m.value)) OR json_type(decode(m.value)) <> 'OBJECT' THEN 'not_json_object'
+       ELSE 'bad_field_type' END AS reason,
+  CASE WHEN m.value IS NULL THEN NULL ELSE decode(m.value) END AS payload
+FROM topic_messages m JOIN ({PARSE_MESSAGE_PAYLOADS_SQL}) p USING ("partition", "offset")
+WHERE m.value IS NULL OR octet_length(m.value) = 0 OR p.is_corrupt
+"""

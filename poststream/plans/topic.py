@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
 from poststream.functions.counts import parse_abbreviated_count
 from poststream.functions.payload import decode_utf8, parse_post
@@ -10,7 +11,9 @@ from poststream.functions.text import image_host, null_sentinel, split_tags, str
 from poststream.operators import audit, clean, history, keyed, monitor, sketches, tags
 from poststream.operators.sampling import bernoulli_sample, sample_with_replacement as draw_with_replacement
 from poststream.operators.topk import top_k_per_group
-from poststream.schema import SENTINELS
+from poststream.schema import RAW_FIELDS, SENTINELS
+from poststream.session import new_work_dir
+from poststream.sinks.tables import write_snapshot
 from poststream.sources.topic import read_topic
 
 _REASONS = ("null_value", "empty_value", "not_json_object", "bad_field_type")
@@ -127,9 +130,6 @@ def corrupt_reasons(topic: DataFrame) -> DataFrame:
     corrupt: if that one succeeds the record was an object with a mistyped
     integer field, otherwise it was not one JSON object.
     """
-    from poststream.schema import RAW_FIELDS
-    from pyspark.sql import types as T
-
     text_schema = T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS]
                                + [T.StructField("_corrupt_record", T.StringType())])
     payload = decode_utf8(F.col("value"))
@@ -145,6 +145,13 @@ def corrupt_reasons(topic: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def corrupt_payload_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the messages that cannot become a post, with a reason, apart from the clean data."""
+    out_path = out_path or new_work_dir(spark, "corrupt_payload_quarantine") + "/quarantine"
+    write_snapshot(corrupt_reasons(read_topic(spark, root)), out_path)
+    return spark.read.parquet(out_path)
+
+
 def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` post ids with most messages and their share of all traffic.
 
@@ -155,7 +162,6 @@ def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     total = p.select(F.count(F.lit(1))).scalar()
     counts = p.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("unique_id")).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("messages").desc(), F.col("unique_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "unique_id", "messages",
                       (F.col("messages") / total).alias("share"))

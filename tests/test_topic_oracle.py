@@ -24,6 +24,7 @@ CASES = [
     ("hourly_throughput", Q.hourly_throughput, S.HOURLY_THROUGHPUT_SQL),
     ("daily_quality_report", Q.daily_quality_report, S.DAILY_QUALITY_REPORT_SQL),
     ("hot_key_report", Q.hot_key_report, S.HOT_KEY_REPORT_SQL),
+    ("corrupt_payload_quarantine", Q.corrupt_payload_quarantine, S.CORRUPT_PAYLOAD_QUARANTINE_SQL),
     ("exact_duplicate_messages", Q.exact_duplicate_messages, S.EXACT_DUPLICATE_MESSAGES_SQL),
     ("late_messages", Q.late_messages, S.LATE_MESSAGES_SQL),
     ("partition_offset_gaps", Q.partition_offset_gaps, S.PARTITION_OFFSET_GAPS_SQL),
