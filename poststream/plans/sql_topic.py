@@ -47,16 +47,16 @@ PARSE_MESSAGE_PAYLOADS_SQL = parse_sql(
        FROM topic_messages""",
     '"partition", "offset", "timestamp"')
 
-# The follower-count rule: optional sign, digits, optional fraction, optional k/M/B, truncated.
-_COUNT_EXPR = r"""TRY(CAST(trunc(
-    TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+(\.[0-9]+)?)([kMB]?)\s*$', 1) AS DECIMAL(38,9))
-    * CASE regexp_extract({c}, '^\s*([+-]?[0-9]+(\.[0-9]+)?)([kMB]?)\s*$', 3)
-        WHEN 'k' THEN 1000 WHEN 'M' THEN 1000000 WHEN 'B' THEN 1000000000 ELSE 1 END) AS BIGINT))"""
+# The follower-count rule: the suffix moves the decimal point, extra fraction digits are dropped.
+_COUNT_RE = "'^\\s*([+-]?)([0-9]+)(\\.([0-9]+))?([kMB]?)\\s*$'"
 
 
 def count_expr(c: str) -> str:
-    return (f"CASE WHEN regexp_matches({c}, '^\\s*([+-]?[0-9]+(\\.[0-9]+)?)([kMB]?)\\s*$') "
-            f"THEN {_COUNT_EXPR.format(c=c)} END")
+    shift = (f"CASE regexp_extract({c}, {_COUNT_RE}, 5) WHEN 'k' THEN 3 WHEN 'M' THEN 6 "
+             f"WHEN 'B' THEN 9 ELSE 0 END")
+    digits = (f"regexp_extract({c}, {_COUNT_RE}, 1) || regexp_extract({c}, {_COUNT_RE}, 2) || "
+              f"rpad(regexp_extract({c}, {_COUNT_RE}, 4), {shift}, '0')")
+    return f"CASE WHEN regexp_matches({c}, {_COUNT_RE}) THEN TRY_CAST({digits} AS BIGINT) END"
 
 
 def clean_sql(parsed: str, keep: str) -> str:
