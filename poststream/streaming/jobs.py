@@ -150,27 +150,32 @@ def stream_late_rows_dropped(topic_stream: DataFrame, out_dir: str, checkpoint:
                              delay_us: int = 60_000_000, trigger: dict | None = None) -> StreamingQuery:
     """Record, per micro-batch, the messages whose sliding windows the watermark drops.
 
-    A micro-batch runs with the watermark set by the batches before it: the
-    greatest record time seen so far minus the delay.  A message's window is
-    dropped when the window ends at or before that watermark, as the windowed
-    aggregate does in append or update output.  The running maximum is stored
-    per batch (``<out_dir>/_max``) so a restart continues from it.
+    The watermark after batch N is the greatest record time seen through batch
+    N minus the delay.  Like Spark's windowed aggregate, a batch judges late
+    rows by the watermark the previous batch ran with (one batch behind the
+    watermark used for eviction): rows of batch N are dropped from a window
+    that ends at or before (max record time through batch N - 2) - delay.
+    The running maximum is stored per batch under ``<out_dir>/_max`` so a
+    restart continues from it.
     """
     spark = topic_stream.sparkSession
     minute = 60_000_000
 
+    def stored_max(epoch: int):
+        if epoch < 0:
+            return None
+        row = spark.read.parquet(f"{out_dir}/_max/epoch={epoch}").first()
+        return None if row is None else row[0]
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev_max = None
-        if epoch > 0:
-            prev = spark.read.parquet(f"{out_dir}/_max/epoch={epoch - 1}").first()
-            prev_max = prev[0] if prev is not None else None
         rows = batch.select("partition", "offset", "timestamp").persist()
         try:
             batch_max = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-            new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
+            new_max = max([v for v in (stored_max(epoch - 1), batch_max) if v is not None], default=None)
             spark.createDataFrame([(new_max,)], "max_us bigint").write.mode("overwrite").parquet(
                 f"{out_dir}/_max/epoch={epoch}")
-            wm = F.lit(None if prev_max is None else prev_max - delay_us).cast("bigint")
+            judged_by = stored_max(epoch - 2)
+            wm = F.lit(None if judged_by is None else judged_by - delay_us).cast("bigint")
             start = F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(minute))
             n_dropped = (start + F.lit(minute) <= wm).cast("int") + (start + F.lit(2 * minute) <= wm).cast("int")
             out = (rows.withColumn("windows_dropped", n_dropped).where(F.col("windows_dropped") > 0)
