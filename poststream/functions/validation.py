@@ -6,7 +6,7 @@ then read with variant functions, all JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from poststream.schema import INT_FIELDS, RAW_FIELDS
 
@@ -36,14 +36,13 @@ def _in_int_range(d: Column) -> Column:
     return F.when((d >= F.lit(_INT_MIN)) & (d <= F.lit(_INT_MAX)), d.cast("int"))
 
 
-def int_value(fv: Column) -> Column:
+def int_value(fv: Column, kind: Column) -> Column:
     """Accepted integer value of a field, or NULL when it is not acceptable.
 
     Integers, numbers with a fraction (truncated toward zero), strings holding
     such a number (white space around allowed) and booleans (1 or 0), when the
     result fits a signed 32-bit integer.
     """
-    kind = _kind(fv)
     text = F.try_variant_get(fv, "$", "string")
     from_text = F.when(text.rlike(_NUMBER_TEXT),
                        F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("decimal(38,10)"))
@@ -55,18 +54,40 @@ def int_value(fv: Column) -> Column:
     return _in_int_range(truncated)
 
 
-def text_value(fv: Column) -> Column:
+def text_value(fv: Column, kind: Column) -> Column:
     """Accepted text of a field: strings as they are, numbers and booleans as JSON text."""
-    return F.when(_kind(fv).rlike(_SCALAR_KINDS), F.try_variant_get(fv, "$", "string"))
+    return F.when(kind.rlike(_SCALAR_KINDS), F.try_variant_get(fv, "$", "string"))
+
+
+def validate_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``bad_fields`` (ascending; ['body'] when not one JSON object) and the cast ``post``.
+
+    Runs as staged projections (parse once, extract each field once, then
+    judge), so the VARIANT of a body is never rebuilt per field reference.
+    """
+    keep = df.columns
+    parsed = df.select(*keep, parse_body(F.col(body)).alias("_v"))
+    fields = parsed.select(*keep, is_object(F.col("_v")).alias("_obj"),
+                           *[field_variant(F.col("_v"), n).alias(f"_f_{n}") for n in RAW_FIELDS])
+    kinds = fields.select(*keep, "_obj", *[F.col(f"_f_{n}") for n in RAW_FIELDS],
+                          *[_kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in RAW_FIELDS])
+    values = {n: (int_value(F.col(f"_f_{n}"), F.col(f"_k_{n}")) if n in INT_FIELDS
+                  else text_value(F.col(f"_f_{n}"), F.col(f"_k_{n}"))) for n in RAW_FIELDS}
+    judged = kinds.select(*keep, "_obj", *[values[n].alias(f"_x_{n}") for n in RAW_FIELDS])
+    bad = F.filter(F.array(*[F.when(F.col(f"_x_{n}").isNull(), F.lit(n)) for n in sorted(RAW_FIELDS)]),
+                   lambda x: x.isNotNull())
+    return judged.select(*keep,
+                         F.when(F.col("_obj"), bad).otherwise(F.array(F.lit("body"))).alias("bad_fields"),
+                         F.struct(*[F.col(f"_x_{n}").alias(n) for n in RAW_FIELDS]).alias("post"))
 
 
 def validated_post(body: Column) -> Column:
-    """Struct of ``bad_fields`` (ascending; ['body'] when not one JSON object) and the cast ``post``."""
+    """Struct of ``bad_fields`` and ``post`` as one expression (for small inputs and tests)."""
     v = parse_body(body)
     values = {}
     for name in RAW_FIELDS:
         fv = field_variant(v, name)
-        values[name] = int_value(fv) if name in INT_FIELDS else text_value(fv)
+        values[name] = int_value(fv, _kind(fv)) if name in INT_FIELDS else text_value(fv, _kind(fv))
     bad = F.filter(F.array(*[F.when(values[n].isNull(), F.lit(n)) for n in sorted(RAW_FIELDS)]),
                    lambda x: x.isNotNull())
     bad_fields = F.when(is_object(v), bad).otherwise(F.array(F.lit("body")))

@@ -84,7 +84,9 @@ def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFr
     per post id.  Grouping keys are digests of the canonical text.
     """
     def side(df: DataFrame, text, flag: str) -> DataFrame:
-        c = df.select(canonical_json(text).alias("c")).where(F.col("c").isNotNull())
+        v = df.select(F.try_parse_json(text).alias("v"))
+        c = (v.select(F.when(F.schema_of_variant("v").startswith("OBJECT"), F.to_json("v")).alias("c"))
+             .where(F.col("c").isNotNull()))
         return c.select(F.sha2("c", 256).alias("k"),
                         F.get_json_object("c", "$.unique_id").alias("unique_id"),
                         F.lit(flag == "t").alias("is_topic"))

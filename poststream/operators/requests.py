@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, functions as F
 
 from poststream.functions.payload import encode_post
 from poststream.functions.timecols import utc_hour
-from poststream.functions.validation import is_object, parse_body, unique_id_problem, validated_post
+from poststream.functions.validation import is_object, parse_body, unique_id_problem, validate_bodies
 from poststream.operators.sequence import with_previous
 from poststream.schema import RAW_FIELDS
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Every request with ``is_valid``, ``bad_fields`` and the cast post (for publishing)."""
-    v = requests.select("*", validated_post(F.col("body")).alias("_v"))
-    return v.select(*requests.columns,
-                    (F.size("_v.bad_fields") == 0).alias("is_valid"),
-                    F.col("_v.bad_fields").alias("bad_fields"),
-                    F.col("_v.post").alias("post"))
+    v = validate_bodies(requests, "body")
+    return v.select(*requests.columns, (F.size("bad_fields") == 0).alias("is_valid"), "bad_fields", "post")
 
 
 def reject_reasons(validated: DataFrame) -> DataFrame:
-    """Rejected requests counted once under each failing field."""
-    return (validated.where(~F.col("is_valid"))
-            .select(F.explode("bad_fields").alias("field"))
+    """Rejected requests counted once under each failing field.
+
+    Valid requests have no failing fields, so exploding the lists needs no
+    filter (a filter on a derived column would be pushed below the staged
+    projections and re-evaluate the parse).
+    """
+    return (validated.select(F.explode("bad_fields").alias("field"))
             .groupBy("field").agg(F.count(F.lit(1)).alias("requests")))
 
 
@@ -37,9 +38,11 @@ def publishable(validated: DataFrame) -> DataFrame:
 def invalid_unique_ids(requests: DataFrame) -> DataFrame:
     """Requests whose body is one JSON object with a missing or non-canonical ``unique_id``."""
     v = requests.select("request_id", parse_body(F.col("body")).alias("_v"))
-    p = v.where(is_object(F.col("_v"))).select("request_id", unique_id_problem(F.col("_v")).alias("_p"))
-    return p.where(F.col("_p.problem").isNotNull()).select(
-        "request_id", F.col("_p.raw").alias("raw"), F.col("_p.problem").alias("problem"))
+    p = v.select("request_id", F.when(is_object(F.col("_v")), unique_id_problem(F.col("_v"))).alias("_p"))
+    # Zero or one row per request from a generator, so no filter is pushed into the parse.
+    flagged = F.when(F.col("_p.problem").isNotNull(), F.array(F.col("_p"))).otherwise(F.array())
+    return p.select("request_id", F.explode(flagged).alias("_q")).select(
+        "request_id", F.col("_q.raw").alias("raw"), F.col("_q.problem").alias("problem"))
 
 
 def client_request_summary(validated: DataFrame) -> DataFrame:
