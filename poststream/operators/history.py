@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from poststream.functions.timecols import utc_hour
 from poststream.operators.keyed import MESSAGE_ORDER, has_key
-from poststream.operators.sequence import with_position, with_previous
+from poststream.operators.sequence import with_sequence
 from poststream.schema import CONTENT_COLUMNS
 
 
@@ -14,13 +14,15 @@ def follower_growth(cleaned: DataFrame) -> DataFrame:
     """First and last readable follower count per post, in record order.
 
     ``min_by``/``max_by`` aggregate partially, so a hot post is reduced per task.
+    Unreadable rows are skipped inside the aggregates (NULL ordering), not by a
+    filter that would be pushed into the payload parse.
     """
-    order = F.struct(*MESSAGE_ORDER)
-    r = cleaned.where(has_key() & F.col("follower_count").isNotNull())
-    g = r.groupBy("unique_id").agg(F.min_by("follower_count", order).alias("first_count"),
-                                   F.max_by("follower_count", order).alias("last_count"),
-                                   F.count(F.lit(1)).alias("readings"))
-    return g.select("unique_id", "first_count", "last_count",
+    reading = has_key() & F.col("follower_count").isNotNull()
+    order = F.when(reading, F.struct(*MESSAGE_ORDER))
+    g = cleaned.groupBy("unique_id").agg(F.min_by("follower_count", order).alias("first_count"),
+                                         F.max_by("follower_count", order).alias("last_count"),
+                                         F.count_if(reading).alias("readings"))
+    return g.where(F.col("readings") > 0).select("unique_id", "first_count", "last_count",
                     (F.col("last_count") - F.col("first_count")).alias("change"), "readings")
 
 
@@ -35,14 +37,14 @@ def post_version_history(cleaned: DataFrame) -> DataFrame:
     msgs = cleaned.where(has_key()).select(
         "unique_id", *MESSAGE_ORDER, F.struct(*CONTENT_COLUMNS).alias("content"))
     bucket = utc_hour(F.col("timestamp"))
-    prev = with_previous(msgs, ["unique_id"], list(MESSAGE_ORDER), bucket, F.col("content"), "_prev")
-    flagged = prev.withColumn("is_start", F.col("_prev").isNull() | ~F.col("content").eqNullSafe(F.col("_prev")))
-    positioned = with_position(flagged.drop("_prev"), ["unique_id"], list(MESSAGE_ORDER), bucket, "pos", "total")
-    starts = positioned.where("is_start").drop("is_start")
-    numbered = with_position(starts, ["unique_id"], list(MESSAGE_ORDER), bucket, "v")
-    nxt = with_previous(numbered, ["unique_id"], list(MESSAGE_ORDER), bucket,
-                        F.struct(F.col("timestamp").alias("t"), F.col("pos").alias("pos")), "_next", descending=True)
-    return nxt.select(
+    order = list(MESSAGE_ORDER)
+    seq = with_sequence(msgs, ["unique_id"], order, bucket, prev=("_prev", F.col("content")),
+                        position="pos", total="total")
+    is_start = F.col("_prev").isNull() | ~F.col("content").eqNullSafe(F.col("_prev"))
+    starts = seq.where(is_start).drop("_prev")
+    numbered = with_sequence(starts, ["unique_id"], order, bucket, position="v",
+                             next=("_next", F.struct(F.col("timestamp").alias("t"), F.col("pos").alias("pos"))))
+    return numbered.select(
         "unique_id",
         (F.col("v") + 1).cast("int").alias("version"),
         F.col("timestamp").alias("valid_from"),

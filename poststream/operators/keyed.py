@@ -22,11 +22,16 @@ def latest_per_key(df: DataFrame, key: str = "unique_id",
     ``max_by`` is a partial aggregate, so each task first reduces its own rows
     of a hot key to one before the shuffle: the exchange carries at most one
     row per key per task, however skewed the keys are.
+
+    Rows without a key are left out inside the aggregate (their ordering is
+    NULL, which ``max_by`` skips) rather than by a filter before it: a filter
+    on a parsed column would be pushed into the scan and parse each payload a
+    second time.
     """
     others = [c for c in df.columns if c != key]
-    best = F.max_by(F.struct(*others), F.struct(*order))
-    return (df.where(has_key(key))
-              .groupBy(key).agg(best.alias("_row"))
+    best = F.max_by(F.struct(*others), F.when(has_key(key), F.struct(*order)))
+    return (df.groupBy(key).agg(best.alias("_row"))
+              .where(F.col("_row").isNotNull())
               .select(key, *[F.col("_row").getField(c).alias(c) for c in others]))
 
 

@@ -20,11 +20,11 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def reject_reasons(validated: DataFrame) -> DataFrame:
     """Rejected requests counted once under each failing field.
 
-    Valid requests have no failing fields, so exploding the lists needs no
-    filter (a filter on a derived column would be pushed below the staged
-    projections and re-evaluate the parse).
+    The filter sits on the generated column: a filter on ``bad_fields`` itself
+    (including the one Spark infers for a plain ``explode``) would be pushed
+    below the staged projections and re-evaluate the parse per reference.
     """
-    return (validated.select(F.explode("bad_fields").alias("field"))
+    return (validated.select(F.explode_outer("bad_fields").alias("field")).where(F.col("field").isNotNull())
             .groupBy("field").agg(F.count(F.lit(1)).alias("requests")))
 
 
@@ -39,10 +39,10 @@ def invalid_unique_ids(requests: DataFrame) -> DataFrame:
     """Requests whose body is one JSON object with a missing or non-canonical ``unique_id``."""
     v = requests.select("request_id", parse_body(F.col("body")).alias("_v"))
     p = v.select("request_id", F.when(is_object(F.col("_v")), unique_id_problem(F.col("_v"))).alias("_p"))
-    # Zero or one row per request from a generator, so no filter is pushed into the parse.
-    flagged = F.when(F.col("_p.problem").isNotNull(), F.array(F.col("_p"))).otherwise(F.array())
-    return p.select("request_id", F.explode(flagged).alias("_q")).select(
-        "request_id", F.col("_q.raw").alias("raw"), F.col("_q.problem").alias("problem"))
+    # Filter after a generator, so no predicate is pushed into the staged parse.
+    flagged = F.when(F.col("_p.problem").isNotNull(), F.array(F.col("_p")))
+    return (p.select("request_id", F.explode_outer(flagged).alias("_q")).where(F.col("_q").isNotNull())
+            .select("request_id", F.col("_q.raw").alias("raw"), F.col("_q.problem").alias("problem")))
 
 
 def client_request_summary(validated: DataFrame) -> DataFrame:

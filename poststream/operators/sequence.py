@@ -39,33 +39,66 @@ def _join_back(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFram
     return df.join(carry, cond, "left").select(df["*"], *[carry[c] for c in carry_cols])
 
 
-def _order_cols(order: Sequence[str | Column], descending: bool) -> list[Column]:
-    cols = _cols(order)
-    return [c.desc() for c in cols] if descending else cols
+def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column, *,
+                  prev: tuple[str, Column] | None = None, next: tuple[str, Column] | None = None,
+                  position: str | None = None, total: str | None = None) -> DataFrame:
+    """Add per-key sequence columns in one bucketed pass.
+
+    ``prev=(name, value)``: ``value`` of the previous row of the key in
+    ``order`` (NULL for the first); ``next=(name, value)``: of the next row
+    (NULL for the last); ``position``: 0-based place of the row within its key;
+    ``total``: rows of the key.  ``bucket`` must not decrease along ``order``.
+    """
+    d = _prepare(df, bucket)
+    if prev:
+        d = d.withColumn("_seq_pv", prev[1])
+    if next:
+        d = d.withColumn("_seq_nv", next[1])
+    ordc = _cols(order)
+    sort_key = F.struct(*ordc)
+    w1 = Window.partitionBy(*keys, _B).orderBy(*ordc)
+    d = d.withColumn("_seq_rn", F.row_number().over(w1))
+    if prev:
+        d = d.withColumn("_seq_lag", F.lag("_seq_pv").over(w1))
+    if next:
+        d = (d.withColumn("_seq_lead", F.lead("_seq_nv").over(w1))
+              .withColumn("_seq_last", F.lead(F.lit(1)).over(w1).isNull()))
+    aggs = [F.count(F.lit(1)).alias("_seq_n")]
+    if prev:
+        aggs.append(F.max_by("_seq_pv", sort_key).alias("_seq_bl"))
+    if next:
+        aggs.append(F.min_by("_seq_nv", sort_key).alias("_seq_bf"))
+    per_bucket = d.groupBy(*keys, _B).agg(*aggs)
+    w2 = Window.partitionBy(*keys).orderBy(_B)
+    carry = [F.coalesce(F.sum("_seq_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+             .alias("_seq_before")]
+    if prev:
+        carry.append(F.lag("_seq_bl").over(w2).alias("_seq_cp"))
+    if next:
+        carry.append(F.lead("_seq_bf").over(w2).alias("_seq_cn"))
+    if total:
+        carry.append(F.sum("_seq_n").over(Window.partitionBy(*keys)).alias(total))
+    out = _join_back(d, per_bucket.select(*keys, _B, *carry), keys)
+    if prev:
+        out = out.withColumn(prev[0], F.when(F.col("_seq_rn") == 1, F.col("_seq_cp")).otherwise(F.col("_seq_lag")))
+    if next:
+        out = out.withColumn(next[0], F.when(F.col("_seq_last"), F.col("_seq_cn")).otherwise(F.col("_seq_lead")))
+    if position:
+        out = out.withColumn(position, F.col("_seq_before") + F.col("_seq_rn") - 1)
+    helpers = [c for c in out.columns if c.startswith("_seq_")] + [_B]
+    return out.drop(*helpers)
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   bucket: Column, value: Column, name: str, *,
                   descending: bool = False) -> DataFrame:
-    """Add ``name``: ``value`` of the previous row of the same key in ``order``.
+    """Add ``name``: ``value`` of the previous row of the same key in ``order`` (NULL for the first).
 
-    NULL for a key's first row.  With ``descending=True`` it is the next row.
-    ``bucket`` must not decrease along ``order``.
+    With ``descending=True`` it is the next row instead (NULL for the last).
     """
-    d = _prepare(df, bucket).withColumn("_seq_v", value)
-    ordc = _order_cols(order, descending)
-    bucket_order = F.col(_B).desc() if descending else F.col(_B)
-    w1 = Window.partitionBy(*keys, _B).orderBy(*ordc)
-    d = (d.withColumn("_seq_first", F.row_number().over(w1) == 1)
-          .withColumn(name, F.lag("_seq_v").over(w1)))
-    sort_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    last = F.max_by("_seq_v", sort_key) if not descending else F.min_by("_seq_v", sort_key)
-    per_bucket = d.groupBy(*keys, _B).agg(last.alias("_seq_last"))
-    w2 = Window.partitionBy(*keys).orderBy(bucket_order)
-    carry = per_bucket.select(*keys, _B, F.lag("_seq_last").over(w2).alias("_seq_carry"))
-    out = _join_back(d, carry, keys)
-    out = out.withColumn(name, F.when(F.col("_seq_first"), F.col("_seq_carry")).otherwise(F.col(name)))
-    return out.drop(_B, "_seq_v", "_seq_first", "_seq_carry")
+    if descending:
+        return with_sequence(df, keys, order, bucket, next=(name, value))
+    return with_sequence(df, keys, order, bucket, prev=(name, value))
 
 
 def with_running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -84,23 +117,8 @@ def with_running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   bucket: Column, name: str, total_name: str | None = None) -> DataFrame:
-    """Add ``name``: 0-based position of the row within its key in ``order``.
-
-    With ``total_name``, also the number of rows of the key.
-    """
-    d = _prepare(df, bucket)
-    w1 = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
-    d = d.withColumn("_seq_rn", F.row_number().over(w1) - 1)
-    per_bucket = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_seq_n"))
-    w2 = Window.partitionBy(*keys).orderBy(_B)
-    carry_cols = [F.coalesce(F.sum("_seq_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)).alias("_seq_carry")]
-    if total_name:
-        carry_cols.append(F.sum("_seq_n").over(Window.partitionBy(*keys)).alias(total_name))
-    carry = per_bucket.select(*keys, _B, *carry_cols)
-    out = _join_back(d, carry, keys)
-    out = out.withColumn(name, F.col("_seq_carry") + F.col("_seq_rn"))
-    return out.drop(_B, "_seq_rn", "_seq_carry")
+    """Add ``name``: 0-based position of the row within its key in ``order`` (and the key's row count)."""
+    return with_sequence(df, keys, order, bucket, position=name, total=total_name)
 
 
 def bucket_starts(df: DataFrame, order_bucket: Sequence[Column]) -> DataFrame:

@@ -41,9 +41,10 @@ def approx_heavy_hitters(parsed: DataFrame, share: float = 0.01, candidate_suppo
     to count exactly the candidates' messages in a second scan.
     """
     total = parsed.select(F.count(F.lit(1))).scalar()
-    ids = parsed.select("unique_id").where(F.col("unique_id").isNotNull())
+    ids = parsed.select("unique_id")
     cands = ids.stat.freqItems(["unique_id"], candidate_support).select(
         F.explode("unique_id_freqItems").alias("unique_id"))
+    # The equi-join drops a NULL candidate by itself.
     counts = (ids.join(F.broadcast(cands), "unique_id")
               .groupBy("unique_id").agg(F.count(F.lit(1)).alias("est_messages")))
     return counts.where(F.col("est_messages") >= F.lit(share) * total)

@@ -69,7 +69,7 @@ def served_stale_posts(spark: SparkSession, root: str) -> DataFrame:
     hot post) before the anti join, so the join sees one row per id.
     """
     from poststream.operators.clean import parse_messages
-    ids = parse_messages(read_topic(spark, root)).select("unique_id").where(F.col("unique_id").isNotNull()).distinct()
+    ids = parse_messages(read_topic(spark, root)).select("unique_id").distinct()
     served = read_served_posts(spark, root)
     return served.join(ids, "unique_id", "left_anti").select("unique_id", "category", "written_at")
 

@@ -160,8 +160,10 @@ def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """
     p = _parsed(spark, root)
     total = p.select(F.count(F.lit(1))).scalar()
-    counts = p.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("messages"))
-    top = counts.orderBy(F.col("messages").desc(), F.col("unique_id")).limit(k)
+    counts = p.groupBy("unique_id").agg(F.count(F.lit(1)).alias("messages"))
+    # The NULL id is dropped after the bounded top-(k+1), where no filter reaches the parse.
+    top = (counts.orderBy(F.col("messages").desc(), F.col("unique_id")).limit(k + 1)
+           .where(F.col("unique_id").isNotNull()).orderBy(F.col("messages").desc(), F.col("unique_id")).limit(k))
     w = Window.orderBy(F.col("messages").desc(), F.col("unique_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "unique_id", "messages",
                       (F.col("messages") / total).alias("share"))
