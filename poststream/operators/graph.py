@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataFrame:
+def connected_components(vertices: DataFrame | None, edges: DataFrame, vid: str = "id") -> DataFrame:
     """(``vid``, ``component``): component is the smallest vertex id in it.
 
-    ``vertices`` has column ``vid``; ``edges`` has ``src`` and ``dst`` of the same
-    type (direction does not matter).  Isolated vertices are their own component.
+    ``vertices`` has column ``vid``, or is None for the endpoints of the edges;
+    ``edges`` has ``src`` and ``dst`` of the same type (direction does not
+    matter).  Isolated vertices are their own component.  The edge table is
+    checkpointed once, so the plan that produced it runs once.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select(F.col(vid).alias("v"), F.col(vid).alias("label")).distinct().checkpoint()
+    ids = both.select(F.col("src").alias(vid)) if vertices is None else vertices.select(vid)
+    labels = ids.select(F.col(vid).alias("v"), F.col(vid).alias("label")).distinct().checkpoint()
     while True:
         offers = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
         new = (labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))).checkpoint()

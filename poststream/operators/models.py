@@ -54,7 +54,7 @@ def category_classifier(current: DataFrame, num_features: int = 1 << 16, smoothi
     return back.transform(scored).select("unique_id", "predicted")
 
 
-def post_topic_clusters(current: DataFrame, k: int = 8, vocab_size: int = 5000, max_iter: int = 20,
+def post_topic_clusters(current: DataFrame, k: int = 8, vocab_size: int = 5000, max_iter: int = 10,
                         seed: int = 7, top_terms: int = 5) -> DataFrame:
     """Latent topics of post text (online LDA); each post goes to its most likely topic.
 
@@ -66,13 +66,14 @@ def post_topic_clusters(current: DataFrame, k: int = 8, vocab_size: int = 5000,
                             minTokenLength=3)
     stop = StopWordsRemover(inputCol="raw_words", outputCol="words")
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features")
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=0.25, featuresCol="features")
     model = Pipeline(stages=[tokens, stop, cv, lda]).fit(posts)
     vocab = model.stages[2].vocabulary
-    topics = model.stages[3].describeTopics(top_terms)
-    vocab_arr = F.array(*[F.lit(w) for w in vocab]) if vocab else F.array().cast("array<string>")
-    terms = topics.select(F.col("topic").cast("int").alias("topic"),
-                          F.transform("termIndices", lambda i: F.element_at(vocab_arr, i + 1)).alias("top_terms"))
+    # The term table has k rows of ``top_terms`` indices: model-sized, not data-sized.
+    described = model.stages[3].describeTopics(top_terms).select("topic", "termIndices").collect()
+    terms = current.sparkSession.createDataFrame(
+        [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in described],
+        "topic int, top_terms array<string>")
     dist = vector_to_array(F.col("topicDistribution"))
     assigned = model.transform(posts).select(
         "unique_id", F.array_position(dist, F.array_max(dist)).cast("int").alias("_p"), F.array_max(dist).alias("weight"))

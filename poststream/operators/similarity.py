@@ -49,9 +49,7 @@ def near_duplicate_clusters(current: DataFrame, threshold: float = 0.9, min_word
                 .where(F.size(F.array_intersect("ws", "wd")) / F.size(F.array_union("ws", "wd"))
                        >= F.lit(threshold))
                 .select("src", "dst"))
-    edges = verified.unionByName(star)
-    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    comp = connected_components(vertices, edges)
+    comp = connected_components(None, verified.unionByName(star))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return (comp.join(sizes, "component").where(F.col("size") >= 2)
             .select(F.col("id").alias("unique_id"), F.col("component").alias("cluster"), "size"))
