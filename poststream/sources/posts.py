@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from poststream.schema import SEED_POST, SERVING
 from poststream.sources.tables import read_table, table_path
@@ -55,5 +55,12 @@ def seed_table_path(root: str, name: str = "seed_posts") -> str:
     return table_path(root, name)
 
 
-def index_bounds(df: DataFrame, column: str = "index") -> Column:
-    return F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))
+def read_keyed_table(spark: SparkSession, fmt: str, options: dict[str, str] | None = None,
+                     path: str | None = None) -> DataFrame:
+    """Read the serving table back from any store Spark has a connector for.
+
+    For example ``fmt="org.apache.spark.sql.cassandra"`` with keyspace and table
+    options, or ``fmt="parquet"`` with a snapshot path.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return reader.load(path) if path else reader.load()

@@ -64,12 +64,19 @@ def flagged_stream(topic_stream: DataFrame) -> DataFrame:
     return clean.flag_errors(clean.clean_posts(clean.parse_messages(topic_stream)).drop("is_corrupt"))
 
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
 def _store_batch(table_dir: str, windows_dir: str | None, quarantine_dir: str | None,
-                 quarantine_of: Callable[[DataFrame], DataFrame] | None):
+                 quarantine_of: Callable[[DataFrame], DataFrame] | None, table_writer: BatchWriter | None = None):
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
-            write_epoch(batch.drop("value"), table_dir, epoch)
+            rows = batch.drop("value")
+            if table_writer is None:
+                write_epoch(rows, table_dir, epoch)
+            else:
+                table_writer(rows, epoch)
             if windows_dir:
                 write_epoch(monitor.error_window_counts(batch), windows_dir, epoch)
             if quarantine_dir and quarantine_of:
@@ -80,13 +87,16 @@ def _store_batch(table_dir: str, windows_dir: str | None, quarantine_dir: str |
 
 
 def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                             trigger: dict | None = None) -> list[StreamingQuery]:
+                             trigger: dict | None = None,
+                             table_writer: BatchWriter | None = None) -> list[StreamingQuery]:
     """Clean every message into the stream table and maintain the monitoring outputs.
 
     Starts three queries on the same source, each with its own checkpoint:
     the stream table (plus per-batch window counts and quarantined payloads
     written beside it), the live sliding-window counts, and the running error
-    total.
+    total.  ``table_writer(rows, batch_id)`` replaces the default Parquet
+    ``epoch=<n>`` table, e.g. with :func:`jdbc_batch_writer`; it must make a
+    replayed batch id replace, not repeat, that batch's rows.
     """
     from poststream.plans.topic import corrupt_reasons
 
@@ -94,7 +104,7 @@ def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_d
         clean.parse_messages(topic_stream, keep=["partition", "offset", "timestamp", "value"])).drop("is_corrupt"))
     main = (flagged.writeStream.foreachBatch(
         _store_batch(f"{out_dir}/stream_table", f"{out_dir}/batch_windows", f"{out_dir}/quarantine",
-                     corrupt_reasons)))
+                     corrupt_reasons, table_writer)))
     queries = [_start(main, f"{checkpoint_dir}/stream_table", trigger)]
     queries.append(stream_error_windows(topic_stream, f"{out_dir}/error_windows", f"{checkpoint_dir}/error_windows",
                                         trigger))
@@ -103,6 +113,20 @@ def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_d
     return queries
 
 
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> BatchWriter:
+    """Append each micro-batch to a JDBC table with its batch id and source position.
+
+    Rows carry ``batch_id`` and their (partition, offset); with a unique key on
+    (partition, offset) in the target table a replayed batch is rejected rather
+    than stored twice, and readers can de-duplicate by batch id.
+    """
+    def write(rows: DataFrame, epoch: int) -> None:
+        out = rows.withColumn("batch_id", F.lit(epoch).cast("bigint"))
+        out = out.withColumn("tag_list", F.to_json("tag_list"))
+        out.write.mode("append").jdbc(url, table, properties=properties)
+    return write
+
+
 def read_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop("epoch")
 
