@@ -6,12 +6,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; a cluster adds its own resources on top.
+# Settings the jobs are tuned for; a cluster adds its own resources on top.  Shuffles
+# start wide (set spark.sql.shuffle.partitions to a few times the cluster's cores) and
+# AQE coalesces them to the advisory size at run time; skewed join partitions are split.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
