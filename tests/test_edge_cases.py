@@ -1,6 +1,5 @@
 """Column rules on small literal rows, including odd inputs."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from poststream.functions.counts import parse_abbreviated_count

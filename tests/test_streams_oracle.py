@@ -2,7 +2,7 @@
 
 import pytest
 
-from poststream.plans import serving as QV, sql_serving as SV, sql_streams as S, sql_topic as ST, streams as Q
+from poststream.plans import sql_serving as SV, sql_streams as S, sql_topic as ST, streams as Q
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
