@@ -1,7 +1,9 @@
 """Connected components of an edge table, by iterative minimum-label propagation.
 
-Each round joins labels onto edges and keeps each vertex's smallest label seen;
-it stops when a round changes nothing.  Labels are checkpointed each round (to
+Each round joins labels onto edges and keeps each vertex's smallest label seen,
+then jumps each label to the previous round's label of that label (every label
+is a vertex of the same component), which shortens long chains quickly; it stops when a round
+changes nothing.  Labels are checkpointed each round (to
 the session's checkpoint folder) so the lineage stays one round deep.
 """
 
@@ -24,7 +26,11 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, vid: str
     labels = ids.select(F.col(vid).alias("v"), F.col(vid).alias("label")).distinct().checkpoint()
     while True:
         offers = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        new = (labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))).checkpoint()
+        spread = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        old = labels.select(F.col("v").alias("via"), F.col("label").alias("via_label"))
+        hop = spread.join(old, spread["label"] == old["via"], "left").select(
+            "v", F.least("label", F.coalesce("via_label", "label")).alias("label"))
+        new = hop.checkpoint()
         changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
                       .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
