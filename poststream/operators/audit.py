@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
 
-from poststream.functions.payload import parse_post
+from poststream.functions.payload import decode_utf8, parse_post
+from poststream.schema import RAW_FIELDS
 from poststream.operators.sequence import with_previous, with_running_max_before
 
+# Why a message cannot become a post, in the order the checks apply.
+QUARANTINE_REASONS = ("null_value", "empty_value", "not_json_object", "bad_field_type")
+
 # Offsets are grouped in blocks of this size for the bucketed sequence helpers.
 OFFSET_BLOCK = 1 << 16
 
@@ -101,3 +106,25 @@ def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFr
         F.sum(F.greatest(F.col("t") - F.col("a"), F.lit(0))).cast("bigint").alias("missing"),
         F.sum(F.greatest(F.col("a") - F.col("t"), F.lit(0))).cast("bigint").alias("extra"))
     return per_id.where((F.col("missing") > 0) | (F.col("extra") > 0))
+
+
+def corrupt_reasons(topic: DataFrame) -> DataFrame:
+    """(partition, offset, timestamp, reason, payload) for messages that cannot become a post.
+
+    A second, all-text parse runs only for records the typed parse marked
+    corrupt: if that one succeeds the record was an object with a mistyped
+    integer field, otherwise it was not one JSON object.
+    """
+    text_schema = T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS]
+                               + [T.StructField("_corrupt_record", T.StringType())])
+    payload = decode_utf8(F.col("value"))
+    typed = parse_post(payload)
+    as_text = F.from_json(payload, text_schema, {"columnNameOfCorruptRecord": "_corrupt_record",
+                                                 "allowSingleQuotes": "false"})
+    reason = (F.when(F.col("value").isNull(), F.lit(QUARANTINE_REASONS[0]))
+              .when(F.octet_length("value") == 0, F.lit(QUARANTINE_REASONS[1]))
+              .when(typed.getField("_corrupt_record").isNotNull(),
+                    F.when(as_text.getField("_corrupt_record").isNotNull(), F.lit(QUARANTINE_REASONS[2]))
+                    .otherwise(F.lit(QUARANTINE_REASONS[3]))))
+    return (topic.select("partition", "offset", "timestamp", reason.alias("reason"), payload.alias("payload"))
+            .where(F.col("reason").isNotNull()))

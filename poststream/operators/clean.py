@@ -6,7 +6,6 @@ import sys
 from collections.abc import Iterable, Mapping
 
 from pyspark import cloudpickle
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from poststream.functions.counts import parse_abbreviated_count

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql import types as T
 
 from poststream.functions.counts import parse_abbreviated_count
-from poststream.functions.payload import decode_utf8, parse_post
 from poststream.functions.text import image_host, null_sentinel, split_tags, strip_save_prefix
 from poststream.operators import audit, clean, history, keyed, monitor, sketches, tags
 from poststream.operators.sampling import bernoulli_sample, sample_with_replacement as draw_with_replacement
 from poststream.operators.topk import top_k_per_group
-from poststream.schema import RAW_FIELDS, SENTINELS
+from poststream.schema import SENTINELS
 from poststream.session import new_work_dir
 from poststream.sinks.tables import write_snapshot
 from poststream.sources.topic import read_topic
 
-_REASONS = ("null_value", "empty_value", "not_json_object", "bad_field_type")
-
-
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return clean.parse_messages(read_topic(spark, root))
 
@@ -123,32 +118,10 @@ def daily_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return monitor.daily_quality_report(clean.clean_posts(p))
 
 
-def corrupt_reasons(topic: DataFrame) -> DataFrame:
-    """(partition, offset, timestamp, reason, payload) for messages that cannot become a post.
-
-    A second, all-text parse runs only for records the typed parse marked
-    corrupt: if that one succeeds the record was an object with a mistyped
-    integer field, otherwise it was not one JSON object.
-    """
-    text_schema = T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS]
-                               + [T.StructField("_corrupt_record", T.StringType())])
-    payload = decode_utf8(F.col("value"))
-    typed = parse_post(payload)
-    as_text = F.from_json(payload, text_schema, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                                 "allowSingleQuotes": "false"})
-    reason = (F.when(F.col("value").isNull(), F.lit(_REASONS[0]))
-              .when(F.octet_length("value") == 0, F.lit(_REASONS[1]))
-              .when(typed.getField("_corrupt_record").isNotNull(),
-                    F.when(as_text.getField("_corrupt_record").isNotNull(), F.lit(_REASONS[2]))
-                    .otherwise(F.lit(_REASONS[3]))))
-    return (topic.select("partition", "offset", "timestamp", reason.alias("reason"), payload.alias("payload"))
-            .where(F.col("reason").isNotNull()))
-
-
 def corrupt_payload_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Write the messages that cannot become a post, with a reason, apart from the clean data."""
     out_path = out_path or new_work_dir(spark, "corrupt_payload_quarantine") + "/quarantine"
-    write_snapshot(corrupt_reasons(read_topic(spark, root)), out_path)
+    write_snapshot(audit.corrupt_reasons(read_topic(spark, root)), out_path)
     return spark.read.parquet(out_path)
 
 

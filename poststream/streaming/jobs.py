@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from poststream.functions.timecols import utc_date
-from poststream.operators import clean, keyed, monitor, serving
+from poststream.operators import audit, clean, keyed, monitor, serving
 from poststream.sinks.tables import write_epoch
 
 MICROS_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -98,13 +98,11 @@ def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_d
     ``epoch=<n>`` table, e.g. with :func:`jdbc_batch_writer`; it must make a
     replayed batch id replace, not repeat, that batch's rows.
     """
-    from poststream.plans.topic import corrupt_reasons
-
     flagged = clean.flag_errors(clean.clean_posts(
         clean.parse_messages(topic_stream, keep=["partition", "offset", "timestamp", "value"])).drop("is_corrupt"))
     main = (flagged.writeStream.foreachBatch(
         _store_batch(f"{out_dir}/stream_table", f"{out_dir}/batch_windows", f"{out_dir}/quarantine",
-                     corrupt_reasons, table_writer)))
+                     audit.corrupt_reasons, table_writer)))
     queries = [_start(main, f"{checkpoint_dir}/stream_table", trigger)]
     queries.append(stream_error_windows(topic_stream, f"{out_dir}/error_windows", f"{checkpoint_dir}/error_windows",
                                         trigger))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from poststream.operators import monitor
+from poststream.operators import audit, monitor
 from poststream.plans import serving as QV, topic as QT
 from poststream.sinks.tables import latest_epoch
 from poststream.sources.archive import read_archive_stream
@@ -73,7 +73,7 @@ def test_clean_and_monitor_with_replayed_batch(spark, tmp_path):
     per_batch = spark.read.parquet(f"{out}/batch_windows")
     assert per_batch.agg(F.sum("n")).first()[0] == 2 * QT.read_topic(spark, ROOT).count()
     quarantine = spark.read.parquet(f"{out}/quarantine").drop("epoch")
-    assert sorted(quarantine.collect()) == sorted(QT.corrupt_reasons(QT.read_topic(spark, ROOT)).collect())
+    assert sorted(quarantine.collect()) == sorted(audit.corrupt_reasons(QT.read_topic(spark, ROOT)).collect())
 
 
 def test_error_total_survives_restarts_and_idle_runs(spark, tmp_path):
