@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from poststream.functions.timecols import utc_hour
-from poststream.operators.keyed import MESSAGE_ORDER, has_key
+from poststream.operators.keyed import MESSAGE_ORDER, has_key, rows_with_key
 from poststream.operators.sequence import with_sequence
 from poststream.schema import CONTENT_COLUMNS
 
@@ -34,8 +34,7 @@ def post_version_history(cleaned: DataFrame) -> DataFrame:
     positions and version numbers come from the hourly-bucketed sequence
     helpers, so a post with a large share of all messages is spread over tasks.
     """
-    msgs = cleaned.where(has_key()).select(
-        "unique_id", *MESSAGE_ORDER, F.struct(*CONTENT_COLUMNS).alias("content"))
+    msgs = rows_with_key(cleaned.select("unique_id", *MESSAGE_ORDER, F.struct(*CONTENT_COLUMNS).alias("content")))
     bucket = utc_hour(F.col("timestamp"))
     order = list(MESSAGE_ORDER)
     seq = with_sequence(msgs, ["unique_id"], order, bucket, prev=("_prev", F.col("content")),

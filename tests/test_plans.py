@@ -50,6 +50,7 @@ def test_user_rule_runs_arrow_batched(spark):
 
 
 def test_payload_is_not_parsed_in_scan_filters(spark):
-    for q in (topic.latest_per_key, topic.follower_growth, topic.hot_key_report, requests.request_reject_reasons):
+    for q in (topic.latest_per_key, topic.follower_growth, topic.hot_key_report, topic.post_version_history,
+              requests.request_reject_reasons):
         scans = [line for line in plan_text(q(spark, ROOT), "simple").splitlines() if "DataFilters" in line]
         assert scans and all("from_json" not in line and "parse_json" not in line.lower() for line in scans), q.__name__
