@@ -65,11 +65,7 @@ def merge_into_serving(served: DataFrame, updates: DataFrame, order_col: str = "
     shuffled on the key; both sides hold one row per key, so no key is hot.
     """
     def ordered(df: DataFrame) -> DataFrame:
-        if order_col in df.columns:
-            return df
-        return df.withColumn(order_col, F.struct(F.col("written_at").alias("t"),
-                                                  F.lit(None).cast("int").alias("p"),
-                                                  F.lit(None).cast("string").alias("v")))
+        return with_write_order(df, order_col)
 
     s = ordered(served).select(*SERVING_COLUMNS, order_col).alias("s")
     u = ordered(updates).select(*SERVING_COLUMNS, order_col).alias("u")
@@ -81,6 +77,19 @@ def merge_into_serving(served: DataFrame, updates: DataFrame, order_col: str = "
     return j.select(*cols)
 
 
+def with_write_order(served: DataFrame, order_col: str = "_order") -> DataFrame:
+    """Serving rows with their order column; rows from the served table order by write time only."""
+    if order_col in served.columns:
+        return served
+    return served.withColumn(order_col, F.struct(F.col("written_at").alias("t"), F.lit(None).cast("int").alias("p"),
+                                                 F.lit(None).cast("string").alias("v")))
+
+
+def newest_serving_rows(rows: DataFrame, order_col: str = "_order") -> DataFrame:
+    """One serving row per key: the greatest order wins, so an update beats an equally old served row."""
+    return latest_per_key(rows.select(*SERVING_COLUMNS, order_col), order=[order_col])
+
+
 def messages_as_updates(latest: DataFrame) -> DataFrame:
     """Newest messages as serving rows: written_at is the record time."""
     return latest.select(*CLEAN_COLUMNS, F.col("timestamp").alias("written_at"),

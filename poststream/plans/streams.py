@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.session import new_work_dir
-from poststream.sinks.tables import latest_epoch
 from poststream.sources.archive import read_archive_stream
 from poststream.sources.posts import read_served_posts
 from poststream.sources.requests import read_requests_stream, requests_table_path
@@ -73,7 +72,7 @@ def stream_upsert_serving(spark: SparkSession, root: str, work_dir: str | None =
     table_dir = f"{wd}/serving"
     _wait(jobs.stream_upsert_serving(_topic_stream(spark, root), read_served_posts(spark, root), table_dir,
                                      f"{wd}/checkpoint"))
-    return jobs.read_serving_snapshot(spark, table_dir, latest_epoch(spark, table_dir))
+    return jobs.read_serving_state(spark, table_dir)
 
 
 def incremental_serving_refresh(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -81,7 +80,7 @@ def incremental_serving_refresh(spark: SparkSession, root: str, work_dir: str |
     table_dir = f"{wd}/serving"
     stream = read_archive_stream(spark, jobs.file_glob(table_path(root, "archive_objects")))
     _wait(jobs.incremental_serving_refresh(stream, read_served_posts(spark, root), table_dir, f"{wd}/checkpoint"))
-    return jobs.read_serving_snapshot(spark, table_dir, latest_epoch(spark, table_dir))
+    return jobs.read_serving_state(spark, table_dir)
 
 
 def client_sessions(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

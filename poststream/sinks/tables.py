@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -19,17 +19,3 @@ def write_epoch(df: DataFrame, table_dir: str, epoch: int) -> str:
     path = f"{table_dir}/epoch={epoch}"
     df.write.mode("overwrite").parquet(path)
     return path
-
-
-def read_epochs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All epochs of a per-batch table, with the ``epoch`` column."""
-    return spark.read.parquet(table_dir)
-
-
-def latest_epoch(spark: SparkSession, table_dir: str) -> int | None:
-    """The greatest epoch written under ``table_dir`` (one scalar, from partition values)."""
-    try:
-        row = spark.read.parquet(table_dir).select(F.max("epoch")).first()
-    except Exception:  # no epoch written yet
-        return None
-    return None if row is None or row[0] is None else int(row[0])

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from poststream.functions.timecols import utc_date
+from poststream.schema import SERVING_COLUMNS
 from poststream.operators import audit, clean, keyed, monitor, serving
 from poststream.sinks.tables import write_epoch
 
@@ -67,20 +68,56 @@ def flagged_stream(topic_stream: DataFrame) -> DataFrame:
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def _store_batch(table_dir: str, windows_dir: str | None, quarantine_dir: str | None,
-                 quarantine_of: Callable[[DataFrame], DataFrame] | None, table_writer: BatchWriter | None = None):
+def fold_into_state(part: DataFrame, state_dir: str, epoch: int,
+                    combine: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None) -> None:
+    """Fold one micro-batch's partial result into the state left by the previous batch.
+
+    State lives in two slots, ``slot=<batch id mod 2>``, each tagged with its
+    batch id: batch N reads slot (N-1) mod 2 and overwrites slot N mod 2.  It
+    never overwrites what it reads, a replay of batch N recomputes the same
+    slot from the same predecessor, and storage stays at two copies.  The
+    first batch starts from ``initial`` when given.
+    """
+    spark = part.sparkSession
+    if epoch > 0:
+        prev = spark.read.parquet(f"{state_dir}/slot={(epoch - 1) % 2}").drop("batch_id")
+        part = prev.unionByName(part)
+    elif initial is not None:
+        part = initial.unionByName(part)
+    combine(part).withColumn("batch_id", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
+        f"{state_dir}/slot={epoch % 2}")
+
+
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest folded state (the slot with the greatest batch id)."""
+    df = spark.read.parquet(state_dir)
+    newest = df.select(F.max("batch_id")).scalar()
+    return df.where(F.col("batch_id") == newest).drop("batch_id", "slot")
+
+
+def _sum_windows(df: DataFrame) -> DataFrame:
+    return df.groupBy("window_start", "window_end", "is_error").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _sum_total(df: DataFrame) -> DataFrame:
+    return df.agg(F.coalesce(F.sum("errors_so_far"), F.lit(0)).cast("bigint").alias("errors_so_far"))
+
+
+def _store_batch(out_dir: str, table_writer: BatchWriter | None = None):
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
             rows = batch.drop("value")
             if table_writer is None:
-                write_epoch(rows, table_dir, epoch)
+                write_epoch(rows, f"{out_dir}/stream_table", epoch)
             else:
                 table_writer(rows, epoch)
-            if windows_dir:
-                write_epoch(monitor.error_window_counts(batch), windows_dir, epoch)
-            if quarantine_dir and quarantine_of:
-                write_epoch(quarantine_of(batch), quarantine_dir, epoch)
+            counts = monitor.error_window_counts(batch)
+            write_epoch(counts, f"{out_dir}/batch_windows", epoch)
+            write_epoch(audit.corrupt_reasons(batch), f"{out_dir}/quarantine", epoch)
+            fold_into_state(counts, f"{out_dir}/error_windows", epoch, _sum_windows)
+            errors = batch.agg(F.count_if("is_error").cast("bigint").alias("errors_so_far"))
+            fold_into_state(errors, f"{out_dir}/error_total", epoch, _sum_total)
         finally:
             batch.unpersist()
     return handle
@@ -91,24 +128,19 @@ def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_d
                              table_writer: BatchWriter | None = None) -> list[StreamingQuery]:
     """Clean every message into the stream table and maintain the monitoring outputs.
 
-    Starts three queries on the same source, each with its own checkpoint:
-    the stream table (plus per-batch window counts and quarantined payloads
-    written beside it), the live sliding-window counts, and the running error
-    total.  ``table_writer(rows, batch_id)`` replaces the default Parquet
+    One streaming query parses each payload once and, per micro-batch, writes
+    the stream table, that batch's window counts, the quarantined payloads,
+    and folds the running sliding-window counts and error total into their
+    state (see :func:`fold_into_state`); the running outputs equal those of
+    :func:`stream_error_windows` in complete mode and :func:`stream_error_total`.
+    ``table_writer(rows, batch_id)`` replaces the default Parquet
     ``epoch=<n>`` table, e.g. with :func:`jdbc_batch_writer`; it must make a
     replayed batch id replace, not repeat, that batch's rows.
     """
     flagged = clean.flag_errors(clean.clean_posts(
         clean.parse_messages(topic_stream, keep=["partition", "offset", "timestamp", "value"])).drop("is_corrupt"))
-    main = (flagged.writeStream.foreachBatch(
-        _store_batch(f"{out_dir}/stream_table", f"{out_dir}/batch_windows", f"{out_dir}/quarantine",
-                     audit.corrupt_reasons, table_writer)))
-    queries = [_start(main, f"{checkpoint_dir}/stream_table", trigger)]
-    queries.append(stream_error_windows(topic_stream, f"{out_dir}/error_windows", f"{checkpoint_dir}/error_windows",
-                                        trigger))
-    queries.append(stream_error_total(topic_stream, f"{out_dir}/error_total", f"{checkpoint_dir}/error_total",
-                                      trigger))
-    return queries
+    main = flagged.writeStream.foreachBatch(_store_batch(out_dir, table_writer))
+    return [_start(main, f"{checkpoint_dir}/stream_table", trigger)]
 
 
 def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> BatchWriter:
@@ -213,17 +245,16 @@ def stream_late_rows_dropped(topic_stream: DataFrame, out_dir: str, checkpoint:
 # --- serving table upserts ---------------------------------------------------------------------
 
 def _merge_batches(initial: DataFrame, table_dir: str, updates_of: Callable[[DataFrame], DataFrame]):
-    """foreachBatch handler: merge the batch's newest rows over the previous epoch's snapshot.
+    """foreachBatch handler: fold each batch's newest rows per key into the serving state.
 
-    Batch ids are consecutive, so the previous snapshot is ``epoch - 1`` (the
-    initial table for the first batch).  A replayed batch recomputes the same
-    snapshot from the same predecessor and overwrites it.
+    The state keeps each row's order column, so a late or replayed row never
+    replaces a newer one; see :func:`fold_into_state` for replays and storage.
     """
+    start = keyed.with_write_order(initial).select(*SERVING_COLUMNS, "_order")
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        base = initial if epoch == 0 else spark.read.parquet(f"{table_dir}/epoch={epoch - 1}")
-        merged = keyed.merge_into_serving(base, updates_of(batch))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch}")
+        fold_into_state(updates_of(batch).select(*SERVING_COLUMNS, "_order"), table_dir, epoch,
+                        keyed.newest_serving_rows, initial=start)
     return handle
 
 
@@ -241,8 +272,9 @@ def incremental_serving_refresh(archive_stream: DataFrame, served: DataFrame, ta
         _merge_batches(served, table_dir, serving.archive_updates)), checkpoint, trigger)
 
 
-def read_serving_snapshot(spark: SparkSession, table_dir: str, epoch: int) -> DataFrame:
-    return serving.serving_view(spark.read.parquet(f"{table_dir}/epoch={epoch}"))
+def read_serving_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The serving table after the newest merged batch, public columns only."""
+    return serving.serving_view(read_state(spark, table_dir))
 
 
 # --- request sessions ---------------------------------------------------------------------------

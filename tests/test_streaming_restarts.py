@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from poststream.operators import audit, monitor
 from poststream.plans import serving as QV, topic as QT
-from poststream.sinks.tables import latest_epoch
 from poststream.sources.archive import read_archive_stream
 from poststream.sources.posts import read_served_posts
 from poststream.sources.requests import read_requests_stream
@@ -68,8 +67,9 @@ def test_clean_and_monitor_with_replayed_batch(spark, tmp_path):
         q.awaitTermination()
     con = duck(ROOT)
     assert_same(jobs.read_stream_table(spark, f"{out}/stream_table"), con, SS.STREAM_CLEAN_AND_MONITOR_SQL)
-    assert_same(spark.read.parquet(f"{out}/error_total"), con, SS.STREAM_ERROR_TOTAL_SQL)
-    assert_same(spark.read.parquet(f"{out}/error_windows"), con, ST.ERROR_WINDOW_COUNTS_SQL)
+    assert_same(jobs.read_state(spark, f"{out}/error_total"), con, SS.STREAM_ERROR_TOTAL_SQL)
+    assert_same(jobs.read_state(spark, f"{out}/error_windows"), con, ST.ERROR_WINDOW_COUNTS_SQL)
+    assert len(os.listdir(f"{out}/error_windows")) <= 3
     per_batch = spark.read.parquet(f"{out}/batch_windows")
     assert per_batch.agg(F.sum("n")).first()[0] == 2 * QT.read_topic(spark, ROOT).count()
     quarantine = spark.read.parquet(f"{out}/quarantine").drop("epoch")
@@ -96,7 +96,7 @@ def test_upsert_serving_over_batches(spark, tmp_path):
     jobs.stream_upsert_serving(_topic(spark, src), served, table, ckpt).awaitTermination()
     _split("topic_messages", src, 7, 4, 7)
     jobs.stream_upsert_serving(_topic(spark, src), served, table, ckpt).awaitTermination()
-    final = jobs.read_serving_snapshot(spark, table, latest_epoch(spark, table))
+    final = jobs.read_serving_state(spark, table)
     want = QV.upsert_messages_into_serving(spark, ROOT, out_path=str(tmp_path / "batch"))
     assert spark_rows(final) == spark_rows(want)
 
@@ -112,10 +112,10 @@ def test_incremental_refresh_over_runs(spark, tmp_path):
     run()
     _split("archive_objects", src, 6, 2, 6)
     run()
-    epoch = latest_epoch(spark, table)
+    newest = spark.read.parquet(table).select(F.max("batch_id")).first()[0]
     run()
-    assert latest_epoch(spark, table) == epoch
-    final = jobs.read_serving_snapshot(spark, table, epoch)
+    assert spark.read.parquet(table).select(F.max("batch_id")).first()[0] == newest
+    final = jobs.read_serving_state(spark, table)
     want = QV.batch_clean_to_serving(spark, ROOT, out_path=str(tmp_path / "batch"))
     assert spark_rows(final) == spark_rows(want)
 
