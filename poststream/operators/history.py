@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from poststream.functions.timecols import utc_hour
-from poststream.operators.keyed import MESSAGE_ORDER, has_key, rows_with_key
+from poststream.operators.keyed import MESSAGE_ORDER, has_key, rows_where, rows_with_key
 from poststream.operators.sequence import with_sequence
 from poststream.schema import CONTENT_COLUMNS
 
@@ -53,3 +53,24 @@ def post_version_history(cleaned: DataFrame) -> DataFrame:
         F.col("content.title").alias("title"),
         F.col("content.follower_count").alias("follower_count"),
         F.col("content.tag_list").alias("tag_list"))
+
+
+def follower_count_jumps(cleaned: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Consecutive readings of a post whose follower count changes by ``factor`` or more.
+
+    Readings are messages with a post id and a readable count, in (timestamp,
+    partition, offset) order; a jump is a reading whose count and the previous
+    reading's count are both positive and differ by at least ``factor`` either
+    way, the mark of a count scraped in the wrong unit.  The previous reading
+    comes from the hourly-bucketed sequence helper, so a hot post is spread
+    over tasks.
+    """
+    readings = rows_where(cleaned.select("unique_id", *MESSAGE_ORDER, "follower_count"),
+                          has_key() & F.col("follower_count").isNotNull())
+    seq = with_sequence(readings, ["unique_id"], list(MESSAGE_ORDER), utc_hour(F.col("timestamp")),
+                        prev=("previous_count", F.col("follower_count")))
+    ratio = F.col("follower_count") / F.col("previous_count")
+    jump = ((F.col("previous_count") > 0) & (F.col("follower_count") > 0)
+            & ((ratio >= F.lit(factor)) | (ratio <= F.lit(1.0 / factor))))
+    return seq.where(jump).select("unique_id", "partition", "offset", "timestamp", "previous_count",
+                                  "follower_count", ratio.alias("factor"))

@@ -15,18 +15,23 @@ def has_key(key: str = "unique_id") -> Column:
     return F.col(key).isNotNull() & (F.col(key) != F.lit(""))
 
 
-def rows_with_key(df: DataFrame, key: str = "unique_id") -> DataFrame:
-    """Rows whose key is neither NULL nor empty, checked after the columns are computed.
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows meeting ``condition``, checked after the columns are computed.
 
     Each row passes through a zero-or-one-element generator and the check is on
     the generated column, which Catalyst cannot push below the generator; a
-    plain filter on a parsed key would be pushed into the scan and parse every
-    payload a second time.
+    plain filter on a parsed column would be pushed into the scan and parse
+    every payload a second time.
     """
-    kept = F.when(has_key(key), F.array(F.struct(*df.columns)))
+    kept = F.when(condition, F.array(F.struct(*df.columns)))
     return df.select(F.explode_outer(kept).alias("_row")).where(F.col("_row").isNotNull()).select("_row.*")
 
 
+def rows_with_key(df: DataFrame, key: str = "unique_id") -> DataFrame:
+    """Rows whose key is neither NULL nor empty (see :func:`rows_where`)."""
+    return rows_where(df, has_key(key))
+
+
 def latest_per_key(df: DataFrame, key: str = "unique_id",
                    order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """One row per non-empty key: the row with the greatest ``order``.

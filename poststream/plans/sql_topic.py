@@ -349,3 +349,14 @@ SELECT m."partition", m."offset", m."timestamp",
 FROM topic_messages m JOIN ({PARSE_MESSAGE_PAYLOADS_SQL}) p USING ("partition", "offset")
 WHERE m.value IS NULL OR octet_length(m.value) = 0 OR p.is_corrupt
 """
+
+FOLLOWER_COUNT_JUMPS_SQL = f"""
+SELECT unique_id, "partition", "offset", "timestamp", previous_count, follower_count,
+       follower_count / previous_count AS factor
+FROM (SELECT *, lag(follower_count) OVER (PARTITION BY unique_id ORDER BY "timestamp", "partition", "offset")
+                  AS previous_count
+      FROM ({CLEAN_POSTS_SQL})
+      WHERE unique_id IS NOT NULL AND unique_id <> '' AND follower_count IS NOT NULL)
+WHERE previous_count > 0 AND follower_count > 0
+  AND (follower_count / previous_count >= 100 OR follower_count / previous_count <= 0.01)
+"""

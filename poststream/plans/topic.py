@@ -170,6 +170,10 @@ def follower_growth(spark: SparkSession, root: str) -> DataFrame:
     return history.follower_growth(_cleaned(spark, root))
 
 
+def follower_count_jumps(spark: SparkSession, root: str) -> DataFrame:
+    return history.follower_count_jumps(_cleaned(spark, root))
+
+
 def post_version_history(spark: SparkSession, root: str) -> DataFrame:
     return history.post_version_history(_cleaned(spark, root))
 
