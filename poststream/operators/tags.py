@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from poststream.functions.text import normalize_tags
+from poststream.functions.timecols import utc_date
 from poststream.operators.graph import connected_components
 from poststream.operators.topk import top_k_per_group
 
@@ -81,3 +82,18 @@ def tag_cooccurrence_components(tagged: DataFrame, min_posts: int = 3) -> DataFr
     comp = connected_components(vertices, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("id").alias("tag"), "component", "size")
+
+
+def tag_trend_daily(cleaned: DataFrame) -> DataFrame:
+    """Messages per UTC day carrying each normalized tag, against the same day a week before.
+
+    Counts come from one partial aggregate over (day, tag); the week-earlier
+    value is a join of that small aggregate with itself shifted by seven days.
+    """
+    daily = (cleaned.select(utc_date(F.col("timestamp")).alias("day"),
+                            F.explode(normalize_tags(F.col("tag_list"))).alias("tag"))
+             .groupBy("day", "tag").agg(F.count(F.lit(1)).alias("messages")))
+    before = daily.select(F.date_add("day", 7).alias("day"), "tag", F.col("messages").alias("week_before"))
+    return (daily.join(before, ["day", "tag"], "left")
+            .select("day", "tag", "messages", F.coalesce("week_before", F.lit(0)).alias("week_before"),
+                    (F.col("messages") - F.coalesce("week_before", F.lit(0))).alias("change")))

@@ -360,3 +360,19 @@ FROM (SELECT *, lag(follower_count) OVER (PARTITION BY unique_id ORDER BY "times
 WHERE previous_count > 0 AND follower_count > 0
   AND (follower_count / previous_count >= 100 OR follower_count / previous_count <= 0.01)
 """
+
+TAG_TREND_DAILY_SQL = f"""
+WITH m AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+    list_filter(list_transform(tag_list, lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
+                lambda x: x <> '') AS t
+  FROM ({CLEAN_POSTS_SQL})
+), d AS (
+  SELECT day, tag, count(*) AS messages
+  FROM (SELECT day, unnest(list_filter(t, lambda x, i: list_position(t, x) = i)) AS tag FROM m)
+  GROUP BY 1, 2
+)
+SELECT d.day, d.tag, d.messages, coalesce(w.messages, 0) AS week_before,
+       d.messages - coalesce(w.messages, 0) AS change
+FROM d LEFT JOIN d w ON w.tag = d.tag AND w.day + INTERVAL 7 DAY = d.day
+"""

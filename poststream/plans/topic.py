@@ -206,6 +206,10 @@ def tag_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
     return tags.tag_cooccurrence_components(_tagged(spark, root))
 
 
+def tag_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_trend_daily(_cleaned(spark, root))
+
+
 def image_host_counts(spark: SparkSession, root: str) -> DataFrame:
     c = current_posts(spark, root)
     return c.groupBy(image_host(F.col("image_src")).alias("host")).agg(F.count(F.lit(1)).alias("posts"))

@@ -38,6 +38,7 @@ CASES = [
     ("top_tags_per_category", Q.top_tags_per_category, S.TOP_TAGS_PER_CATEGORY_SQL),
     ("tag_pair_counts", Q.tag_pair_counts, S.TAG_PAIR_COUNTS_SQL),
     ("tag_association_rules", Q.tag_association_rules, S.TAG_ASSOCIATION_RULES_SQL),
+    ("tag_trend_daily", Q.tag_trend_daily, S.TAG_TREND_DAILY_SQL),
     ("post_version_history", Q.post_version_history, S.POST_VERSION_HISTORY_SQL),
     ("follower_count_jumps", Q.follower_count_jumps, S.FOLLOWER_COUNT_JUMPS_SQL),
     ("error_rate_anomalies", Q.error_rate_anomalies, S.ERROR_RATE_ANOMALIES_SQL),
