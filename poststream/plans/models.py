@@ -11,10 +11,12 @@ from poststream.plans.topic import _cleaned, current_posts
 
 
 def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted category of held-out current posts from their text and tags."""
     return models.category_classifier(current_posts(spark, root))
 
 
 def post_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each current post's most likely text topic, with the topic's top terms."""
     return models.post_topic_clusters(current_posts(spark, root))
 
 

@@ -24,12 +24,14 @@ def split_requests(validated: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
 
 
 def validate_post_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every request judged valid or not, with failing fields; stored split by outcome."""
     out_dir = out_dir or new_work_dir(spark, "validate_post_requests") + "/requests"
     accepted, rejected = split_requests(R.validate_requests(read_requests(spark, root)), out_dir)
     return accepted.unionByName(rejected).select("request_id", "is_valid", "bad_fields")
 
 
 def request_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected requests counted under each failing field."""
     return R.reject_reasons(R.validate_requests(read_requests(spark, root)))
 
 
@@ -56,8 +58,10 @@ def quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def invalid_unique_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose post id is missing or not a canonical lower-case UUID."""
     return R.invalid_unique_ids(read_requests(spark, root))
 
 
 def client_request_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, invalid bodies, immediate retries and activity span per client."""
     return R.client_request_summary(R.validate_requests(read_requests(spark, root)))

@@ -15,18 +15,22 @@ from poststream.sources.topic import read_topic
 
 
 def read_archive_json(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive version with its body parsed into the raw fields."""
     return serving.parse_archive(read_archive_objects(spark, root))
 
 
 def archive_live_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every archive object name."""
     return audit.archive_live_objects(read_archive_objects(spark, root))
 
 
 def archive_overwrite_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Archive object names written more than once, with overwritten versions."""
     return audit.archive_overwrite_losses(read_archive_objects(spark, root))
 
 
 def archive_topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per post id, messages missing from the archive and extra archive copies."""
     return audit.archive_topic_reconciliation(read_topic(spark, root), read_archive_objects(spark, root))
 
 
@@ -79,12 +83,14 @@ def _differences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_drift(spark: SparkSession, root: str) -> DataFrame:
+    """For posts served and messaged, the columns where the served row differs."""
     d = _differences(spark, root)
     return (d.where(F.col("in_served") & F.col("in_messages") & (F.size("changed_columns") > 0))
             .select("unique_id", "changed_columns", F.size("changed_columns").cast("int").alias("n_changed")))
 
 
 def serving_change_set(spark: SparkSession, root: str) -> DataFrame:
+    """Whether merging the newest messages inserts, updates, keeps or leaves each post."""
     d = _differences(spark, root)
     change = (F.when(~F.col("in_served"), F.lit("insert"))
               .when(~F.col("in_messages"), F.lit("keep"))
