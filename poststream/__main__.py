@@ -17,6 +17,7 @@ from poststream.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     ap = argparse.ArgumentParser(prog="poststream")
     sub = ap.add_subparsers(dest="command", required=True)
     for name in ("clean-and-monitor", "archive"):

@@ -21,10 +21,12 @@ def parse_body(body: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when a VARIANT holds one JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def field_variant(v: Column, name: str) -> Column:
+    """The named top-level field of a VARIANT object (NULL when absent)."""
     return F.variant_get(v, f"$.{name}", "variant")
 
 

@@ -63,6 +63,7 @@ def cleaned_messages(topic: DataFrame) -> DataFrame:
 
 
 def flagged_messages(topic: DataFrame) -> DataFrame:
+    """Topic records parsed, cleaned and flagged with ``is_error``."""
     return flag_errors(cleaned_messages(topic))
 
 

@@ -12,6 +12,7 @@ MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
 
 def has_key(key: str = "unique_id") -> Column:
+    """True when the key is neither NULL nor empty."""
     return F.col(key).isNotNull() & (F.col(key) != F.lit(""))
 
 

@@ -34,6 +34,7 @@ def running_error_total(flagged: DataFrame, time_col: str = "timestamp") -> Data
 
 
 def category_daily_counts(flagged: DataFrame) -> DataFrame:
+    """Messages, distinct post ids and errors per UTC day and category (NULL is a category)."""
     return (flagged.groupBy(utc_date(F.col("timestamp")).alias("day"), "category")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("unique_id").alias("distinct_posts"),
@@ -41,12 +42,14 @@ def category_daily_counts(flagged: DataFrame) -> DataFrame:
 
 
 def error_rate_by_category(flagged: DataFrame) -> DataFrame:
+    """Messages, errors and their ratio per category."""
     return (flagged.groupBy("category")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_error").cast("bigint").alias("errors"))
             .withColumn("error_rate", F.col("errors") / F.col("messages")))
 
 
 def media_type_daily_mix(parsed: DataFrame) -> DataFrame:
+    """Messages per UTC day and media type, with each type's share of the day."""
     g = parsed.groupBy(utc_date(F.col("timestamp")).alias("day"),
                        F.col("is_image_or_video").alias("media_type")).agg(F.count(F.lit(1)).alias("messages"))
     return g.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("day")))
@@ -62,6 +65,7 @@ def hourly_throughput(parsed_with_bytes: DataFrame) -> DataFrame:
 
 
 def daily_quality_report(cleaned_with_corrupt: DataFrame) -> DataFrame:
+    """Messages, corrupt or empty payloads, and cleaned nulls per UTC day."""
     nulls = {c: F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}")
              for c in ("title", "description", "image_src", "follower_count")}
     any_null = (F.col("title").isNull() | F.col("description").isNull()

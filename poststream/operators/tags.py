@@ -18,6 +18,7 @@ def post_tags(current: DataFrame) -> DataFrame:
 
 
 def tag_frequency(tagged: DataFrame) -> DataFrame:
+    """Posts carrying each tag (tags are distinct within a post)."""
     return tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
 
 

@@ -52,6 +52,7 @@ _COUNT_RE = "'^\\s*([+-]?)([0-9]+)(\\.([0-9]+))?([kMB]?)\\s*$'"
 
 
 def count_expr(c: str) -> str:
+    """DuckDB expression for the follower-count rule applied to column ``c``."""
     shift = (f"CASE regexp_extract({c}, {_COUNT_RE}, 5) WHEN 'k' THEN 3 WHEN 'M' THEN 6 "
              f"WHEN 'B' THEN 9 ELSE 0 END")
     digits = (f"regexp_extract({c}, {_COUNT_RE}, 1) || regexp_extract({c}, {_COUNT_RE}, 2) || "

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "poststream", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs are tuned for, plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

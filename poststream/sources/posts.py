@@ -9,10 +9,12 @@ from poststream.sources.tables import read_table, table_path
 
 
 def read_seed_posts(spark: SparkSession, root: str, name: str = "seed_posts") -> DataFrame:
+    """The source table of raw posts with its declared schema."""
     return read_table(spark, root, name, SEED_POST)
 
 
 def read_served_posts(spark: SparkSession, root: str, name: str = "served_posts") -> DataFrame:
+    """The keyed serving table with its declared schema."""
     return read_table(spark, root, name, SERVING)
 
 
@@ -52,6 +54,7 @@ def read_seed_posts_jdbc(spark: SparkSession, url: str, table: str, column: str,
 
 
 def seed_table_path(root: str, name: str = "seed_posts") -> str:
+    """Path of the source table under ``root``."""
     return table_path(root, name)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

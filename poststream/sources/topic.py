@@ -40,4 +40,5 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, fmt: str
 
 
 def topic_table_path(root: str, name: str = "topic_messages") -> str:
+    """Path of the stored topic under ``root``."""
     return table_path(root, name)

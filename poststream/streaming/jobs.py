@@ -158,6 +158,7 @@ def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> Batch
 
 
 def read_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stream table written per batch, without the batch column."""
     return spark.read.parquet(table_dir).drop("epoch")
 
 
