@@ -75,12 +75,6 @@ def archive_overwrite_losses(archive: DataFrame) -> DataFrame:
                     "latest_version_id", "distinct_bodies"))
 
 
-def canonical_json(text) -> F.Column:
-    """Canonical text of a JSON object (keys sorted, no spacing, escapes decoded); NULL if not one object."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.to_json(v))
-
-
 def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFrame:
     """Per post id, messages missing from the archive and archive copies with no message.
 
@@ -90,17 +84,18 @@ def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFr
     """
     def side(df: DataFrame, text, flag: str) -> DataFrame:
         v = df.select(F.try_parse_json(text).alias("v"))
-        c = (v.select(F.when(F.schema_of_variant("v").startswith("OBJECT"), F.to_json("v")).alias("c"))
-             .where(F.col("c").isNotNull()))
-        return c.select(F.sha2("c", 256).alias("k"),
-                        F.get_json_object("c", "$.unique_id").alias("unique_id"),
+        c = v.select(F.when(F.schema_of_variant("v").startswith("OBJECT"), F.to_json("v")).alias("c"))
+        return c.select(F.sha2("c", 256).alias("k"), F.get_json_object("c", "$.unique_id").alias("unique_id"),
                         F.lit(flag == "t").alias("is_topic"))
 
+    # Texts that are not one JSON object fall into the NULL digest and count nowhere; they are
+    # not filtered out first, since that filter would be pushed into the scan and parse twice.
     both = side(topic, F.col("value").cast("string"), "t").unionByName(side(archive, F.col("body"), "a"))
-    per_object = both.groupBy("k").agg(
-        F.first("unique_id", ignorenulls=True).alias("unique_id"),
-        F.count_if("is_topic").cast("bigint").alias("t"),
-        F.count_if(~F.col("is_topic")).cast("bigint").alias("a"))
+    is_object = F.col("k").isNotNull()
+    # Equal canonical objects have equal ids, so grouping by both keeps a hash aggregate.
+    per_object = both.groupBy("k", "unique_id").agg(
+        F.count_if(is_object & F.col("is_topic")).cast("bigint").alias("t"),
+        F.count_if(is_object & ~F.col("is_topic")).cast("bigint").alias("a"))
     per_id = per_object.groupBy("unique_id").agg(
         F.sum("t").cast("bigint").alias("topic_copies"), F.sum("a").cast("bigint").alias("archive_copies"),
         F.sum(F.greatest(F.col("t") - F.col("a"), F.lit(0))).cast("bigint").alias("missing"),
