@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.operators import audit, keyed, serving
@@ -66,6 +69,14 @@ def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return read_served_posts(spark, root).orderBy("unique_id").limit(n)
 
 
+def preview_text(df: DataFrame, n: int = 20) -> str:
+    """The first ``n`` rows as the table text ``show`` prints, with every value in full."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.show(n, truncate=False)
+    return out.getvalue()
+
+
 def served_stale_posts(spark: SparkSession, root: str) -> DataFrame:
     """Served posts that no message mentions.
 

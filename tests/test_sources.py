@@ -44,3 +44,12 @@ def test_keyed_table_round_trip(spark, tmp_path):
     served.write.parquet(path)
     back = read_keyed_table(spark, "parquet", path=path)
     assert sorted(back.collect(), key=repr) == sorted(served.collect(), key=repr)
+
+
+def test_preview_shows_values_in_full(spark):
+    root = data_root("sf0.01")
+    rows = serving.preview_rows(spark, root)
+    text = serving.preview_text(rows)
+    longest = max((r["description"] or "" for r in rows.collect()), key=len)
+    assert longest and longest in text
+    assert rows.count() == min(20, read_served_posts(spark, root).count())
