@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from poststream.functions.payload import decode_utf8, parse_post
+from poststream.functions.timecols import utc_date
 from poststream.schema import RAW_FIELDS
 from poststream.operators.sequence import with_previous, with_running_max_before
 
@@ -123,3 +124,32 @@ def corrupt_reasons(topic: DataFrame) -> DataFrame:
                     .otherwise(F.lit(QUARANTINE_REASONS[3]))))
     return (topic.select("partition", "offset", "timestamp", reason.alias("reason"), payload.alias("payload"))
             .where(F.col("reason").isNotNull()))
+
+
+def archive_lag(topic: DataFrame, archive: DataFrame) -> DataFrame:
+    """How soon sent posts reach the raw archive, per UTC day of first sending.
+
+    Each distinct JSON object (canonical text, as in the reconciliation) has a
+    first record time on the topic and, if archived, a first ``last_modified``
+    in the archive.  Per day of first sending: objects, archived objects, the
+    rest, and the mean and largest delay in seconds.  Texts that are not one
+    object fall into the NULL digest and are counted nowhere.
+    """
+    def first_seen(df: DataFrame, text, when_col: str, name: str) -> DataFrame:
+        v = df.select(F.try_parse_json(text).alias("v"), F.col(when_col).alias("t"))
+        c = v.select(F.when(F.schema_of_variant("v").startswith("OBJECT"), F.to_json("v")).alias("c"), "t")
+        return c.select(F.sha2("c", 256).alias("k"), "t").groupBy("k").agg(F.min("t").alias(name))
+
+    sent = first_seen(topic, F.col("value").cast("string"), "timestamp", "first_sent")
+    stored = first_seen(archive, F.col("body"), "last_modified", "first_archived")
+    lag = (F.unix_micros("first_archived") - F.unix_micros("first_sent")) / F.lit(1_000_000.0)
+    is_object = F.col("k").isNotNull()
+    per_day = (sent.join(stored, "k", "left")
+               .groupBy(utc_date(F.col("first_sent")).alias("day"))
+               .agg(F.count_if(is_object).cast("bigint").alias("objects"),
+                    F.count_if(is_object & F.col("first_archived").isNotNull()).cast("bigint").alias("archived"),
+                    F.avg(F.when(is_object, lag)).alias("avg_lag_s"),
+                    F.max(F.when(is_object, lag)).alias("max_lag_s")))
+    return per_day.where(F.col("objects") > 0).select(
+        "day", "objects", "archived", (F.col("objects") - F.col("archived")).alias("not_archived"),
+        "avg_lag_s", "max_lag_s")

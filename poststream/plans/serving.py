@@ -37,6 +37,11 @@ def archive_topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audit.archive_topic_reconciliation(read_topic(spark, root), read_archive_objects(spark, root))
 
 
+def archive_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of first sending: objects, how many reached the archive, and the archive delay."""
+    return audit.archive_lag(read_topic(spark, root), read_archive_objects(spark, root))
+
+
 def merge_and_snapshot(spark: SparkSession, served: DataFrame, updates: DataFrame, out_path: str) -> DataFrame:
     """Upsert, write the result as a new snapshot, and return the snapshot's public columns."""
     merged = keyed.merge_into_serving(served, updates)

@@ -201,6 +201,39 @@ def test_archive_topic_reconciliation(spark, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_archive_lag(spark, scale):
+    import datetime as dt
+    root = data_root(scale)
+    con = duck(root)
+    sent, stored = {}, {}
+    for v, t in con.execute('SELECT decode(value), "timestamp" FROM topic_messages WHERE value IS NOT NULL').fetchall():
+        c = _canon(v)
+        if c is not None:
+            sent[c] = min(sent.get(c, t), t)
+    for b, t in con.execute("SELECT body, last_modified FROM archive_objects").fetchall():
+        c = _canon(b)
+        if c is not None:
+            stored[c] = min(stored.get(c, t), t)
+    days = {}
+    for c, t in sent.items():
+        d = days.setdefault(t.astimezone(dt.timezone.utc).date(), [0, 0, []])
+        d[0] += 1
+        if c in stored:
+            d[1] += 1
+            d[2].append((stored[c] - t).total_seconds())
+    want = {day: (o, a, o - a, sum(l) / len(l) if l else None, max(l) if l else None)
+            for day, (o, a, l) in days.items()}
+    got = {r["day"]: (r["objects"], r["archived"], r["not_archived"], r["avg_lag_s"], r["max_lag_s"])
+           for r in serving.archive_lag(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for day, w in want.items():
+        g = got[day]
+        assert g[:3] == w[:3]
+        for x, y in zip(g[3:], w[3:]):
+            assert (x is None and y is None) or math.isclose(x, y, abs_tol=1e-6)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_encode_posts_json_round_trip(spark, scale):
     root = data_root(scale)
