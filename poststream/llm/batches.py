@@ -22,12 +22,12 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
 
 
 def with_arrow_columns(df: DataFrame, source: Column, types: dict[str, DataType],
-                       compute: Callable[[pa.Array], dict[str, pa.Array]]) -> DataFrame:
-    """``df`` with the columns ``types``, computed by ``compute`` from slices of ``source``.
+                       compute: Callable[[pa.Array], dict[str, pa.Array]], drop: str | None = None) -> DataFrame:
+    """``df`` without the column ``drop`` and with the columns ``types``, computed by ``compute`` from slices of ``source``.
 
     Existing columns of the same names (case ignored, as Spark does) are replaced.
     """
-    new = {name.lower() for name in types}
+    new = {name.lower() for name in [*types, *([drop] if drop else [])]}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     schema = StructType([*kept, *(StructField(name, kind) for name, kind in types.items())])
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.llm.batches import text_of
-from poststream.llm.sentencepiece_codec import decode_ids, encode_texts
+from poststream.llm.decontaminate import contained_items
+from poststream.llm.quality import score_quality
+from poststream.llm.sentencepiece_codec import encode_texts
 from poststream.llm.simhash import near_duplicates
 from poststream.llm.token_counts import count_tokens
 
@@ -24,8 +26,8 @@ def tokenizer_file(name: str) -> str:
 def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encodes and decodes every document; returns the count of ids and digests of ids and decoded text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(table(spark, root, "documents").select("doc_id", "text"), model), model)
-    return decoded.select(
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return encode_texts(docs, model, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -43,3 +45,15 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     found = near_duplicates(table(spark, root, "documents"), shingle=3, radius=2)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = score_quality(docs)
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of its shingles that stand there."""
+    return contained_items(table(spark, root, "documents"), table(spark, root, "benchmark"))

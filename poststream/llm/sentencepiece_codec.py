@@ -44,11 +44,14 @@ class WordTable:
         rows = [self.words(t) for t in texts]
         if len(self.ids) > TABLE_WORDS:
             self.ids = {}
-        new = list(set(chain.from_iterable(rows)) - self.ids.keys())
+        new = [w for w in set(chain.from_iterable(rows)) if w not in self.ids]
         self.ids.update(zip(new, self.library.encode(new, num_threads=1)))
         self.ids[""] = self.marker  # a single marker, at the end of a text
         return [list(chain.from_iterable(map(self.ids.__getitem__, row))) for row in rows]
 
+    def decode(self, rows: list[list[int]]) -> pa.Array:
+        return pa.array(self.library.decode(rows, num_threads=1), pa.string())
+
     @staticmethod
     def words(text: str) -> list[str]:
         """Marked words without their first marker, which the library puts before any text."""
@@ -71,21 +74,26 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the array column ``ids``: each whole text's ids, without begin or end ids.
+def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
+    """``docs`` with the array column ``ids`` in place of ``text``: each whole text's ids.
 
-    A null or empty text has no ids.  The model file (well under a megabyte) is read where this
-    is called and sent to the tasks.
+    There are no begin or end ids; a null or empty text has no ids.  With ``decoded``, the string
+    column of that name holds the library's decoding of the ids, from the same pass.  The model
+    file (well under a megabyte) is read where this is called and sent to the tasks.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        rows = word_table(model.value).encode(column.to_pylist())
+        table = word_table(model.value)
+        rows = table.encode(column.to_pylist())
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         values = np.fromiter(chain.from_iterable(rows), np.int32, int(ends[-1]))
-        return {ids: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))}
+        made = {ids: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))}
+        return made | ({decoded: table.decode(rows)} if decoded else {})
 
-    return with_arrow_columns(docs, text_of(docs, text), {ids: ArrayType(IntegerType())}, compute)
+    types = {ids: ArrayType(IntegerType())} | ({decoded: StringType()} if decoded else {})
+    return with_arrow_columns(docs, text_of(docs, text), types, compute, drop=text)
 
 
 def decode_ids(docs: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -94,6 +102,6 @@ def decode_ids(docs: DataFrame, model_path: str, ids: str = "ids", text: str = "
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         rows = [x or [] for x in column.to_pylist()]
-        return {text: pa.array(word_table(model.value).library.decode(rows, num_threads=1), pa.string())}
+        return {text: word_table(model.value).decode(rows)}
 
     return with_arrow_columns(docs, docs[f"`{ids}`"], {text: StringType()}, compute)

@@ -46,7 +46,7 @@ class Counter:
         words = [text.replace("\n", " ").split(" ") if len(text) <= self.window else [] for text in texts]
         if len(self.known) > TABLE_WORDS:
             self.known = {}
-        new = list({w for row in words for w in row} - self.known.keys())
+        new = [w for w in {w for row in words for w in row} if w not in self.known]
         self.known.update(zip(new, map(len, self.tokenizer.encode_batch(new, add_special_tokens=False))))
         return [sum(map(self.known.__getitem__, row)) if row else self.count_huge(text)
                 for text, row in zip(texts, words)]
