@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.llm.batches import text_of
 from poststream.llm.decontaminate import contained_items
+from poststream.llm.html_template import extract_main_text
+from poststream.llm.license_scan import scan_licenses
+from poststream.llm.line_dedup import dedup_lines
 from poststream.llm.quality import score_quality
 from poststream.llm.sentencepiece_codec import encode_texts
 from poststream.llm.simhash import near_duplicates
+from poststream.llm.spotsigs import as_text, compare_edited
+from poststream.llm.substring_dedup import remove_repeats
 from poststream.llm.token_counts import count_tokens
 
 
@@ -57,3 +62,38 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, with the share of its shingles that stand there."""
     return contained_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and their likeness to each other and the next document."""
+    compared = compare_edited(table(spark, root, "documents"))
+    return compared.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("prints")).alias("fingerprint"), as_text(F.col("edited_prints")).alias("edited_fingerprint"),
+        "near_edited", "near_next")
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines that stay after fuzzy line deduplication."""
+    return dedup_lines(table(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page and its length."""
+    pages = extract_main_text(table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every license notice in a document, with its coverage and place."""
+    scanned = scan_licenses(table(spark, root, "documents").select("doc_id", "text"))
+    return scanned.select("doc_id", F.inline("licenses"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document after removal of the bytes that an earlier document has too, as counts and a digest."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    sized = docs.withColumn("n_bytes", F.octet_length(text_of(docs, "text")).cast("long"))
+    return remove_repeats(sized).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
