@@ -21,8 +21,10 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
            "als auf aus das dem den der des die ein eine für ist mit nicht sich sie und von zu "
            "como con del el es las lo los más no para por se su una y").split()
 ANCHOR = f"(?:{'|'.join(dict.fromkeys(ANCHORS))})"
-CHAIN = f"(?<= )(?=({ANCHOR} (?:{ANCHOR} )*+[^ ]+ (?:{ANCHOR} )*+[^ ]+) )"
-BETWEEN = f"(?<= )(?:{ANCHOR} )+"
+# Up to 16 anchors in a row are skipped; an open repetition would overflow the stack on "of of of ...".
+SKIPPED = f"(?:{ANCHOR} ){{0,16}}+"
+CHAIN = f"(?<= )(?=({ANCHOR} {SKIPPED}[^ ]+ {SKIPPED}[^ ]+) )"
+BETWEEN = f"(?<= )(?:{ANCHOR} ){{1,16}}"
 
 
 def fingerprint(text: Column) -> Column:
