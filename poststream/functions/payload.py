@@ -20,6 +20,16 @@ def decode_utf8(value: Column) -> Column:
     return value.cast("string")
 
 
+def one_value(text: Column) -> Column:
+    """``text`` where it is NULL, empty or exactly one JSON value; else a text that no JSON parser takes.
+
+    Spark's JSON functions stop after the first value.  Followed by another item inside an array,
+    a text of one value makes two items; one with anything behind it, or blank text, does not.
+    """
+    items = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when(text.isNull() | (text == "") | (items == 2), text).otherwise(F.lit("!"))
+
+
 def parse_post(text: Column) -> Column:
     """Parse one JSON object into the raw post struct plus a corruption marker.
 
@@ -29,7 +39,7 @@ def parse_post(text: Column) -> Column:
     one JSON object gives all fields NULL and is marked.  NULL or empty text
     gives a NULL struct.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(one_value(text), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def post_columns(parsed: Column) -> list[Column]:

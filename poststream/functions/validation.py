@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from poststream.functions.payload import one_value
 from poststream.schema import INT_FIELDS, RAW_FIELDS
 
 _SCALAR_KINDS = r"^(STRING|BOOLEAN|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))\z"
@@ -16,8 +17,8 @@ _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of the body, or NULL when it is NULL, empty or not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of the body, or NULL when it is NULL, empty or not one JSON value."""
+    return F.try_parse_json(one_value(body))
 
 
 def is_object(v: Column) -> Column:
@@ -47,7 +48,7 @@ def int_value(fv: Column, kind: Column) -> Column:
     """
     text = F.try_variant_get(fv, "$", "string")
     from_text = F.when(text.rlike(_NUMBER_TEXT),
-                       F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("decimal(38,10)"))
+                       F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1))
     truncated = (F.when(kind == "STRING", from_text.try_cast("bigint"))
                  .when(kind == "BOOLEAN",
                        F.when(F.try_variant_get(fv, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
@@ -83,20 +84,6 @@ def validate_bodies(df: DataFrame, body: str = "body") -> DataFrame:
                          F.struct(*[F.col(f"_x_{n}").alias(n) for n in RAW_FIELDS]).alias("post"))
 
 
-def validated_post(body: Column) -> Column:
-    """Struct of ``bad_fields`` and ``post`` as one expression (for small inputs and tests)."""
-    v = parse_body(body)
-    values = {}
-    for name in RAW_FIELDS:
-        fv = field_variant(v, name)
-        values[name] = int_value(fv, _kind(fv)) if name in INT_FIELDS else text_value(fv, _kind(fv))
-    bad = F.filter(F.array(*[F.when(values[n].isNull(), F.lit(n)) for n in sorted(RAW_FIELDS)]),
-                   lambda x: x.isNotNull())
-    bad_fields = F.when(is_object(v), bad).otherwise(F.array(F.lit("body")))
-    post = F.struct(*[values[n].alias(n) for n in RAW_FIELDS])
-    return F.struct(bad_fields.alias("bad_fields"), post.alias("post"))
-
-
 CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from poststream.functions.payload import decode_utf8, parse_post
+from poststream.functions.payload import one_value, decode_utf8, parse_post
 from poststream.functions.timecols import utc_date
 from poststream.schema import RAW_FIELDS
 from poststream.operators.sequence import with_previous, with_running_max_before
@@ -115,7 +115,7 @@ def corrupt_reasons(topic: DataFrame) -> DataFrame:
                                + [T.StructField("_corrupt_record", T.StringType())])
     payload = decode_utf8(F.col("value"))
     typed = parse_post(payload)
-    as_text = F.from_json(payload, text_schema, {"columnNameOfCorruptRecord": "_corrupt_record",
+    as_text = F.from_json(one_value(payload), text_schema, {"columnNameOfCorruptRecord": "_corrupt_record",
                                                  "allowSingleQuotes": "false"})
     reason = (F.when(F.col("value").isNull(), F.lit(QUARANTINE_REASONS[0]))
               .when(F.octet_length("value") == 0, F.lit(QUARANTINE_REASONS[1]))

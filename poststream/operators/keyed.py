@@ -93,7 +93,8 @@ def with_write_order(served: DataFrame, order_col: str = "_order") -> DataFrame:
 
 def newest_serving_rows(rows: DataFrame, order_col: str = "_order") -> DataFrame:
     """One serving row per key: the greatest order wins, so an update beats an equally old served row."""
-    return latest_per_key(rows.select(*SERVING_COLUMNS, order_col), order=[order_col])
+    row = F.struct(*SERVING_COLUMNS, order_col)  # any served id stays, an empty one too
+    return rows.groupBy("unique_id").agg(F.max_by(row, F.col(order_col)).alias("_row")).select("_row.*")
 
 
 def messages_as_updates(latest: DataFrame) -> DataFrame:

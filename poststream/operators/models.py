@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StopWordsRemover,
-                                StringIndexer)
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
+from poststream.operators.topk import top_k_per_group
+
 _WORDS = r"[^\p{L}\p{N}]+"
 _TOKENS = r"[^\p{L}\p{N}_]+"
 
@@ -44,7 +46,7 @@ def category_classifier(current: DataFrame, num_features: int = 1 << 16, smoothi
     train = posts.where(is_training_id(F.col("unique_id")))
     test = posts.where(~is_training_id(F.col("unique_id")))
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
-    tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKENS, toLowercase=True, minTokenLength=2)
+    tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKENS, toLowercase=True, minTokenLength=1)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
     nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
     model = Pipeline(stages=[indexer, tokens, tf, nb]).fit(train)
@@ -54,28 +56,33 @@ def category_classifier(current: DataFrame, num_features: int = 1 << 16, smoothi
     return back.transform(scored).select("unique_id", "predicted")
 
 
-def post_topic_clusters(current: DataFrame, k: int = 8, vocab_size: int = 5000, max_iter: int = 10,
+def post_topic_clusters(current: DataFrame, k: int = 8, num_features: int = 1 << 16, max_iter: int = 10,
                         seed: int = 7, top_terms: int = 5) -> DataFrame:
-    """Latent topics of post text (online LDA); each post goes to its most likely topic.
+    """Latent topics of post text (LDA); each post goes to its most likely topic.
 
-    The vocabulary is capped at ``vocab_size`` terms by corpus frequency, which
-    bounds the model, not the data: every post is assigned.
+    Words and whole tags are hashed, so none is left out for being short or rare, and every
+    iteration trains on all posts.  ``top_terms`` are the terms most typical of the topic's posts.
+    A post without words has a NULL topic.
     """
     posts = current.select("unique_id", post_text(current).alias("text"))
-    tokens = RegexTokenizer(inputCol="text", outputCol="raw_words", pattern=_WORDS, toLowercase=True,
-                            minTokenLength=3)
+    tokens = RegexTokenizer(inputCol="text", outputCol="raw_words", pattern=_TOKENS, toLowercase=True, minTokenLength=1)
     stop = StopWordsRemover(inputCol="raw_words", outputCol="words")
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=0.25, featuresCol="features")
-    model = Pipeline(stages=[tokens, stop, cv, lda]).fit(posts)
-    vocab = model.stages[2].vocabulary
-    # The term table has k rows of ``top_terms`` indices: model-sized, not data-sized.
-    described = model.stages[3].describeTopics(top_terms).select("topic", "termIndices").collect()
-    terms = current.sparkSession.createDataFrame(
-        [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in described],
-        "topic int, top_terms array<string>")
-    dist = vector_to_array(F.col("topicDistribution"))
-    assigned = model.transform(posts).select(
-        "unique_id", F.array_position(dist, F.array_max(dist)).cast("int").alias("_p"), F.array_max(dist).alias("weight"))
-    return (assigned.select("unique_id", (F.col("_p") - 1).alias("topic"), "weight")
-            .join(F.broadcast(terms), "topic").select("unique_id", "topic", "weight", "top_terms"))
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
+    counted = Pipeline(stages=[tokens, stop, tf]).fit(posts).transform(posts).select("unique_id", "words", "features")
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "int"), ("weight", "double"), ("top_terms", "array<string>"))]
+    without = counted.where(F.size("words") == 0).select("unique_id", *none)
+    some = counted.where(F.size("words") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    if some.isEmpty():
+        return without
+    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(some)
+    some.unpersist()
+    chances = vector_to_array(F.col("topicDistribution"))
+    assigned = model.transform(some).select("unique_id", "words", chances.alias("p")).select(
+        "unique_id", "words", (F.array_position("p", F.array_max("p")) - 1).cast("int").alias("topic"),
+        F.array_max("p").alias("weight"))
+    uses = assigned.select("topic", F.explode("words").alias("term")).groupBy("topic", "term").agg(F.count("*").alias("n"))
+    of_term = uses.groupBy("term").agg(F.sum("n").alias("total"))
+    typical = uses.join(of_term, "term").select("topic", "term", (F.col("n") * F.col("n") / F.col("total")).alias("score"))
+    best = top_k_per_group(typical, ["topic"], [F.col("score").desc(), F.col("term")], top_terms, F.col("term"))
+    terms = best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).getField("term").alias("top_terms"))
+    return assigned.join(terms, "topic").select("unique_id", "topic", "weight", "top_terms").unionByName(without)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from poststream.functions.timecols import utc_hour
 
 
-def approx_distinct_posts_hourly(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact messages and a HyperLogLog++ estimate of distinct post ids per UTC hour.
+def _distinct(column: str) -> Column:
+    """Distinct values by an HLL sketch with 2^14 registers: exact for small groups, within 5% for large ones."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))), F.lit(0)).cast("bigint")
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps the
-    5% bound at five standard deviations.
-    """
+
+def approx_distinct_posts_hourly(parsed: DataFrame) -> DataFrame:
+    """Exact messages and an estimate of distinct post ids per UTC hour."""
     return (parsed.groupBy(utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("unique_id", rsd).alias("approx_posts")))
+                 _distinct("unique_id").alias("approx_posts")))
 
 
 def approx_follower_percentiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -50,9 +51,9 @@ def approx_heavy_hitters(parsed: DataFrame, share: float = 0.01, candidate_suppo
     return counts.where(F.col("est_messages") >= F.lit(share) * total)
 
 
-def approx_distinct_tags_per_category(tagged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_tags_per_category(tagged: DataFrame) -> DataFrame:
     """Exact current posts and an estimate of distinct tags per category, in one aggregate."""
     e = tagged.select("category", F.posexplode_outer("tags").alias("pos", "tag"))
     return (e.groupBy("category")
             .agg(F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).cast("bigint").alias("posts"),
-                 F.approx_count_distinct("tag", rsd).alias("approx_tags")))
+                 _distinct("tag").alias("approx_tags")))

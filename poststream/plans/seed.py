@@ -50,7 +50,7 @@ def seed_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _message(df: DataFrame) -> F.Column:
-    return encode_post(*[F.col(f).cast("int").alias(f) if f == "index" else F.col(f) for f in RAW_FIELDS])
+    return encode_post(*[F.col(f) for f in RAW_FIELDS])
 
 
 def encode_posts_json(spark: SparkSession, root: str) -> DataFrame:

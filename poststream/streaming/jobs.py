@@ -284,14 +284,17 @@ def client_sessions(requests_stream: DataFrame, out_dir: str, checkpoint: str, g
                     trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
     """Activity sessions per client (NULL is a client), maintained in the state store.
 
+    A request belongs to the session before it if it comes less than ``gap`` after the last one.
+
     Without ``watermark`` the complete session set is rewritten each trigger
     and no late request is dropped; with one, finished sessions are appended
     and expire from state.
     """
     src = requests_stream if watermark is None else requests_stream.withWatermark("received_at", watermark)
-    s = (src.groupBy("client_id", F.session_window("received_at", gap).alias("s"))
-         .agg(F.count(F.lit(1)).alias("requests"))
-         .select("client_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    s = (src.groupBy("client_id", F.session_window("received_at", f"{gap} -1 microseconds").alias("s"))
+         .agg(F.count(F.lit(1)).alias("requests"), F.max("received_at").alias("last"))
+         .select("client_id", F.col("s.start").alias("session_start"),
+                 (F.col("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
                  "requests"))
     if watermark is None:
         writer = s.writeStream.outputMode("complete").foreachBatch(_overwrite(out_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from poststream.functions.counts import parse_abbreviated_count
 from poststream.functions.payload import encode_post, is_corrupt, parse_post
 from poststream.functions.text import image_host, normalize_tags, split_tags, strip_save_prefix
-from poststream.functions.validation import validated_post
+from poststream.functions.validation import validate_bodies
 from poststream.operators.clean import clean_posts, parse_text
 from poststream.schema import RAW_FIELDS
 
@@ -108,9 +108,9 @@ BODIES = [
 
 def test_validation(spark):
     df = spark.createDataFrame([(b,) for b, _ in BODIES], "b string")
-    got = [r[0] for r in df.select(validated_post(F.col("b")).getField("bad_fields")).collect()]
+    got = [r[0] for r in validate_bodies(df, "b").select("bad_fields").collect()]
     assert got == [b for _, b in BODIES]
-    post = df.select(validated_post(F.col("b")).getField("post").alias("p")).collect()[1]["p"]
+    post = validate_bodies(df, "b").select(F.col("post").alias("p")).collect()[1]["p"]
     assert post["index"] == 7 and post["title"] == "5" and post["downloaded"] == 1
     assert post["follower_count"] == "true"
 
@@ -126,3 +126,21 @@ def test_encode_round_trip_is_ascii(spark):
     assert '"image_src":null' in text
     back = msg.select(parse_post(F.col("m")).alias("p")).select("p.*", is_corrupt(F.col("p")).alias("c")).first()
     assert tuple(back[f] for f in RAW_FIELDS) == rows[0] and back["c"] is False
+
+
+def test_only_one_json_object_is_a_payload(spark):
+    # Deliberately damaged payloads, made up for this test.
+    texts = ['{"title":"a"} junk', '{"title":"a"}{"title":"b"}', "   ", '{"title":NaN}', '{"a":1},"q":2', '{"a":1}],[', ' {"title":"a"} ']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, b string")
+    parsed = parse_post(F.col("b"))
+    rows = df.select("i", is_corrupt(parsed).alias("bad"), parsed.getField("title").alias("title")).orderBy("i").collect()
+    assert [r["bad"] for r in rows] == [True] * 6 + [False]
+    assert [r["title"] for r in rows] == [None] * 6 + ["a"]
+    bodies = validate_bodies(df, "b").orderBy("i").collect()
+    assert [r["bad_fields"] == ["body"] for r in bodies] == [True] * 6 + [False]
+
+
+def test_numeric_strings_are_truncated_not_rounded(spark):
+    df = spark.createDataFrame([('{"index":"2147483647.99999999999","downloaded":"-1.99999999999"}',)], "b string")
+    post = validate_bodies(df, "b").first()["post"]
+    assert (post["index"], post["downloaded"]) == (2147483647, -1)
