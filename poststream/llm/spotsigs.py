@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from poststream.llm.batches import text_of, written
 
 LEAST = 0.05
+NO_ID = -(1 << 63)
 STEP = 1.25
 # Anchors: frequent function words of English, French, German and Spanish.
 ANCHORS = ("a an and are as at be by for from in is it of on or that the this to was were with "
@@ -87,12 +88,13 @@ def compare_edited(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     The edited text has the last quarter of its characters replaced by as many from the start of
     the next document by id (after the last: the first).  Columns: doc_id, text, edited, prints,
     edited_prints, near_edited and near_next, the likeness to the next document's fingerprint.
-    Null texts are empty.  Of rows that share the next id, the smallest start counts; rows with a
+    Ids are integers.  Null texts are empty.  Of rows that share the next id, the smallest start counts; rows with a
     null id have no next document, and what would be taken from it is empty.
     """
-    texts = docs.select(docs[f"`{doc_id}`"].alias("doc_id"), text_of(docs, text).alias("text"))
+    # Without nulls in the join's key, both joins below read one shuffle of the texts.
+    texts = docs.select(F.coalesce(docs[f"`{doc_id}`"].cast("long"), F.lit(NO_ID)).alias("doc_id"), text_of(docs, text).alias("text"))
     quarter = F.floor(F.length("text") / 4).cast("int")
-    ids = texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(quarter).alias("most"))
+    ids = texts.where(F.col("doc_id") != NO_ID).groupBy("doc_id").agg(F.max(quarter).alias("most"))
     wanted = next_ids(ids).select(F.col("doc_id").alias("asking"), "most", "next_id")
 
     printed = texts.withColumn("prints", fingerprint(F.col("text")))
@@ -104,6 +106,6 @@ def compare_edited(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     edited = joined.withColumn("edited", F.concat(F.left("text", F.length("text") - quarter), head))
     compared = edited.withColumn("edited_prints", fingerprint(F.col("edited")))
     none = F.array().cast("array<int>")
-    return compared.select("doc_id", "text", "edited", "prints", "edited_prints",
+    return compared.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "edited", "prints", "edited_prints",
                            likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
                            likeness(F.col("prints"), F.coalesce("next.next_prints", none)).alias("near_next"))
