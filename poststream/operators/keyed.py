@@ -91,10 +91,13 @@ def with_write_order(served: DataFrame, order_col: str = "_order") -> DataFrame:
                                                  F.lit(None).cast("string").alias("v")))
 
 
-def newest_serving_rows(rows: DataFrame, order_col: str = "_order") -> DataFrame:
-    """One serving row per key: the greatest order wins, so an update beats an equally old served row."""
+def newest_serving_rows(rows: DataFrame, order_col: str = "_order", within: Sequence[str] = ()) -> DataFrame:
+    """One serving row per key: the greatest order wins, so an update beats an equally old served row.
+
+    ``within`` names columns that follow from the key and by which ``rows`` may be partitioned already.
+    """
     row = F.struct(*SERVING_COLUMNS, order_col)  # any served id stays, an empty one too
-    return rows.groupBy("unique_id").agg(F.max_by(row, F.col(order_col)).alias("_row")).select("_row.*")
+    return rows.groupBy(*within, "unique_id").agg(F.max_by(row, F.col(order_col)).alias("_row")).select(*within, "_row.*")
 
 
 def messages_as_updates(latest: DataFrame) -> DataFrame:

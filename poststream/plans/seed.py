@@ -14,17 +14,17 @@ from poststream.sources.posts import range_predicates, read_seed_posts, scan_in_
 SEED_BLOCK = 1 << 16
 
 
-def seed_table_scan(spark: SparkSession, root: str, num_ranges: int | None = None) -> DataFrame:
+def seed_table_scan(spark: SparkSession, root: str, num_ranges: int = 8) -> DataFrame:
     """The whole source table, read as one scan per range of ``index`` with a declared schema.
 
     The bounds only shape the ranges; open first and last ranges make the row
-    set independent of them.
+    set independent of them.  Spark splits the files of each range further, so
+    the number of ranges needn't grow with the cluster.
     """
     df = read_seed_posts(spark, root)
     bounds = df.select(F.min("index"), F.max("index")).first()
     lo, hi = (bounds[0] or 0), (bounds[1] or 0)
-    n = num_ranges or spark.sparkContext.defaultParallelism
-    return scan_in_ranges(df, range_predicates("index", int(lo), int(hi), n)).select(*SEED_POST.fieldNames())
+    return scan_in_ranges(df, range_predicates("index", int(lo), int(hi), num_ranges)).select(*SEED_POST.fieldNames())
 
 
 def offset_limit_page(spark: SparkSession, root: str, page_offset: int = 10, page_size: int = 10) -> DataFrame:

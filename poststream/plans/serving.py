@@ -12,9 +12,10 @@ from poststream.plans.topic import current_posts
 from poststream.schema import CLEAN_COLUMNS, CONTENT_COLUMNS
 from poststream.session import new_work_dir
 from poststream.sinks.tables import write_snapshot
-from poststream.sources.archive import read_archive_objects
+from poststream.sources.archive import read_archive_objects, read_post_file_versions
 from poststream.sources.posts import read_served_posts
 from poststream.sources.topic import read_topic
+from poststream.streaming.jobs import read_raw_archive
 
 
 def read_archive_json(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +57,17 @@ def batch_clean_to_serving(spark: SparkSession, root: str, out_path: str | None
     return merge_and_snapshot(spark, read_served_posts(spark, root), updates, out_path)
 
 
+def load_raw_archive(spark: SparkSession, archive_dir: str, served: DataFrame, out_path: str) -> DataFrame:
+    """Load the messages that the raw-archive stream stored; equals a load of the same messages from the topic."""
+    messages = read_raw_archive(spark, archive_dir).withColumn("value", F.col("payload").cast("binary"))
+    return merge_and_snapshot(spark, served, serving.message_updates(messages), out_path)
+
+
+def load_post_files(spark: SparkSession, glob: str, served: DataFrame, out_path: str) -> DataFrame:
+    """Load flat files of one JSON post each; the file written last wins for each post."""
+    return merge_and_snapshot(spark, served, serving.archive_updates(read_post_file_versions(spark, glob)), out_path)
+
+
 def upsert_messages_into_serving(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Merge the newest cleaned message per post id from the topic into the served posts."""
     out_path = out_path or new_work_dir(spark, "upsert_messages_into_serving") + "/serving"

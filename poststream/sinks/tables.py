@@ -19,3 +19,14 @@ def write_epoch(df: DataFrame, table_dir: str, epoch: int) -> str:
     path = f"{table_dir}/epoch={epoch}"
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_keyed_table(df: DataFrame, fmt: str, options: dict[str, str] | None = None, path: str | None = None,
+                      mode: str = "append") -> None:
+    """Write serving rows to any store Spark has a connector for.
+
+    A keyed store replaces rows with equal keys on ``append``, for example
+    ``fmt="org.apache.spark.sql.cassandra"`` with keyspace and table options.
+    """
+    writer = df.write.format(fmt).mode(mode).options(**(options or {}))
+    writer.save(path) if path else writer.save()

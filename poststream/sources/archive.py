@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.schema import ARCHIVE_OBJECT, RAW_POST
 from poststream.sources.tables import read_table
@@ -31,3 +31,11 @@ def read_post_json_files(spark: SparkSession, glob: str) -> DataFrame:
           .option("allowSingleQuotes", "false")
           .json(glob))
     return df.select("*", "_metadata.file_path", "_metadata.file_modification_time")
+
+
+def read_post_file_versions(spark: SparkSession, glob: str) -> DataFrame:
+    """Flat post files as archive versions: a file's path names it and its modification time orders it."""
+    files = spark.read.text(glob, wholetext=True)
+    path = F.col("_metadata.file_path")
+    return files.select(path.alias("version_id"), path.alias("object_key"),
+                        F.col("_metadata.file_modification_time").alias("last_modified"), F.col("value").alias("body"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from poststream.schema import SERVING_COLUMNS
 from poststream.operators import audit, clean, keyed, monitor, serving
 from poststream.sinks.tables import write_epoch
 
+SERVING_BUCKETS = 16
 MICROS_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 RAW_ARCHIVE = T.StructType([
@@ -69,21 +72,18 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def fold_into_state(part: DataFrame, state_dir: str, epoch: int,
-                    combine: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None) -> None:
+                    combine: Callable[[DataFrame], DataFrame]) -> None:
     """Fold one micro-batch's partial result into the state left by the previous batch.
 
     State lives in two slots, ``slot=<batch id mod 2>``, each tagged with its
     batch id: batch N reads slot (N-1) mod 2 and overwrites slot N mod 2.  It
     never overwrites what it reads, a replay of batch N recomputes the same
-    slot from the same predecessor, and storage stays at two copies.  The
-    first batch starts from ``initial`` when given.
+    slot from the same predecessor, and storage stays at two copies.
     """
     spark = part.sparkSession
     if epoch > 0:
         prev = spark.read.parquet(f"{state_dir}/slot={(epoch - 1) % 2}").drop("batch_id")
         part = prev.unionByName(part)
-    elif initial is not None:
-        part = initial.unionByName(part)
     combine(part).withColumn("batch_id", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
         f"{state_dir}/slot={epoch % 2}")
 
@@ -143,17 +143,21 @@ def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_d
     return [_start(main, f"{checkpoint_dir}/stream_table", trigger)]
 
 
-def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> BatchWriter:
-    """Append each micro-batch to a JDBC table with its batch id and source position.
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str],
+                      execute: Callable[[str], None], append: BatchWriter | None = None) -> BatchWriter:
+    """Store each micro-batch in an existing JDBC table, tagged with its ``batch_id``.
 
-    Rows carry ``batch_id`` and their (partition, offset); with a unique key on
-    (partition, offset) in the target table a replayed batch is rejected rather
-    than stored twice, and readers can de-duplicate by batch id.
+    ``execute`` runs one SQL statement in the database.  It first deletes the rows that an earlier
+    attempt at the same batch left, so a replayed batch replaces its rows and never repeats them.
+    ``append`` stores the rows; by default Spark's JDBC writer does, from the executors.
     """
+    def store(rows: DataFrame, epoch: int) -> None:
+        rows.write.mode("append").jdbc(url, table, properties=properties)
+
     def write(rows: DataFrame, epoch: int) -> None:
-        out = rows.withColumn("batch_id", F.lit(epoch).cast("bigint"))
-        out = out.withColumn("tag_list", F.to_json("tag_list"))
-        out.write.mode("append").jdbc(url, table, properties=properties)
+        execute(f"DELETE FROM {table} WHERE batch_id = {int(epoch)}")
+        tagged = rows.withColumns({"batch_id": F.lit(epoch).cast("bigint"), "tag_list": F.to_json("tag_list")})
+        (append or store)(tagged, epoch)
     return write
 
 
@@ -245,37 +249,77 @@ def stream_late_rows_dropped(topic_stream: DataFrame, out_dir: str, checkpoint:
 
 # --- serving table upserts ---------------------------------------------------------------------
 
-def _merge_batches(initial: DataFrame, table_dir: str, updates_of: Callable[[DataFrame], DataFrame]):
-    """foreachBatch handler: fold each batch's newest rows per key into the serving state.
+def _current_slots(state: DataFrame, before: int | None = None) -> dict[int, int]:
+    """The slot with the newest rows of each bucket, as left by the batches before ``before``; at most one entry a bucket."""
+    if before is not None:
+        state = state.where(F.col("batch_id") < before)
+    rows = state.groupBy("bucket").agg(F.max_by("slot", "batch_id").alias("slot")).collect()
+    return {r["bucket"]: r["slot"] for r in rows}
+
+
+def _in_slots(state: DataFrame, slots: dict[int, int]) -> DataFrame:
+    """Rows of the given buckets' slots; both are folders, so no other file is read."""
+    chosen = [(F.col("slot") == slot) & F.col("bucket").isin([b for b, s in slots.items() if s == slot])
+              for slot in sorted(set(slots.values()))]
+    return state.where(reduce(or_, chosen, F.lit(False)))
+
+
+def _merge_batches(initial: DataFrame, table_dir: str, updates_of: Callable[[DataFrame], DataFrame], buckets: int):
+    """foreachBatch handler: merge each batch's newest rows per key into the buckets of the serving state they belong to.
 
-    The state keeps each row's order column, so a late or replayed row never
-    replaces a newer one; see :func:`fold_into_state` for replays and storage.
+    Rows lie in ``bucket=<hash of the key>/slot=<0 or 1>``.  A batch reads only the buckets that its
+    keys fall into and writes each to the slot that doesn't hold its current rows, so it never
+    overwrites what it reads, other buckets keep their files, and a replayed batch starts from the
+    same rows again.  The state keeps each row's order column, so a late row never replaces a newer one.
     """
     start = keyed.with_write_order(initial).select(*SERVING_COLUMNS, "_order")
+    bucket = F.pmod(F.xxhash64("unique_id"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fold_into_state(updates_of(batch).select(*SERVING_COLUMNS, "_order"), table_dir, epoch,
-                        keyed.newest_serving_rows, initial=start)
+        spark = batch.sparkSession
+        updates = updates_of(batch).select(*SERVING_COLUMNS, "_order").withColumn("bucket", bucket).persist()
+        try:
+            if epoch == 0:
+                slots, rows = {}, start.withColumn("bucket", bucket).unionByName(updates)
+            else:
+                touched = {r["bucket"] for r in updates.select("bucket").distinct().collect()}
+                if not touched:
+                    return
+                state = spark.read.parquet(table_dir)
+                slots = {b: s for b, s in _current_slots(state, before=epoch).items() if b in touched}
+                rows = _in_slots(state, slots).select(*updates.columns).unionByName(updates)
+            newest = keyed.newest_serving_rows(rows.repartition("bucket"), within=["bucket"])
+            other = F.when(F.col("bucket").isin([b for b, s in slots.items() if s == 0]), 1).otherwise(0)
+            (newest.withColumns({"slot": other, "batch_id": F.lit(epoch).cast("bigint")})
+                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("bucket", "slot").parquet(table_dir))
+        finally:
+            updates.unpersist()
     return handle
 
 
 def stream_upsert_serving(topic_stream: DataFrame, served: DataFrame, table_dir: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch's newest cleaned message per post id into the serving table."""
+                          trigger: dict | None = None, buckets: int = SERVING_BUCKETS) -> StreamingQuery:
+    """Merge each micro-batch's newest cleaned message per post id into the serving table.
+
+    Only the buckets that a batch has keys for are rewritten; choose ``buckets`` so that one of them
+    fits a task (some hundred MB), and keep it for the life of the table.
+    """
     return _start(topic_stream.writeStream.foreachBatch(
-        _merge_batches(served, table_dir, serving.message_updates)), checkpoint, trigger)
+        _merge_batches(served, table_dir, serving.message_updates, buckets)), checkpoint, trigger)
 
 
 def incremental_serving_refresh(archive_stream: DataFrame, served: DataFrame, table_dir: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, buckets: int = SERVING_BUCKETS) -> StreamingQuery:
     """Load only archive versions not loaded before; the checkpoint remembers which were."""
     return _start(archive_stream.writeStream.foreachBatch(
-        _merge_batches(served, table_dir, serving.archive_updates)), checkpoint, trigger)
+        _merge_batches(served, table_dir, serving.archive_updates, buckets)), checkpoint, trigger)
 
 
 def read_serving_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The serving table after the newest merged batch, public columns only."""
-    return serving.serving_view(read_state(spark, table_dir))
+    state = spark.read.parquet(table_dir)
+    return serving.serving_view(_in_slots(state, _current_slots(state)))
 
 
 # --- request sessions ---------------------------------------------------------------------------
