@@ -15,3 +15,8 @@ def utc_hour(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_US_PER_DAY)).cast("int"))
+
+
+def time_bucket(ts: Column, minutes: int) -> Column:
+    """Number of the stretch of ``minutes`` that a timestamp falls into; rises with time."""
+    return F.floor(F.unix_micros(ts) / F.lit(minutes * 60_000_000))

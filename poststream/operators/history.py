@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from poststream.functions.timecols import utc_hour
+from poststream.functions.timecols import time_bucket
 from poststream.operators.keyed import MESSAGE_ORDER, has_key, rows_where, rows_with_key
 from poststream.operators.sequence import with_sequence
 from poststream.schema import CONTENT_COLUMNS
@@ -26,16 +26,16 @@ def follower_growth(cleaned: DataFrame) -> DataFrame:
                     (F.col("last_count") - F.col("first_count")).alias("change"), "readings")
 
 
-def post_version_history(cleaned: DataFrame) -> DataFrame:
+def post_version_history(cleaned: DataFrame, bucket_minutes: int = 5) -> DataFrame:
     """One row per run of unchanged content per post, with validity interval and message count.
 
     A version starts at a post's first message and wherever the compared
     columns differ from the previous message.  Previous-message values,
-    positions and version numbers come from the hourly-bucketed sequence
-    helpers, so a post with a large share of all messages is spread over tasks.
+    positions and version numbers come from the bucketed sequence helpers: a
+    task sorts at most ``bucket_minutes`` of one post's messages.
     """
     msgs = rows_with_key(cleaned.select("unique_id", *MESSAGE_ORDER, F.struct(*CONTENT_COLUMNS).alias("content")))
-    bucket = utc_hour(F.col("timestamp"))
+    bucket = time_bucket(F.col("timestamp"), bucket_minutes)
     order = list(MESSAGE_ORDER)
     seq = with_sequence(msgs, ["unique_id"], order, bucket, prev=("_prev", F.col("content")),
                         position="pos", total="total")
@@ -55,19 +55,20 @@ def post_version_history(cleaned: DataFrame) -> DataFrame:
         F.col("content.tag_list").alias("tag_list"))
 
 
-def follower_count_jumps(cleaned: DataFrame, factor: float = 100.0) -> DataFrame:
+def follower_count_jumps(cleaned: DataFrame, factor: float = 100.0, bucket_minutes: int = 5) -> DataFrame:
     """Consecutive readings of a post whose follower count changes by ``factor`` or more.
 
     Readings are messages with a post id and a readable count, in (timestamp,
     partition, offset) order; a jump is a reading whose count and the previous
     reading's count are both positive and differ by at least ``factor`` either
     way, the mark of a count scraped in the wrong unit.  The previous reading
-    comes from the hourly-bucketed sequence helper, so a hot post is spread
-    over tasks.
+    comes from the bucketed sequence helper: a task sorts at most
+    ``bucket_minutes`` of one post's readings.
     """
     readings = rows_where(cleaned.select("unique_id", *MESSAGE_ORDER, "follower_count"),
                           has_key() & F.col("follower_count").isNotNull())
-    seq = with_sequence(readings, ["unique_id"], list(MESSAGE_ORDER), utc_hour(F.col("timestamp")),
+    seq = with_sequence(readings, ["unique_id"], list(MESSAGE_ORDER),
+                        time_bucket(F.col("timestamp"), bucket_minutes),
                         prev=("previous_count", F.col("follower_count")))
     ratio = F.col("follower_count") / F.col("previous_count")
     jump = ((F.col("previous_count") > 0) & (F.col("follower_count") > 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from poststream.functions.payload import encode_post
-from poststream.functions.timecols import utc_hour
+from poststream.functions.timecols import time_bucket
 from poststream.functions.validation import is_object, parse_body, unique_id_problem, validate_bodies
 from poststream.operators.sequence import with_previous
 from poststream.schema import RAW_FIELDS
@@ -45,17 +45,16 @@ def invalid_unique_ids(requests: DataFrame) -> DataFrame:
             .select("request_id", F.col("_q.raw").alias("raw"), F.col("_q.problem").alias("problem")))
 
 
-def client_request_summary(validated: DataFrame) -> DataFrame:
+def client_request_summary(validated: DataFrame, bucket_minutes: int = 5) -> DataFrame:
     """Requests, invalid bodies, immediate retries and activity span per client (NULL is a client).
 
     A retry repeats the previous body of the same client in (received_at,
     request_id) order.  The previous body's digest comes from the bucketed
-    sequence helper, so one client sending most traffic still spreads over
-    hourly buckets instead of one task.
+    sequence helper: a task sorts at most ``bucket_minutes`` of one client's requests.
     """
     digest = F.when(F.col("body").isNotNull(), F.sha2(F.col("body"), 256))
     with_prev = with_previous(validated.withColumn("_digest", digest), ["client_id"],
-                              ["received_at", "request_id"], utc_hour(F.col("received_at")),
+                              ["received_at", "request_id"], time_bucket(F.col("received_at"), bucket_minutes),
                               F.struct(F.col("_digest").alias("d")), "_prev")
     is_retry = F.col("_digest").isNotNull() & (F.col("_digest") == F.col("_prev.d"))
     return (with_prev.groupBy("client_id")

@@ -32,23 +32,18 @@ def approx_follower_percentiles(current: DataFrame, accuracy: int = 10_000) -> D
                     F.col("_p")[2].alias("p99")))
 
 
-def approx_heavy_hitters(parsed: DataFrame, share: float = 0.01, candidate_support: float = 0.005) -> DataFrame:
-    """Post ids carrying at least ``share`` of all messages, with their message counts.
-
-    Candidates come from Spark's one-pass frequent-items summary (bounded
-    counters per task, merged), which returns every id above
-    ``candidate_support`` plus possibly some false positives.  The candidate
-    list has at most about 1 / ``candidate_support`` entries, so it is broadcast
-    to count exactly the candidates' messages in a second scan.
+def approx_heavy_hitters(parsed: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Post ids carrying at least ``share`` of all messages, with estimated counts, in one pass.
+
+    A mergeable frequent-items sketch tracks up to ``tracked`` ids per task; its counts are off by
+    at most 3.5 / ``tracked`` of all messages.  Ids are reported from three quarters of ``share`` on, so
+    no id above it is missed and none below half of it appears.
     """
-    total = parsed.select(F.count(F.lit(1))).scalar()
-    ids = parsed.select("unique_id")
-    cands = ids.stat.freqItems(["unique_id"], candidate_support).select(
-        F.explode("unique_id_freqItems").alias("unique_id"))
-    # The equi-join drops a NULL candidate by itself.
-    counts = (ids.join(F.broadcast(cands), "unique_id")
-              .groupBy("unique_id").agg(F.count(F.lit(1)).alias("est_messages")))
-    return counts.where(F.col("est_messages") >= F.lit(share) * total)
+    top = F.expr(f"approx_top_k(unique_id, {int(2 / share)}, {tracked})")
+    seen = parsed.agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    found = seen.select("total", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(0.75 * share) * F.col("total"))).select(
+        F.col("item").alias("unique_id"), F.col("count").alias("est_messages"))
 
 
 def approx_distinct_tags_per_category(tagged: DataFrame) -> DataFrame:

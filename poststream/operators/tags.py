@@ -30,21 +30,16 @@ def top_tags_per_category(tagged: DataFrame, k: int = 10) -> DataFrame:
     return top.select("category", "rank", "tag", "posts")
 
 
-def _pairs(tags_col) -> F.Column:
-    """All unordered pairs (a < b) of a post's distinct tags."""
-    s = F.array_sort(tags_col)
-    idx = F.sequence(F.lit(0), F.size(s) - 1)
-    nested = F.transform(idx, lambda i: F.transform(
-        F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(0))),
-        lambda b: F.struct(F.element_at(s, i + 1).alias("a"), b.alias("b"))))
-    return F.when(F.size(s) >= 2, F.flatten(nested))
-
-
 def tag_pair_counts(tagged: DataFrame) -> DataFrame:
-    """Posts carrying both tags, per unordered pair of co-occurring tags."""
-    return (tagged.select(F.explode(_pairs(F.col("tags"))).alias("p"))
-            .groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b"))
-            .agg(F.count(F.lit(1)).alias("posts")))
+    """Posts carrying both tags, per unordered pair of co-occurring tags.
+
+    A post's pairs are made one by one, by its first tag and then the later ones,
+    so a post with very many tags needs no more memory than its tag list.
+    """
+    first = tagged.select(F.array_sort("tags").alias("tags")).select("tags", F.posexplode("tags").alias("pos", "tag_a"))
+    later = F.slice("tags", F.col("pos") + 2, F.size("tags"))
+    return (first.select("tag_a", F.explode(later).alias("tag_b"))
+            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
 
 
 def tag_association_rules(tagged: DataFrame, min_support: float = 0.01,
