@@ -156,8 +156,8 @@ def score_quality(docs: DataFrame, text: str = "text", train_rows: int = TRAIN_R
     """``docs`` with the double column ``score``, the chance from 0 to 1 that a document is good.
 
     Labeller accuracies come from the votes on all of ``docs``; only the counts of vote patterns
-    reach the driver.  The scorer's weights are fitted to at most ``train_rows`` documents, those
-    with the smallest hashes of their texts.  Null, empty and blank texts score 0; texts of fewer
+    reach the driver.  The scorer's weights are fitted to at most ``train_rows`` distinct texts, those
+    with the smallest hashes.  Null, empty and blank texts score 0; texts of fewer
     than ten words get no votes and score by the rest of the corpus.  Equal texts score alike.
     """
     source = text_of(docs, text)
@@ -180,9 +180,13 @@ def score_quality(docs: DataFrame, text: str = "text", train_rows: int = TRAIN_R
     good, _ = posteriors(codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3 - 1, np.array([float(r["count"]) for r in rows]))
     chances = dict(zip(codes.tolist(), good.tolist()))
 
-    sample = texts.orderBy(F.xxhash64("text")).limit(train_rows)
+    # Hashes are even, so this share of their range holds about train_rows texts; no task sorts the whole corpus.
+    total = sum(r["count"] for r in rows)
+    last = (min(train_rows, total) << 64) // total - (1 << 63) - 1
+    sample = texts.select(F.xxhash64("text").alias("hash"), "text").where(F.col("hash") <= last)
+    sample = sample.groupBy("hash").agg(F.min("text").alias("text"))
     trained = with_arrow_columns(sample, sample["text"], {"terms": ArrayType(IntegerType()), "pattern": IntegerType()},
-                                 termed, drop="text").toLocalIterator()
+                                 termed, drop="text").orderBy("hash").limit(train_rows).toLocalIterator()
     terms, labels = zip(*((r["terms"], chances[r["pattern"]]) for r in trained))
     weights = docs.sparkSession.sparkContext.broadcast(fit_scorer(list(terms), np.array(labels)))
 
