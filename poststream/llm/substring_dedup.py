@@ -95,8 +95,44 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start[kept], count[kept], least[start][kept].view(np.int64)
 
 
-PLACE = np.dtype([("doc", "<i8"), ("key", "<i8"), ("at", "<i8"), ("strings", "<i8"), ("hash", "<i8")])
-DEALT = "bucket int, places binary, text binary"
+# A piece: its document (id and a hash that tells rows with equal ids apart), first byte, strings and half of its hash.
+PLACE = np.dtype([("doc", "<i8"), ("key", "<i4"), ("at", "<i4"), ("strings", "<i4"), ("hash", "<i4")])
+DEALT = "bucket int, n int, places binary, text binary"
+
+
+def packed(places: np.ndarray) -> bytes:
+    """``places`` column by column, compressed."""
+    return pa.compress(b"".join(places[name].tobytes() for name in PLACE.names), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    data = pa.decompress(data, n * PLACE.itemsize, "zstd", asbytes=True)
+    places, at = np.empty(n, PLACE), 0
+    for name in PLACE.names:
+        places[name] = np.frombuffer(data, PLACE[name], n, at)
+        at += n * PLACE[name].itemsize
+    return places
+
+
+def merged(places: np.ndarray) -> np.ndarray:
+    """``places`` with pieces of a text that touch or overlap joined into one."""
+    places = places[np.lexsort((places["at"], places["key"], places["doc"]))]
+    end = places["at"] + places["strings"] + LENGTH - 1
+    new = np.ones(len(places), bool)
+    new[1:] = ((places["doc"][1:] != places["doc"][:-1]) | (places["key"][1:] != places["key"][:-1])
+               | (places["at"][1:] > end[:-1]))
+    joined = places[new]
+    joined["strings"] = end[np.append(new[1:], True)] - joined["at"] - LENGTH + 1
+    return joined
+
+
+def first_with_text(places: np.ndarray, texts: Iterator[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct texts of ``places``, the number of each place's text, and the smallest id that has each text."""
+    number: dict[bytes, int] = {}
+    numbers = np.array([number.setdefault(t, len(number)) for t in texts], np.int64)
+    first = np.full(len(number), np.iinfo(np.int64).max)
+    np.minimum.at(first, numbers, places["doc"])
+    return list(number), numbers, first
 
 
 class Dealer:
@@ -104,46 +140,49 @@ class Dealer:
 
     def __init__(self, buckets: int):
         self.buckets, self.size = buckets, 0
-        self.first: dict[bytes, list[tuple]] = {}
-        self.decided: list[tuple] = []
+        self.texts: list[bytes] = []
+        self.parts: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, docs: list[int], keys: list[int], texts: list[bytes]) -> None:
+    def add(self, docs: np.ndarray, keys: np.ndarray, texts: list[bytes]) -> None:
         joined = b"".join(texts)
         lengths = np.array([len(t) for t in texts])
         ends = np.cumsum(lengths)
         start, count, hashes = pieces(np.frombuffer(joined, np.uint8), ends)
         owner = np.searchsorted(ends, start, "right")
-        at = start - (ends - lengths)[owner]
-        for a, n, h, o, p in zip(start.tolist(), count.tolist(), hashes.tolist(), owner.tolist(), at.tolist()):
-            place = (docs[o], keys[o], p, n, h)
-            known = self.first.setdefault(joined[a:a + n + LENGTH - 1], [])
-            if known and known[0][0] < place[0]:
-                self.decided.append(place)
-                continue
-            if known and known[0][0] > place[0]:
-                self.decided += known
-                known.clear()
-            known.append(place)
+        places = np.empty(len(start), PLACE)
+        places["doc"], places["key"], places["at"] = docs[owner], keys[owner], start - (ends - lengths)[owner]
+        places["strings"], places["hash"] = count, hashes >> 32
+        self.parts.append((places, start + self.size, hashes % self.buckets))
+        self.texts.append(joined)
         self.size += len(joined)
 
     def rows(self) -> pa.RecordBatch:
         """What was collected, as a row for each bucket; places without text are copies of an earlier document."""
-        dealt: dict[int, tuple[list, list]] = {}
-        for piece, known in self.first.items():
-            places, text = dealt.setdefault(known[0][4] % self.buckets, ([], []))
-            places += known
-            text += [piece] * len(known)
-        made = [(b, places, b"".join(text)) for b, (places, text) in dealt.items()]
-        decided = {}
-        for place in self.decided:
-            decided.setdefault(place[1] % self.buckets, []).append(place)
-        made += [(b, places, None) for b, places in decided.items()]
-        self.first, self.decided, self.size = {}, [], 0
-        packed = lambda x: None if x is None else pa.compress(x, "zstd", asbytes=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([b for b, _, _ in made], pa.int32()),
-             pa.array([np.array(p, PLACE).tobytes() for _, p, _ in made], pa.binary()),
-             pa.array([packed(t) for _, _, t in made], pa.binary())], names=["bucket", "places", "text"])
+        joined = b"".join(self.texts)
+        places, start, bucket = (np.concatenate(x) for x in zip(*self.parts)) if self.parts else (np.empty(0, PLACE),) * 3
+        self.texts, self.parts, self.size = [], [], 0
+        made = []
+        if len(places):
+            stop = start + places["strings"] + LENGTH - 1
+            _, group, sizes = np.unique(places["hash"], return_inverse=True, return_counts=True)
+            often = np.flatnonzero(sizes[group] > 1)
+            _, number, first = first_with_text(
+                places[often], (joined[a:b] for a, b in zip(start[often].tolist(), stop[often].tolist())))
+            copy = np.zeros(len(places), bool)
+            copy[often] = places["doc"][often] > first[number]
+            spans = merged(places[copy])
+            if len(spans):
+                made.append((int(bucket[0]), len(spans), packed(spans), None))
+            sent = np.flatnonzero(~copy)
+            sent = sent[np.argsort(bucket[sent], kind="stable")]
+            cuts = np.flatnonzero(np.diff(bucket[sent], prepend=-1, append=-1))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                part = sent[a:b]
+                text = b"".join([joined[x:y] for x, y in zip(start[part].tolist(), stop[part].tolist())])
+                made.append((int(bucket[part[0]]), len(part), packed(places[part]), pa.compress(text, "zstd", asbytes=True)))
+        columns = list(zip(*made)) or [()] * 4
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "n", "places", "text"])
 
 
 def earliest(texts: list[bytes], first: np.ndarray) -> list[np.ndarray]:
@@ -168,43 +207,48 @@ def earliest(texts: list[bytes], first: np.ndarray) -> list[np.ndarray]:
 
 def repeated_spans(bucket: pa.Table) -> pa.Table:
     """(doc, key, start, end) of the bytes of a bucket's pieces that an earlier document has too."""
-    spans, parts, texts = [], [], []
-    for packed, text in zip(bucket.column("places").to_pylist(), bucket.column("text").to_pylist()):
-        places = np.frombuffer(packed, PLACE)
+    spans, parts, joined = [np.empty(0, PLACE)], [], []
+    for n, data, text in zip(*(bucket.column(name).to_pylist() for name in ("n", "places", "text"))):
+        places = unpacked(data, n)
         if text is None:
             spans.append(places)
-            continue
-        size = places["strings"] + LENGTH - 1
-        joined = pa.decompress(text, int(size.sum()), "zstd", asbytes=True)
+        else:
+            parts.append(places)
+            joined.append(pa.decompress(text, int((places["strings"] + LENGTH - 1).sum()), "zstd", asbytes=True))
+    if parts:
+        places, text = np.concatenate(parts), b"".join(joined)
+        size = places["strings"].astype(np.int64) + LENGTH - 1
         ends = np.cumsum(size)
-        parts.append(places)
-        texts += [joined[e - n:e] for e, n in zip(ends.tolist(), size.tolist())]
-    more = []
-    if texts:
-        places, number = np.concatenate(parts), {}
-        text_of_place = np.array([number.setdefault(t, len(number)) for t in texts])
-        first = np.full(len(number), np.iinfo(np.int64).max)
-        np.minimum.at(first, text_of_place, places["doc"])
-        spans.append(places[places["doc"] > first[text_of_place]])
-        hashes = np.empty(len(number), np.int64)
-        hashes[text_of_place] = places["hash"]
-        _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
-        low, high = np.full(len(sizes), np.iinfo(np.int64).max), np.full(len(sizes), NO_ID)
-        np.minimum.at(low, group, first)
-        np.maximum.at(high, group, first)
-        open_texts = np.flatnonzero((sizes[group] > 1) & (low[group] < high[group]))
-        if len(open_texts):
-            distinct = list(number)
-            found = dict(zip(open_texts.tolist(), earliest([distinct[t] for t in open_texts], first[open_texts])))
-            kept = places["doc"] == first[text_of_place]
-            for i in np.flatnonzero(kept & np.isin(text_of_place, open_texts)).tolist():
-                gone = np.flatnonzero(np.diff(np.concatenate([[0], found[int(text_of_place[i])] < places["doc"][i], [0]])))
-                more += [(places["doc"][i], places["key"][i], places["at"][i] + a, places["at"][i] + b + LENGTH - 1)
-                         for a, b in zip(gone[::2], gone[1::2])]
-    whole = np.concatenate(spans) if spans else np.empty(0, PLACE)
-    rest = np.array(more, np.int64).reshape(-1, 4)
-    columns = (whole["doc"], whole["key"], whole["at"], whole["at"] + whole["strings"] + LENGTH - 1)
-    return pa.table({name: np.concatenate([a, rest[:, i]]) for i, (name, a) in enumerate(zip(("doc", "key", "start", "end"), columns))})
+        _, group = np.unique(places["hash"], return_inverse=True)
+        low, high = np.full(len(places), np.iinfo(np.int64).max), np.full(len(places), NO_ID)
+        np.minimum.at(low, group, places["doc"])
+        np.maximum.at(high, group, places["doc"])
+        shared = low[group] < high[group]  # only these can have a string of an earlier document
+        places, group, ends, size = places[shared], group[shared], ends[shared], size[shared]
+        texts, number, first = first_with_text(places, (text[e - n:e] for e, n in zip(ends.tolist(), size.tolist())))
+        whole = places["doc"] > first[number]
+        spans.append(places[whole])
+        group_of_text = np.empty(len(texts), np.int64)
+        group_of_text[number] = group
+        others = np.flatnonzero(np.bincount(group_of_text)[group_of_text] > 1) if texts else []  # equal hash, different text
+        if len(others):
+            found = earliest([texts[t] for t in others], first[others])
+            begin = np.zeros(len(texts), np.int64)
+            begin[others] = np.cumsum([0, *(len(f) for f in found[:-1])])
+            part = np.flatnonzero(~whole & np.isin(number, others))
+            strings = places["strings"][part].astype(np.int64)
+            stop = np.cumsum(strings + 1)  # a string that stays is put behind each piece, so that no run goes on into the next
+            flat = np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin[number[part]] - stop + strings + 1, strings + 1)
+            gone = np.append(np.concatenate(found), 0)[flat] < np.repeat(places["doc"][part], strings + 1)
+            gone[stop - 1] = False
+            edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+            piece = np.searchsorted(stop, edges[::2], "right")
+            runs = places[part[piece]]
+            runs["at"] += edges[::2] - (stop - strings - 1)[piece]
+            runs["strings"] = edges[1::2] - edges[::2]
+            spans.append(runs)
+    gone = merged(np.concatenate(spans))
+    return pa.table({"doc": gone["doc"], "key": gone["key"], "start": gone["at"], "end": gone["at"] + np.int32(LENGTH - 1) + gone["strings"]})
 
 
 def without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
@@ -227,7 +271,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     source = text_of(docs, text)
     number = F.coalesce(docs[f"`{doc_id}`"].cast("long"), F.lit(NO_ID))
-    keyed = docs.select(number.alias("doc"), F.xxhash64(source).alias("key"), source.cast("binary").alias("text"))
+    keyed = docs.select(number.alias("doc"), F.hash(source).alias("key"), source.cast("binary").alias("text"))
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -235,15 +279,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         dealer = Dealer(buckets)
         for batch in batches:
             for part in slices(batch, 2, 2 << 20):
-                dealer.add(*(c.to_pylist() for c in part.columns))
+                dealer.add(part.column(0).to_numpy(), part.column(1).to_numpy(), part.column(2).to_pylist())
                 if dealer.size > FLUSH_BYTES:
                     yield dealer.rows()
         yield dealer.rows()
 
-    spans = keyed.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(repeated_spans, "doc long, key long, start long, end long")
+    spans = keyed.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(repeated_spans, "doc long, key int, start int, end int")
     spans = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     spans = spans.select(F.col("doc").alias("__doc"), F.col("key").alias("__key"), "__spans")
-    joined = docs.join(spans, (number == spans["__doc"]) & (F.xxhash64(source) == spans["__key"]), "left").drop("__doc", "__key")
+    joined = docs.join(spans, (number == spans["__doc"]) & (F.hash(source) == spans["__key"]), "left").drop("__doc", "__key")
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         made = [without(x["text"], x["spans"]) for x in column.to_pylist()]
