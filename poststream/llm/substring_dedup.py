@@ -20,7 +20,8 @@ from pyspark.sql.types import BinaryType, IntegerType
 from poststream.llm.batches import slices, text_of, with_arrow_columns
 
 LENGTH, GRAM = 50, 12
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 6 << 20  # of the documents, in a bucket
+SORT_BYTES = 4 << 20  # of pieces, in one suffix order
 FLUSH_BYTES = 16 << 20
 NO_ID = -(1 << 63)
 
@@ -97,6 +98,7 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 # A piece: its document (id and a hash that tells rows with equal ids apart), first byte, strings and half of its hash.
 PLACE = np.dtype([("doc", "<i8"), ("key", "<i4"), ("at", "<i4"), ("strings", "<i4"), ("hash", "<i4")])
+ZSTD = pa.Codec("zstd", 3)
 DEALT = "bucket int, n int, places binary, text binary"
 
 
@@ -179,7 +181,7 @@ class Dealer:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 part = sent[a:b]
                 text = b"".join([joined[x:y] for x, y in zip(start[part].tolist(), stop[part].tolist())])
-                made.append((int(bucket[part[0]]), len(part), packed(places[part]), pa.compress(text, "zstd", asbytes=True)))
+                made.append((int(bucket[part[0]]), len(part), packed(places[part]), ZSTD.compress(text, asbytes=True)))
         columns = list(zip(*made)) or [()] * 4
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "n", "places", "text"])
@@ -217,6 +219,7 @@ def repeated_spans(bucket: pa.Table) -> pa.Table:
             joined.append(pa.decompress(text, int((places["strings"] + LENGTH - 1).sum()), "zstd", asbytes=True))
     if parts:
         places, text = np.concatenate(parts), b"".join(joined)
+        del parts, joined
         size = places["strings"].astype(np.int64) + LENGTH - 1
         ends = np.cumsum(size)
         _, group = np.unique(places["hash"], return_inverse=True)
@@ -226,13 +229,18 @@ def repeated_spans(bucket: pa.Table) -> pa.Table:
         shared = low[group] < high[group]  # only these can have a string of an earlier document
         places, group, ends, size = places[shared], group[shared], ends[shared], size[shared]
         texts, number, first = first_with_text(places, (text[e - n:e] for e, n in zip(ends.tolist(), size.tolist())))
+        del text
         whole = places["doc"] > first[number]
         spans.append(places[whole])
         group_of_text = np.empty(len(texts), np.int64)
         group_of_text[number] = group
         others = np.flatnonzero(np.bincount(group_of_text)[group_of_text] > 1) if texts else []  # equal hash, different text
         if len(others):
-            found = earliest([texts[t] for t in others], first[others])
+            others = others[np.argsort(group_of_text[others], kind="stable")]
+            before = np.cumsum([0, *(len(texts[t]) for t in others[:-1])])
+            _, head, member = np.unique(group_of_text[others], return_index=True, return_inverse=True)
+            cuts = np.flatnonzero(np.diff(before[head][member] // SORT_BYTES)) + 1  # between groups only
+            found = [f for part in np.split(others, cuts) for f in earliest([texts[t] for t in part], first[part])]
             begin = np.zeros(len(texts), np.int64)
             begin[others] = np.cumsum([0, *(len(f) for f in found[:-1])])
             part = np.flatnonzero(~whole & np.isin(number, others))
