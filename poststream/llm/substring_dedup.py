@@ -119,12 +119,14 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
 def merged(places: np.ndarray) -> np.ndarray:
     """``places`` with pieces of a text that touch or overlap joined into one."""
     places = places[np.lexsort((places["at"], places["key"], places["doc"]))]
-    end = places["at"] + places["strings"] + LENGTH - 1
+    other = np.zeros(len(places), np.int64)
+    other[1:] = (places["doc"][1:] != places["doc"][:-1]) | (places["key"][1:] != places["key"][:-1])
+    base = np.cumsum(other) << 32  # sets the texts apart on one line, so that no end reaches into the next text
+    reach = np.maximum.accumulate(base + places["at"] + places["strings"] + LENGTH - 1)  # a piece may lie inside an earlier one
     new = np.ones(len(places), bool)
-    new[1:] = ((places["doc"][1:] != places["doc"][:-1]) | (places["key"][1:] != places["key"][:-1])
-               | (places["at"][1:] > end[:-1]))
+    new[1:] = (base + places["at"])[1:] > reach[:-1]
     joined = places[new]
-    joined["strings"] = end[np.append(new[1:], True)] - joined["at"] - LENGTH + 1
+    joined["strings"] = (reach - base)[np.append(new[1:], True)[:len(new)]] - joined["at"] - LENGTH + 1
     return joined
 
 
