@@ -1,7 +1,8 @@
 """License notices in documents: winnowed fingerprints find candidates, banded alignment measures them.
 
 The notices are few and short, so their index goes to every task.  Each notice is cut into runs of
-three words, and of each window of runs the one with the smallest hash is kept; the kept runs
+three words, and of each window of runs the one with the smallest hash is kept; of a short notice,
+where one changed word can spoil all kept runs, every run of two words is.  The kept runs
 form an inverted index.  A document's runs are looked up in it, and each hit says where in the
 document the notice would begin.  There the notice is aligned with the document's words in a
 narrow band, which allows for inserted, missing and changed words.
@@ -20,6 +21,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from poststream.llm.batches import text_of, with_arrow_columns
 
 RUN, WINDOW, BAND, COVERED = 3, 3, 6, 0.8
+# Notices of fewer than SHORT words are indexed by all runs of SHORT_RUN words; the words of their license's name must all match.
+SHORT, SHORT_RUN = 16, 2
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 # Public license notices by SPDX name; a name may have several.
@@ -56,8 +59,13 @@ class Scanner:
     def __init__(self, notices: list[tuple[str, str]], covered: float = COVERED):
         self.covered = covered
         self.notices = [(name, [w.lower() for w in WORD.findall(text)]) for name, text in notices]
+        self.named = [set(words).intersection(WORD.findall(name.lower())) if len(words) < SHORT else set() for name, words in self.notices]
         self.index: dict[tuple[str, ...], list[tuple[int, int]]] = {}
         for n, (_, words) in enumerate(self.notices):
+            if len(words) < SHORT:
+                for at, run in enumerate(zip(*(words[i:] for i in range(SHORT_RUN)))):
+                    self.index.setdefault(run, []).append((n, at))
+                continue
             runs = list(zip(*(words[i:] for i in range(RUN))))
             hashed = [(zlib.crc32(" ".join(r).encode()), at) for at, r in enumerate(runs)]
             kept = {min(hashed[i:i + WINDOW])[1] for i in range(max(1, len(hashed) - WINDOW + 1))} if runs else ()
@@ -68,13 +76,13 @@ class Scanner:
         """The notices in ``text`` by position; where several share words, the best covered and longest."""
         found = list(WORD.finditer(text))
         words = [m[0].lower() for m in found]
-        starts = {(n, i - at) for i, run in enumerate(zip(*(words[k:] for k in range(RUN)))) if run in self.index
-                  for n, at in self.index[run]}
+        starts = {(n, i - at) for size in (SHORT_RUN, RUN) for i, run in enumerate(zip(*(words[k:] for k in range(size))))
+                  if run in self.index for n, at in self.index[run]}
         matches = []
         for n, start in starts:
             name, notice = self.notices[n]
             same = align(notice, words, start)
-            if same and len(same) >= self.covered * len(notice):
+            if same and len(same) >= self.covered * len(notice) and self.named[n].issubset(words[i] for i in same):
                 matches.append((len(same) / len(notice), len(same), name, same[0], same[-1]))
         taken, best = [], []
         for coverage, _, name, first, last in sorted(matches, key=lambda m: (-m[0] * m[1], m[2:])):
