@@ -5,12 +5,13 @@ A token is an element that can hold blocks, with its path and class.  Tokens wit
 occurrence vector over a host's pages form an equivalence class; the vector is kept as the
 exclusive or of a hash of (page, count), so it can be summed in parts and no task needs all pages
 of a host.  Classes that occur on at least half of the pages are valid; nested by their paths,
-they are the host's template, and what stands between their tokens are its slots.  The slot with
-the text that differs from page to page is the main text.
+they are the host's template, and what stands between their tokens are its slots.  Slots with the same text
+on every page belong to the template; all other text that may be article is the main text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -21,7 +22,7 @@ from pyspark.sql.types import StringType
 
 from poststream.llm.batches import text_of, with_arrow_columns, written
 
-FREQUENT, MAIN = 0.5, 0.9
+FREQUENT = 0.5
 # Elements that hold blocks and make up a page's tokens; their end tags close what is open inside.
 HOLDERS = frozenset("body div section article main nav header footer aside form table ul ol dl figure".split())
 # Elements that end a block of text but are no tokens.
@@ -98,57 +99,57 @@ def parsed(html: str) -> Blocks:
 
 
 def token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, page, token, n, chars, sample) for each token of each page; sample is one of its texts."""
+    """(host, page, token, n, digest) for each token of each page; digest is of all its text, null without any."""
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             rows = []
             for host, page, html in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
                 made = parsed(html)
-                tokens: dict[str, list] = {t: [0, 0, ""] for t in made.tokens}
+                tokens: dict[str, list] = {t: [0, None] for t in made.tokens}
                 for t in made.tokens:
                     tokens[t][0] += 1
+                texts: dict[str, list[str]] = {}
                 for path, text in made.found:
-                    seen = tokens.setdefault(path, [1, 0, ""])
-                    seen[1] += len(text)
-                    seen[2] = seen[2] or text[:64]
+                    texts.setdefault(path, []).append(text)
+                for path, blocks in texts.items():
+                    digest = hashlib.blake2b("\n".join(blocks).encode("utf-8", "replace"), digest_size=8).digest()
+                    tokens.setdefault(path, [1, None])[1] = int.from_bytes(digest, "big", signed=True)
                 rows += [(host, page, token, *values) for token, values in tokens.items()]
-            columns = zip(*rows) if rows else [()] * 6
+            columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()))],
-                names=["host", "page", "token", "n", "chars", "sample"])
+                pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                names=["host", "page", "token", "n", "digest"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, classes, main): a host's valid equivalence classes, and the token whose slot has the main text.
+    """(host, classes, fixed): a host's valid equivalence classes, and the tokens whose slots have the template's own text.
 
-    ``pages`` has the columns host, page (a number for each page) and html.  ``main`` is the
-    innermost token of the template under which nine tenths of the differing text stand.
+    ``pages`` has the columns host, page (a number for each page) and html.  A slot's text is the
+    template's if several pages have it and it is the same on all of them, unless it stands inside a
+    slot whose text differs.  Hosts without differing text have no fixed slots.
     """
-    rows = pages.select("host", "page", "html").mapInArrow(
-        token_rows, "host string, page long, token string, n long, chars long, sample string")
+    rows = pages.select("host", "page", "html").mapInArrow(token_rows, "host string, page long, token string, n long, digest long")
+    having = F.when(F.col("digest").isNotNull(), F.col("page"))
     tokens = rows.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"),
-        (F.min("sample") != F.max("sample")).alias("differs"))
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"),
+        (F.min("digest") != F.max("digest")).alias("differs"), (F.min(having) != F.max(having)).alias("several"))
     tokens = written(tokens, "page-tokens")
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("of"))
+    hosts = tokens.groupBy("host").agg(F.max("pages").alias("of"), F.max("differs").alias("any_differs"))
     valid = tokens.join(hosts, "host").where(F.col("pages") >= FREQUENT * F.col("of"))
+    same = F.col("any_differs") & F.col("several") & ~F.col("differs")
     classes = valid.groupBy("host", "vector").agg(
-        F.sort_array(F.collect_list("token")).alias("tokens"), F.max("of").alias("of"),
-        F.collect_list(F.struct("token", F.when(F.col("differs") | (F.col("of") == 1), F.col("chars")).otherwise(0).alias("chars"))).alias("slots"))
+        F.sort_array(F.collect_list("token")).alias("tokens"),
+        F.collect_list(F.when(same, F.col("token"))).alias("same"), F.collect_list(F.when(F.col("differs"), F.col("token"))).alias("differing"))
     nested = classes.groupBy("host").agg(F.sort_array(F.collect_list("tokens")).alias("classes"),
-                                         F.flatten(F.collect_list("slots")).alias("slots"))
-    total = lambda slots: F.aggregate(slots, F.lit(0).cast("long"), lambda a, x: a + x["chars"])
-    under = lambda token: total(F.filter("slots", lambda s: (s["token"] == token) | F.startswith(s["token"], F.concat(token, F.lit(">")))))
-    holding = F.filter("slots", lambda s: under(s["token"]) >= MAIN * total(F.col("slots")))
-    innermost = F.array_max(F.transform(holding, lambda s: F.struct(F.length(s["token"]).alias("depth"), s["token"].alias("token"))))
-    return nested.select("host", "classes", innermost["token"].alias("main"))
+                                         F.flatten(F.collect_list("same")).alias("same"), F.flatten(F.collect_list("differing")).alias("differing"))
+    inside = lambda token: F.exists("differing", lambda d: F.startswith(token, F.concat(d, F.lit(">"))))
+    return nested.select("host", "classes", F.filter("same", lambda s: ~inside(s)).alias("fixed"))
 
 
-def main_text(html: str, main: str | None) -> str:
-    """The blocks in the main slot, joined by blank lines; without such a slot, all that may be article."""
-    found = parsed(html).found
-    inside = [text for path, text in found if main and (path == main or path.startswith(main + ">"))]
-    return "\n\n".join(inside or [text for _, text in found])
+def main_text(html: str, fixed: list[str] | None) -> str:
+    """The blocks that may be article and don't stand in a fixed slot, joined by blank lines."""
+    template = set(fixed or ())
+    return "\n\n".join(text for path, text in parsed(html).found if path not in template)
 
 
 def host_of(url: Column) -> Column:
@@ -163,12 +164,12 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     """
     source, host = text_of(pages, html), host_of(pages[f"`{url}`"].cast("string"))
     templates = host_templates(pages.select(host.alias("host"), F.xxhash64(source, pages[f"`{url}`"]).alias("page"), source.alias("html")))
-    templates = templates.select(F.col("host").alias("__host"), F.col("main").alias("__main"))
+    templates = templates.select(F.col("host").alias("__host"), F.col("fixed").alias("__fixed"))
     joined = pages.join(templates, host == templates["__host"], "left").drop("__host")
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        return {out: pa.array([main_text(x["html"], x["main"]) for x in column.to_pylist()], pa.string())}
+        return {out: pa.array([main_text(x["html"], x["fixed"]) for x in column.to_pylist()], pa.string())}
 
-    both = F.struct(text_of(joined, html).alias("html"), F.col("__main").alias("main"))
-    kept = joined.withColumn("__both", both).drop("__main")
+    both = F.struct(text_of(joined, html).alias("html"), F.col("__fixed").alias("fixed"))
+    kept = joined.withColumn("__both", both).drop("__fixed")
     return with_arrow_columns(kept.drop(html), kept["__both"], {out: StringType()}, compute, drop="__both")
