@@ -2,7 +2,8 @@
 
 Each common word is an anchor, and the anchor with the next two content words after it forms a
 signature.  Common words are spread evenly over running text but are rare in menus and lists, so
-the set of signatures follows the text itself.  A fingerprint is that set.  Sets are partitioned
+the set of signatures follows the text itself.  Where a long stretch of words has no anchor, its runs
+of three words are signatures too.  A fingerprint is that set.  Sets are partitioned
 by their length: where the lengths alone rule out a likeness of ``LEAST``, two sets are not
 compared; otherwise their Jaccard similarity is computed exactly.
 """
@@ -26,23 +27,27 @@ ANCHOR = f"(?:{'|'.join(dict.fromkeys(ANCHORS))})"
 SKIPPED = f"(?:{ANCHOR} ){{0,16}}+"
 CHAIN = f"(?<= )(?=({ANCHOR} {SKIPPED}[^ ]+ {SKIPPED}[^ ]+) )"
 BETWEEN = f"(?<= )(?:{ANCHOR} ){{1,16}}"
+RUNS = "(?<= )(?=([^ ]+ [^ ]+ [^ ]+) )"
+STRETCH = 12  # so many words in a row without an anchor are a list, or another language
 
 
 def fingerprint(text: Column) -> Column:
     """The sorted distinct 32-bit hashes of a text's signatures.
 
-    Case and punctuation make no difference.  A text with less than one signature in twelve words
-    (a list, or another language) is fingerprinted by its runs of three words, and one with fewer
-    words as a whole; a text without words has an empty set.
+    Case and punctuation make no difference.  Each passage has its signatures whatever stands elsewhere
+    in the text: those of its anchors, and the runs of three words of each stretch of ``STRETCH`` words or more
+    without an anchor.  A short text with neither is fingerprinted by its runs of three words, and one
+    with fewer words as a whole; a text without words has an empty set.
     """
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(" "))
 
     def hashed(spaced: Column) -> Column:
-        spaces = F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit("")))
         found = F.transform(F.regexp_extract_all(spaced, F.lit(CHAIN), F.lit(1)), lambda x: F.regexp_replace(x, BETWEEN, ""))
-        runs = F.regexp_extract_all(spaced, F.lit("(?<= )(?=([^ ]+ [^ ]+ [^ ]+) )"), F.lit(1))
+        runs = F.regexp_extract_all(spaced, F.lit(RUNS), F.lit(1))
+        stretches = F.filter(F.split(spaced, f"(?<= ){ANCHOR} "), lambda x: x.rlike(f"^ ?(?:[^ ]+ ){{{STRETCH}}}"))
+        listed = F.flatten(F.transform(stretches, lambda x: F.regexp_extract_all(F.concat(F.lit(" "), x), F.lit(RUNS), F.lit(1))))
         whole = F.filter(F.array(F.trim(spaced)), lambda x: x != "")
-        return F.transform(F.array(found), lambda x: F.when(12 * F.size(x) >= spaces, x).otherwise(
+        return F.transform(F.array(F.concat(found, listed)), lambda x: F.when(F.size(x) > 0, x).otherwise(
             F.when(spaced.rlike(" [^ ]+ [^ ]+ [^ ]+ "), runs).otherwise(whole)))
 
     return F.array_sort(F.array_distinct(F.transform(
