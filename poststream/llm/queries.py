@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from poststream.llm.batches import text_of
 from poststream.llm.decontaminate import contained_items
 from poststream.llm.html_template import extract_main_text
+from poststream.llm.lexical_search import search
 from poststream.llm.license_scan import scan_licenses
 from poststream.llm.line_dedup import dedup_lines
+from poststream.llm.phrases import mine_phrases
 from poststream.llm.quality import score_quality
 from poststream.llm.sentencepiece_codec import encode_texts
+from poststream.llm.shard_tree import assign_shards, even_tree, grown, shard_of
 from poststream.llm.simhash import near_duplicates
 from poststream.llm.spotsigs import as_text, compare_edited
 from poststream.llm.substring_dedup import remove_repeats
@@ -97,3 +100,22 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(sized).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document among 40 shards, and its shard after one more is added."""
+    docs, tree = table(spark, root, "documents"), even_tree(regions=4, racks=2, shards=5)
+    text = F.encode(text_of(docs, "text"), "UTF-8")
+    sized = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(sized, tree).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                                             shard_of(F.col("doc_id"), grown(tree)).alias("grown_shard"))
+
+
+def ranked_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, root, "documents"))
