@@ -23,14 +23,17 @@ from poststream.operators.topk import top_k_per_group
 
 #: Ends of pieces become full stops, tabs become spaces and A-Z are lower-cased.
 PIECES = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
+COUNTED = ["lang", "ids", "words", "hashes"]
 SLICE_BYTES = 8 << 20
 CELLS = 1 << 22
 SUFFIXES = 1_000_000
-CODED = "lang string, ids binary, words array<struct<word: string, hash: bigint, n: bigint>>"
+ROW = pa.schema([("lang", pa.string()), ("total", pa.int64()), ("ids", pa.binary()), ("words", pa.binary()), ("hashes", pa.binary())])
+#: Arrays travel as bytes, which take no more memory in a task than they hold; words are joined by spaces.
+CODED = "lang string, total long, ids binary, words binary, hashes binary"
 
 
 def _encoded(docs: DataFrame) -> DataFrame:
-    """(lang, ids, words) of slices of the texts: the place in ``words`` of each word in turn, -1 between pieces."""
+    """Slices of the texts: their different words, the hashes of these, and the place among them of each word in turn, -1 between pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,25 +43,30 @@ def _encoded(docs: DataFrame) -> DataFrame:
                     texts = part.column(1).filter(pa.compute.equal(langs.indices, i)).cast(pa.binary()).to_pylist()
                     tokens = b"\n".join([*texts, b""]).translate(PIECES).replace(b".", b" . ").split()
                     coded = pa.array([b".", *tokens], pa.binary()).dictionary_encode()
-                    ids, words = coded.indices.to_numpy()[1:] - 1, coded.dictionary[1:]
+                    ids, words = coded.indices.to_numpy()[1:] - 1, coded.dictionary.to_pylist()[1:]
                     seed = xxhash.xxh64_intdigest(lang)
-                    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], np.uint64).view(np.int64)
-                    counts = np.bincount(ids[ids >= 0], minlength=len(words))
-                    entries = pa.StructArray.from_arrays([words.cast(pa.string()), pa.array(hashes), pa.array(counts, pa.int64())], ["word", "hash", "n"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), pa.array([ids.astype(np.int32).tobytes()], pa.binary()),
-                         pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), entries)], names=["lang", "ids", "words"])
+                    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+                    values = lang, int((ids >= 0).sum()), ids.astype(np.int32).tobytes(), b" ".join(words), hashes.tobytes()
+                    yield pa.RecordBatch.from_pylist([dict(zip(ROW.names, values))], ROW)
 
     return docs.mapInArrow(run, CODED)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
-    """(lang, ids, words, hashes) of every encoded slice; the last hash is for places between pieces."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The columns of each encoded slice in turn; the hashes get one more, for places between pieces."""
+    read = {"lang": lambda v: v.as_py(), "ids": lambda v: np.frombuffer(v.as_buffer(), np.int32),
+            "words": lambda v: pa.array(v.as_py().split(), pa.binary()).cast(pa.string()),
+            "hashes": lambda v: np.append(np.frombuffer(v.as_buffer(), np.int64), 0)}
     for batch in batches:
         for i in range(batch.num_rows):
-            words = batch.column(2)[i].values
-            yield (batch.column(0)[i].as_py(), np.frombuffer(batch.column(1)[i].as_py(), np.int32),
-                   words.field("word"), np.append(words.field("hash").to_numpy(), 0))
+            yield [read[name](column[i]) for name, column in zip(batch.schema.names, batch.columns)]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, ids, words, hashes in _slices(batches):
+        counts = np.bincount(ids[ids >= 0], minlength=len(words))
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), words, pa.array(hashes[:-1]), pa.array(counts, pa.int64())],
+                                         names=["lang", "word", "hash", "n"])
 
 
 def _prefixes(ids: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,11 +91,11 @@ def _suffix_counts(coded: DataFrame, frequent: np.ndarray, least: int, longest:
     filters = context.broadcast(frequent)
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, _, hashes in _slices(batches):
+        for ids, hashes in _slices(batches):
             prefix, n = np.unique(_prefixes(ids, hashes, filters.value)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(n)], names=["prefix", "n"])
 
-    prefixes = coded.mapInArrow(count_prefixes, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
+    prefixes = coded.select("ids", "hashes").mapInArrow(count_prefixes, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
     cells, sizes = _cells(prefixes.where(F.col("n") >= least), "prefix")
     group, parts = np.full(CELLS, -1, np.int32), np.ones(CELLS, np.int32)
     group[cells] = (np.cumsum(sizes) - sizes) // SUFFIXES
@@ -137,7 +145,7 @@ def _suffix_counts(coded: DataFrame, frequent: np.ndarray, least: int, longest:
             made.append(pa.table({"lang": langs.dictionary.take(pa.array(nodes[:, 1])), "phrase": phrase, "n": total}))
         return pa.concat_tables(made)
 
-    leaves = coded.mapInArrow(suffixes, "group long, whole boolean, lang string, phrase array<string>, n long")
+    leaves = coded.select(*COUNTED).mapInArrow(suffixes, "group long, whole boolean, lang string, phrase array<string>, n long")
     nodes = leaves.groupBy("group").applyInArrow(subtree, "lang string, phrase array<string>, n long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -160,9 +168,9 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, text: str
     """(lang, phrase, n) of all words and phrases of up to ``longest`` words found ``least`` times, and (lang, n) of all words."""
     coded = written(_encoded(docs.select(F.coalesce(docs[f"`{group}`"].cast("string"), F.lit("und")).alias("lang"), text_of(docs, text).alias("text"))),
                     "encoded-words")
-    words = coded.select("lang", F.inline("words")).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
+    words = coded.select(*COUNTED).mapInArrow(_count_words, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
     words = written(words.where(F.col("n") >= least), "frequent-words")
-    totals = coded.groupBy("lang").agg(F.sum(F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s + w["n"])).alias("n"))
+    totals = coded.groupBy("lang").agg(F.sum("total").alias("n"))
     frequent = np.zeros(CELLS, bool)
     frequent[_cells(words, "hash")[0]] = True
     phrases = _suffix_counts(coded, frequent, least, longest)
