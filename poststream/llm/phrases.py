@@ -1,11 +1,11 @@
 """Phrases whose words stand together more often than their frequencies explain.
 
-Phrases are counted from suffix subtrees, cut at the longest phrase, which separate tasks build.  The
-first two words of each suffix are its prefix.  Prefixes are counted first; rare ones hold no frequent
-phrase and go, and the others are packed into groups by the number of suffixes that fit a task's
-memory.  A task sorts the suffixes of its group, which lays out the subtree's leaves in order, and adds
-up the leaves below every node.  A prefix with more suffixes than a task may hold is dealt over several
-groups, whose partial totals are added.
+Phrases are counted from suffix subtrees, cut at the longest phrase, which separate tasks build.  First
+all words are counted; rare ones end a suffix, since no frequent phrase holds them.  Each suffix goes
+with its prefix: its words up to the first whose own count fits a part of a task's memory, so that no
+prefix has more suffixes than that.  Prefixes are dealt into as many groups as the memory budget asks
+for.  A task sorts the suffixes of its group, which lays out the subtree's leaves in order, and adds up
+the leaves below every node.  Nodes above the prefixes stand in several groups, whose totals are added.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from poststream.operators.topk import top_k_per_group
 PIECES = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 COUNTED = ["lang", "ids", "words", "hashes"]
 SLICE_BYTES = 8 << 20
-CELLS = 1 << 22
+CELLS, HOT = 1 << 22, 2
 SUFFIXES = 1_000_000
 ROW = pa.schema([("lang", pa.string()), ("total", pa.int64()), ("ids", pa.binary()), ("words", pa.binary()), ("hashes", pa.binary())])
 #: Arrays travel as bytes, which take no more memory in a task than they hold; words are joined by spaces.
@@ -69,93 +69,76 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "word", "hash", "n"])
 
 
-def _prefixes(ids: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places where two frequent words of a piece stand together, and the hashes of these pairs."""
-    known = frequent[hashes % CELLS]
-    known[-1] = False
-    known = known[ids]
-    at = np.flatnonzero(known[:-1] & known[1:])
-    return at, hashes[ids[at]] * 0x9E3779B97F4A7C1 + hashes[ids[at + 1]]
+def _suffix_counts(coded: DataFrame, words: DataFrame, least: int, longest: int) -> DataFrame:
+    """(lang, phrase, n) of every phrase of 2 to ``longest`` words that stands ``least`` times at least.
 
-
-def _cells(hashed: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """The cells (of ``CELLS``) that the hashes fall into, with the sums of n; no more than ``CELLS`` rows come back."""
-    cell = F.pmod(column, F.lit(CELLS)).cast("int").alias("cell")
-    found = hashed.groupBy(cell).agg(F.sum("n").alias("n")).toArrow()
-    return found["cell"].to_numpy(), found["n"].to_numpy()
-
-
-def _suffix_counts(coded: DataFrame, frequent: np.ndarray, least: int, longest: int) -> DataFrame:
-    """(lang, phrase, n) of every phrase of 2 to ``longest`` words that stands ``least`` times at least."""
-    context = coded.sparkSession.sparkContext
-    filters = context.broadcast(frequent)
-
-    def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, hashes in _slices(batches):
-            prefix, n = np.unique(_prefixes(ids, hashes, filters.value)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(n)], names=["prefix", "n"])
-
-    prefixes = coded.select("ids", "hashes").mapInArrow(count_prefixes, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
-    cells, sizes = _cells(prefixes.where(F.col("n") >= least), "prefix")
-    group, parts = np.full(CELLS, -1, np.int32), np.ones(CELLS, np.int32)
-    group[cells] = (np.cumsum(sizes) - sizes) // SUFFIXES
-    parts[cells] = -(-sizes // SUFFIXES)
-    packed = context.broadcast((group, parts))
+    ``words`` has the hashes and counts of the frequent words.  Their counts come to the driver by
+    ``CELLS`` cells of the hash, so they need the same memory for any number of words.
+    """
+    cells = words.groupBy(F.pmod("hash", F.lit(CELLS)).cast("int").alias("cell")).agg(F.sum("n").alias("n")).toArrow()
+    sizes, kinds = cells["n"].to_numpy(), np.zeros(CELLS, np.int8)
+    kinds[cells["cell"].to_numpy()] = np.where(sizes > SUFFIXES // 4, HOT, 1)
+    groups = 1 + 2 * int(sizes.sum()) // SUFFIXES
+    shared = coded.sparkSession.sparkContext.broadcast(kinds)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, parts = packed.value
         for lang, ids, words, hashes in _slices(batches):
-            at, prefix = _prefixes(ids, hashes, filters.value)
-            cell = prefix % CELLS
-            at, cell = at[group[cell] >= 0], cell[group[cell] >= 0]
-            starts = np.zeros(len(ids) + longest, bool)
-            starts[at] = True
-            suffix = np.full((len(at), longest + 1), -1, np.int32)
-            suffix[:, 0], suffix[:, 1], suffix[:, 2] = cell, ids[at], ids[at + 1]
+            kind = shared.value[hashes % CELLS]
+            kind[-1] = 0
+            ids = np.append(ids, np.full(longest, -1, np.int32))
+            known = kind[ids]
+            at = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
+            suffix = np.full((len(at), longest + 2), -1, np.int32)  # group, leading hot words, words
+            prefix, hot = np.zeros(len(at), np.int64), np.zeros(len(at), np.int32)
             on = np.ones(len(at), bool)
-            for depth in range(2, longest):
-                on &= starts[at + depth - 1]  # a phrase is frequent only if each two words in it are
-                suffix[on, depth + 1] = ids[at[on] + depth]
+            for depth in range(longest):
+                on &= known[at + depth * on] > 0
+                word = np.where(on, ids[at + depth * on], -1)
+                prefix = np.where(hot == depth, prefix * 0x9E3779B97F4A7C1 + hashes[word], prefix)
+                hot += (hot == depth) & on & (kind[word] == HOT)
+                suffix[:, depth + 2] = word
+            suffix[:, 0], suffix[:, 1] = (prefix ^ prefix >> 32) % groups, hot
             rows, n = _distinct(suffix, np.ones(len(at), np.int64))
-            cell, rows = rows[:, 0], rows[:, 1:]
-            spread = (rows[:, 2:].astype(np.int64) >= 0) * hashes[rows[:, 2:]]
-            spread = (spread * np.arange(3, 2 * longest - 2, 2)).sum(axis=1) % parts[cell]
-            ends = np.append(0, np.cumsum((rows >= 0).sum(axis=1))).astype(np.int32)
-            phrase = pa.ListArray.from_arrays(pa.array(ends), words.take(pa.array(rows[rows >= 0])))
+            group, first, place = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+            bounds = np.append(first, len(rows)).astype(np.int32)
+            there = rows[:, 2:] >= 0
+            used, local = np.unique((place[:, None] * len(hashes) + rows[:, 2:])[there], return_inverse=True)
+            starts = np.searchsorted(used, np.arange(len(group) + 1) * len(hashes)).astype(np.int32)
+            rows[:, 2:][there] = local - np.repeat(starts[place], there.sum(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group[cell] + spread, pa.int64()), pa.array(parts[cell] == 1), pa.array([lang] * len(rows), pa.string()), phrase,
-                 pa.array(n)], names=["group", "whole", "lang", "phrase", "n"])
+                [pa.array(group, pa.int64()), pa.array([lang] * len(group), pa.string()),
+                 pa.ListArray.from_arrays(pa.array(starts), words.take(pa.array(used % len(hashes)))),
+                 pa.ListArray.from_arrays(pa.array(bounds * (longest + 1)), pa.array(rows[:, 1:].ravel())),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(n, pa.int32()))], names=["group", "lang", "words", "leaves", "n"])
 
     def subtree(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        langs, lists = table["lang"].combine_chunks().dictionary_encode(), table["phrase"].combine_chunks()
-        words = lists.flatten().dictionary_encode()
-        depth = np.diff(lists.offsets.to_numpy())
-        leaves = np.full((len(depth), longest + 2), -1, np.int32)
-        leaves[:, 0], leaves[:, 1] = table["whole"].to_numpy(), langs.indices.to_numpy()
-        leaves[:, 2:][np.arange(longest) < depth[:, None]] = words.indices.to_numpy()
-        leaves, n = _distinct(leaves, table["n"].to_numpy())
+        langs, words, parts, n = (table[c].combine_chunks() for c in ("lang", "words", "leaves", "n"))
+        langs, vocabulary = langs.dictionary_encode(), words.flatten().dictionary_encode()
+        lengths = np.diff(n.offsets.to_numpy())
+        leaves = np.column_stack([np.repeat(langs.indices.to_numpy(), lengths), parts.flatten().to_numpy().reshape(-1, longest + 1)])
+        start = np.repeat(words.offsets.to_numpy()[:-1] - words.offsets[0].as_py(), lengths)[:, None]
+        leaves[:, 2:] = np.where(leaves[:, 2:] < 0, -1, np.append(vocabulary.indices.to_numpy(), -1)[leaves[:, 2:] + start])
+        leaves, n = _distinct(leaves[:, [0, *range(2, longest + 2), 1]], n.flatten().to_numpy().astype(np.int64))
         made = []
         for depth in range(2, longest + 1):
-            nodes, total = _runs(leaves[:, :depth + 2], n)
-            kept = (nodes[:, -1] >= 0) & ((total >= least) | (nodes[:, 0] == 0))
+            nodes, total, first = _runs(leaves[:, :depth + 1], n, places=True)
+            kept = (nodes[:, -1] >= 0) & ((total >= least) | (leaves[first, -1] >= depth))  # other groups add to a node of hot words only
             nodes, total = nodes[kept], total[kept]
             phrase = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * depth),
-                                              words.dictionary.take(pa.array(nodes[:, 2:].ravel())))
-            made.append(pa.table({"lang": langs.dictionary.take(pa.array(nodes[:, 1])), "phrase": phrase, "n": total}))
+                                              vocabulary.dictionary.take(pa.array(nodes[:, 1:].ravel())))
+            made.append(pa.table({"lang": langs.dictionary.take(pa.array(nodes[:, 0])), "phrase": phrase, "n": total}))
         return pa.concat_tables(made)
 
-    leaves = coded.select(*COUNTED).mapInArrow(suffixes, "group long, whole boolean, lang string, phrase array<string>, n long")
+    leaves = coded.select(*COUNTED).mapInArrow(suffixes, "group long, lang string, words array<string>, leaves array<int>, n array<int>")
     nodes = leaves.groupBy("group").applyInArrow(subtree, "lang string, phrase array<string>, n long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _runs(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different rows of a table whose equal rows lie together, with the sums of ``n``."""
-    if not len(rows):
-        return rows, n
-    starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
-    return rows[starts], np.add.reduceat(n, starts)
+def _runs(rows: np.ndarray, n: np.ndarray, places: bool = False) -> tuple[np.ndarray, ...]:
+    """The different rows of a table whose equal rows lie together, with the sums of ``n`` (and their first places)."""
+    starts = np.flatnonzero(np.append(len(rows) > 0, (rows[1:] != rows[:-1]).any(axis=1)))
+    found = rows[starts], np.add.reduceat(n, starts) if len(rows) else n
+    return (*found, starts) if places else found
 
 
 def _distinct(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +154,7 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, text: str
     words = coded.select(*COUNTED).mapInArrow(_count_words, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
     words = written(words.where(F.col("n") >= least), "frequent-words")
     totals = coded.groupBy("lang").agg(F.sum("total").alias("n"))
-    frequent = np.zeros(CELLS, bool)
-    frequent[_cells(words, "hash")[0]] = True
-    phrases = _suffix_counts(coded, frequent, least, longest)
+    phrases = _suffix_counts(coded, words, least, longest)
     return written(words.select("lang", F.array("word").alias("phrase"), "n").unionByName(phrases), "phrase-counts"), totals
 
 
