@@ -1,6 +1,6 @@
 """Lenient validation of posted bodies against the eleven-field post schema.
 
-Bodies are parsed once into a VARIANT; each field's JSON kind and value are
+Bodies are parsed once into one VARIANT for each field; its JSON kind and value are
 then read with variant functions, all JVM-side.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from poststream.functions.payload import one_value
+from poststream.functions.payload import CORRUPT_FIELD, one_value
 from poststream.schema import INT_FIELDS, RAW_FIELDS
 
 _SCALAR_KINDS = r"^(STRING|BOOLEAN|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))\z"
@@ -16,19 +16,22 @@ _NUMBER_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+_BODY = ", ".join([*(f"`{name}` variant" for name in RAW_FIELDS), f"{CORRUPT_FIELD} string"])
+
+
 def parse_body(body: Column) -> Column:
-    """VARIANT of the body, or NULL when it is NULL, empty or not one JSON value."""
-    return F.try_parse_json(one_value(body))
+    """The post fields of a body as VARIANTs, with a mark if it is not one JSON object; a repeated field's last value counts."""
+    return F.from_json(one_value(body), _BODY, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
 
 
 def is_object(v: Column) -> Column:
-    """True when a VARIANT holds one JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when a parsed body was one JSON object."""
+    return v.isNotNull() & v.getField(CORRUPT_FIELD).isNull()
 
 
 def field_variant(v: Column, name: str) -> Column:
-    """The named top-level field of a VARIANT object (NULL when absent)."""
-    return F.variant_get(v, f"$.{name}", "variant")
+    """The named field of a parsed body (NULL when absent)."""
+    return v.getField(name)
 
 
 def _kind(fv: Column) -> Column:

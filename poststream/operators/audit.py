@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
-from poststream.functions.payload import one_value, decode_utf8, parse_post
-from poststream.functions.timecols import utc_date
-from poststream.schema import RAW_FIELDS
-from poststream.operators.sequence import with_previous, with_running_max_before
+from poststream.functions.payload import canonical_json, decode_utf8, last_values, one_value, parse_fields, parse_post
+from poststream.functions.timecols import time_bucket, utc_date
+from poststream.schema import INT_FIELDS, RAW_FIELDS
+from poststream.operators.sequence import with_position, with_previous, with_running_max_before
 
 # Why a message cannot become a post, in the order the checks apply.
 QUARANTINE_REASONS = ("null_value", "empty_value", "not_json_object", "bad_field_type")
@@ -76,6 +79,17 @@ def archive_overwrite_losses(archive: DataFrame) -> DataFrame:
                     "latest_version_id", "distinct_bodies"))
 
 
+def object_digests(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+    """``keep``, with the digest ``k`` that equal JSON objects share and the object's ``unique_id`` as text.
+
+    Both are NULL for a text that is not one JSON object.
+    """
+    fields = df.select(*keep, parse_fields(text).alias("_fields"))
+    ids = F.filter(F.map_entries("_fields"), lambda e: e["key"] == "unique_id")
+    return fields.select(*keep, F.sha2(canonical_json(F.col("_fields")), 256).alias("k"),
+                         F.try_element_at(ids, F.lit(-1))["value"].cast("string").alias("unique_id"))
+
+
 def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFrame:
     """Per post id, messages missing from the archive and archive copies with no message.
 
@@ -84,10 +98,7 @@ def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFr
     per post id.  Grouping keys are digests of the canonical text.
     """
     def side(df: DataFrame, text, flag: str) -> DataFrame:
-        v = df.select(F.try_parse_json(text).alias("v"))
-        c = v.select(F.when(F.schema_of_variant("v").startswith("OBJECT"), F.to_json("v")).alias("c"))
-        return c.select(F.sha2("c", 256).alias("k"), F.get_json_object("c", "$.unique_id").alias("unique_id"),
-                        F.lit(flag == "t").alias("is_topic"))
+        return object_digests(df, text, []).withColumn("is_topic", F.lit(flag == "t"))
 
     # Texts that are not one JSON object fall into the NULL digest and count nowhere; they are
     # not filtered out first, since that filter would be pushed into the scan and parse twice.
@@ -104,22 +115,23 @@ def archive_topic_reconciliation(topic: DataFrame, archive: DataFrame) -> DataFr
     return per_id.where((F.col("missing") > 0) | (F.col("extra") > 0))
 
 
-def corrupt_reasons(topic: DataFrame) -> DataFrame:
+def corrupt_reasons(topic: DataFrame, is_corrupt: Column | None = None) -> DataFrame:
     """(partition, offset, timestamp, reason, payload) for messages that cannot become a post.
 
-    A second, all-text parse runs only for records the typed parse marked
+    ``is_corrupt`` is the mark of an earlier parse, if there was one; without it the payloads are parsed
+    here.  A second, all-text parse runs only for records the typed parse marked
     corrupt: if that one succeeds the record was an object with a mistyped
     integer field, otherwise it was not one JSON object.
     """
     text_schema = T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS]
                                + [T.StructField("_corrupt_record", T.StringType())])
     payload = decode_utf8(F.col("value"))
-    typed = parse_post(payload)
+    marked = parse_post(payload).getField("_corrupt_record").isNotNull() if is_corrupt is None else is_corrupt
     as_text = F.from_json(one_value(payload), text_schema, {"columnNameOfCorruptRecord": "_corrupt_record",
                                                  "allowSingleQuotes": "false"})
     reason = (F.when(F.col("value").isNull(), F.lit(QUARANTINE_REASONS[0]))
               .when(F.octet_length("value") == 0, F.lit(QUARANTINE_REASONS[1]))
-              .when(typed.getField("_corrupt_record").isNotNull(),
+              .when(marked,
                     F.when(as_text.getField("_corrupt_record").isNotNull(), F.lit(QUARANTINE_REASONS[2]))
                     .otherwise(F.lit(QUARANTINE_REASONS[3]))))
     return (topic.select("partition", "offset", "timestamp", reason.alias("reason"), payload.alias("payload"))
@@ -136,9 +148,7 @@ def archive_lag(topic: DataFrame, archive: DataFrame) -> DataFrame:
     object fall into the NULL digest and are counted nowhere.
     """
     def first_seen(df: DataFrame, text, when_col: str, name: str) -> DataFrame:
-        v = df.select(F.try_parse_json(text).alias("v"), F.col(when_col).alias("t"))
-        c = v.select(F.when(F.schema_of_variant("v").startswith("OBJECT"), F.to_json("v")).alias("c"), "t")
-        return c.select(F.sha2("c", 256).alias("k"), "t").groupBy("k").agg(F.min("t").alias(name))
+        return object_digests(df, text, [when_col]).groupBy("k").agg(F.min(when_col).alias(name))
 
     sent = first_seen(topic, F.col("value").cast("string"), "timestamp", "first_sent")
     stored = first_seen(archive, F.col("body"), "last_modified", "first_archived")
@@ -153,3 +163,82 @@ def archive_lag(topic: DataFrame, archive: DataFrame) -> DataFrame:
     return per_day.where(F.col("objects") > 0).select(
         "day", "objects", "archived", (F.col("objects") - F.col("archived")).alias("not_archived"),
         "avg_lag_s", "max_lag_s")
+
+
+def distinct_bodies(archive: DataFrame) -> DataFrame:
+    """Each different archive body once, under its earliest version, with its copies and when they were written."""
+    first = F.min(F.struct("last_modified", "version_id", "object_key")).alias("first")
+    bodies = archive.groupBy("body").agg(first, F.max("last_modified").alias("last_written"), F.count(F.lit(1)).alias("copies"))
+    return bodies.select("first.version_id", "first.object_key", utc_date(F.col("first.last_modified")).alias("ingest_date"),
+                         F.col("first.last_modified").alias("first_written"), "last_written", "copies", "body")
+
+
+def messages_without_copy(topic: DataFrame, archive: DataFrame, bucket_minutes: int = 5) -> DataFrame:
+    """Messages that the archive lacks: of t equal JSON objects with a archived versions, the last t - a.
+
+    Equal messages are numbered in time order by stretches of ``bucket_minutes``, so a payload that is
+    sent very often is not one task's work.
+    """
+    sent = object_digests(topic, decode_utf8(F.col("value")), ["partition", "offset", "timestamp"]).drop("unique_id")
+    stored = object_digests(archive, F.col("body"), []).groupBy("k").agg(F.count(F.lit(1)).alias("archived"))
+    placed = with_position(sent, ["k"], ["timestamp", "partition", "offset"],
+                           time_bucket(F.col("timestamp"), bucket_minutes), "place")
+    lacking = (placed.join(stored, "k", "left")
+               .where(F.col("k").isNotNull() & (F.col("place") >= F.coalesce("archived", F.lit(0))))
+               .select("partition", "offset"))
+    return (topic.join(lacking, ["partition", "offset"], "left_semi")
+            .select("partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("body")))
+
+
+def as_archive_objects(messages: DataFrame, bucket: str) -> DataFrame:
+    """Messages as archive versions: partition and offset name the object, so no two messages share a name.
+
+    They are dated by their record time, so a late copy never counts as newer than what was sent after it.
+    """
+    name = F.format_string("repaired/%d/%020d", "partition", "offset")
+    return messages.select(name.alias("version_id"), F.lit(bucket).alias("bucket"), F.concat(name, F.lit(".json")).alias("object_key"),
+                           F.col("timestamp").alias("last_modified"), F.octet_length("body").cast("bigint").alias("size_bytes"),
+                           F.md5("body").alias("etag"), "body")
+
+
+def payload_field_profile(topic: DataFrame) -> DataFrame:
+    """The fields that payloads carry, by the kind of their values, with how many objects do and since when.
+
+    Fields that the post schema lacks are reported too, and an object without one of the schema's fields
+    counts there as 'absent'.  A repeated field's last value counts.
+    """
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+    def kind(value: Column) -> Column:
+        name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        return F.coalesce(F.create_map(*(F.lit(x) for pair in kinds.items() for x in pair))[name], F.lit("number"))
+
+    objects = topic.select("timestamp", parse_fields(decode_utf8(F.col("value"))).alias("fields"))
+    there = F.transform(last_values(F.col("fields")), lambda f: F.struct(f["name"].alias("field"), kind(f["value"]).alias("kind")))
+    absent = F.transform(F.array_except(F.array(*map(F.lit, RAW_FIELDS)), F.map_keys("fields")),
+                         lambda name: F.struct(name.alias("field"), F.lit("absent").alias("kind")))
+    counted = (objects.select("timestamp", F.inline(F.concat(there, absent))).groupBy("field", "kind")
+               .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    expected = F.when(F.col("field").isin(*INT_FIELDS), F.col("kind") == "number").otherwise(
+        F.col("field").isin(*RAW_FIELDS) & (F.col("kind") == "string"))
+    return counted.withColumn("is_expected", expected)
+
+
+STAGES = {"source": "source_rows", "request": "requests", "topic": "messages", "archive": "archive_versions", "served": "served_rows"}
+
+
+def post_journeys(ids: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each post id in every stage, the last stage it reached and those before it that it skipped.
+
+    ``ids`` has the column ``unique_id`` of each of :data:`STAGES`.  All stages are counted in one
+    aggregate over their union, which reduces a hot post in every task; null and empty ids are left out.
+    """
+    tagged = [ids[stage].select("unique_id", F.lit(i).alias("stage")) for i, stage in enumerate(STAGES)]
+    union = reduce(DataFrame.unionByName, tagged)
+    counts = union.groupBy("unique_id").agg(F.max("stage").alias("last"), *(
+        F.count_if(F.col("stage") == i).alias(name) for i, name in enumerate(STAGES.values())))
+    names = F.array(*map(F.lit, STAGES))
+    skipped = F.filter(F.array(*(F.when((F.col(name) == 0) & (F.col("last") > i), F.lit(stage)) for i, (stage, name) in enumerate(STAGES.items()))),
+                       lambda s: s.isNotNull())
+    return (counts.where(F.col("unique_id") != "")
+            .select("unique_id", *STAGES.values(), names[F.col("last")].alias("furthest"), skipped.alias("skipped")))

@@ -83,6 +83,23 @@ def merge_into_serving(served: DataFrame, updates: DataFrame, order_col: str = "
     return j.select(*cols)
 
 
+STORE_KEY = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
+
+def split_by_store_key(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) serving rows for a store whose primary key is a UUID.
+
+    Accepted rows have a UUID of any case as their id; it becomes lower-case.  Ids that differ only in
+    case are one key, which has one row: the one written last, and of those the greatest id text.  The
+    choice doesn't depend on the order of the rows, so a repeated load changes nothing.
+    """
+    valid = F.coalesce(F.col("unique_id").rlike(STORE_KEY), F.lit(False))
+    others = [c for c in CLEAN_COLUMNS if c != "unique_id"]
+    newest = F.max_by(F.struct(*others), F.struct("written_at", "unique_id")).alias("row")
+    accepted = rows.where(valid).groupBy(F.lower("unique_id").alias("key")).agg(newest)
+    return accepted.select(F.col("key").alias("unique_id"), "row.*"), rows.where(~valid)
+
+
 def with_write_order(served: DataFrame, order_col: str = "_order") -> DataFrame:
     """Serving rows with their order column; rows from the served table order by write time only."""
     if order_col in served.columns:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from poststream.functions.timecols import utc_date, utc_hour
+from poststream.operators.keyed import MESSAGE_ORDER, rows_with_key
 
 WINDOW_SIZE = "2 minutes"
 WINDOW_SLIDE = "1 minute"
@@ -101,3 +102,27 @@ def error_rate_anomalies(flagged: DataFrame, baseline_hours: int = 24, threshold
             .select("hour", "messages", F.col("e").cast("bigint").alias("errors"), "baseline_mean", "baseline_sd",
                     z.alias("z"))
             .withColumn("is_anomaly", F.coalesce(F.abs(F.col("z")) > F.lit(threshold), F.lit(False))))
+
+
+def error_readings(flagged: DataFrame) -> DataFrame:
+    """(unique_id, is_error, at, follower_count) of messages with a post id; ``at`` orders a post's messages."""
+    return rows_with_key(flagged.select("unique_id", "is_error", F.struct(*MESSAGE_ORDER).alias("at"), "follower_count"))
+
+
+def open_errors(readings: DataFrame) -> DataFrame:
+    """Each post's last good reading and the errors after it; earlier readings can't matter any more."""
+    keys = [c for c in ("bucket", "unique_id") if c in readings.columns]
+    last = readings.groupBy(*keys).agg(F.max(F.when(~F.col("is_error"), F.col("at"))).alias("good"))
+    still_open = F.col("good").isNull() | (F.col("at") > F.col("good"))
+    return (readings.join(last, keys).where(F.when(F.col("is_error"), still_open).otherwise(F.col("at") == F.col("good")))
+            .select(*readings.columns))
+
+
+def error_list(readings: DataFrame) -> DataFrame:
+    """Posts with open errors: since when, how many, and the last good count with its time."""
+    good = F.max(F.when(~F.col("is_error"), F.struct("at", "follower_count")))
+    posts = readings.groupBy("unique_id").agg(
+        F.min(F.when(F.col("is_error"), F.col("at"))).alias("first"), F.count_if("is_error").alias("errors"), good.alias("good"))
+    return posts.where("errors > 0").select(
+        "unique_id", F.col("first.timestamp").alias("error_since"), "errors",
+        F.col("good.follower_count").alias("last_good_count"), F.col("good.at.timestamp").alias("last_good_at"))

@@ -8,8 +8,11 @@ from poststream.functions.timecols import utc_hour
 
 
 def _distinct(column: str) -> Column:
-    """Distinct values by an HLL sketch with 2^14 registers: exact for small groups, within 5% for large ones."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))), F.lit(0)).cast("bigint")
+    """Distinct values by an HLL sketch with 2^14 registers: exact for small groups, within 5% for large ones.
+
+    A character goes before each text, since the sketch ignores empty ones.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), column), F.lit(14))), F.lit(0)).cast("bigint")
 
 
 def approx_distinct_posts_hourly(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from poststream.functions.text import normalize_tags
 from poststream.functions.timecols import utc_date
@@ -93,3 +93,18 @@ def tag_trend_daily(cleaned: DataFrame) -> DataFrame:
     return (daily.join(before, ["day", "tag"], "left")
             .select("day", "tag", "messages", F.coalesce("week_before", F.lit(0)).alias("week_before"),
                     (F.col("messages") - F.coalesce("week_before", F.lit(0))).alias("change")))
+
+
+def tag_suggestions(tagged: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` further tags for each post, by the most confident rule from a tag it has.
+
+    Rules are looked up by antecedent.  There are at most as many as pairs of frequent tags, so a post
+    has a bounded number of candidates.  Equal scores rank by tag.
+    """
+    has = tagged.select("unique_id", "tags", F.explode("tags").alias("antecedent"))
+    candidates = (has.join(rules.select("antecedent", "consequent", "confidence"), "antecedent")
+                  .where(~F.array_contains("tags", F.col("consequent")))
+                  .groupBy("unique_id", F.col("consequent").alias("tag")).agg(F.max("confidence").alias("score")))
+    best = Window.partitionBy("unique_id").orderBy(F.col("score").desc(), "tag")
+    return (candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("unique_id", "rank", "tag", "score"))

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from poststream.operators import requests as R
 from poststream.session import new_work_dir
 from poststream.sinks.topic import publish
+from poststream.operators.clean import cleaned_messages
+from poststream.sinks.tables import write_snapshot
+from poststream.sources.posts import read_seed_posts
 from poststream.sources.requests import read_requests
+from poststream.sources.topic import read_topic
 
 
 def split_requests(validated: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -65,3 +69,24 @@ def invalid_unique_ids(spark: SparkSession, root: str) -> DataFrame:
 def client_request_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requests, invalid bodies, immediate retries and activity span per client."""
     return R.client_request_summary(R.validate_requests(read_requests(spark, root)))
+
+
+def request_change_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each accepted request brings a new post, changes one or repeats what the topic held at that time."""
+    accepted = R.accepted_posts(R.validate_requests(read_requests(spark, root)))
+    return R.request_changes(accepted, cleaned_messages(read_topic(spark, root)))
+
+
+def rejected_request_repair(spark: SparkSession, root: str, work_dir: str | None = None, topic: str | None = None,
+                            options: dict[str, str] | None = None) -> DataFrame:
+    """Fill the failing fields of rejected requests from the source table and publish the repaired posts.
+
+    The other rejected requests stay in quarantine under ``<work_dir>/quarantine``.  Returns the messages.
+    """
+    wd = work_dir or new_work_dir(spark, "rejected_request_repair")
+    _accepted, rejected = split_requests(R.validate_requests(read_requests(spark, root)), f"{wd}/requests")
+    write_snapshot(R.repaired_requests(rejected, read_seed_posts(spark, root)), f"{wd}/repaired")
+    repaired = spark.read.parquet(f"{wd}/repaired")
+    publish(repaired, topic=topic, path=None if topic else f"{wd}/topic", options=options)
+    write_snapshot(rejected.join(repaired.select("request_id"), "request_id", "left_anti"), f"{wd}/quarantine")
+    return repaired

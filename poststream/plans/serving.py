@@ -7,14 +7,19 @@ import io
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from poststream.operators import audit, keyed, serving
+from poststream.operators import audit, clean, keyed, serving
+from poststream.operators.requests import validate_requests
 from poststream.plans.topic import current_posts
 from poststream.schema import CLEAN_COLUMNS, CONTENT_COLUMNS
 from poststream.session import new_work_dir
-from poststream.sinks.tables import write_snapshot
+from poststream.functions.timecols import utc_date
+from poststream.sinks.tables import write_keyed_table, write_sized_files, write_snapshot
 from poststream.sources.archive import read_archive_objects, read_post_file_versions
-from poststream.sources.posts import read_served_posts
-from poststream.sources.topic import read_topic
+from poststream.sources.posts import read_keyed_table, read_seed_posts, read_served_posts
+from poststream.sources.requests import read_requests
+from poststream.sources.tables import table_path
+from poststream.sources.topic import read_topic, read_topic_stream
+from poststream.streaming import jobs
 from poststream.streaming.jobs import read_raw_archive
 
 
@@ -125,3 +130,84 @@ def serving_change_set(spark: SparkSession, root: str) -> DataFrame:
               .when(F.size("changed_columns") > 0, F.lit("update"))
               .otherwise(F.lit("unchanged")))
     return d.select("unique_id", change.alias("change"))
+
+
+def load_archive(spark: SparkSession, archive_dir: str, files: DataFrame, served: DataFrame, out_path: str) -> DataFrame:
+    """Load the stored messages and flat post files of an archive together; the latest entry wins for each post.
+
+    ``archive_dir`` is what the raw-archive stream wrote, and ``files`` has the versions of flat post files
+    (see ``read_post_file_versions``).  At equal times a message beats a file.
+    """
+    messages = read_raw_archive(spark, archive_dir).withColumn("value", F.col("payload").cast("binary"))
+    entries = serving.message_updates(messages).unionByName(serving.archive_updates(files))
+    return merge_and_snapshot(spark, served, keyed.newest_serving_rows(entries), out_path)
+
+
+def archive_files_to_serving(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Archive the topic's messages, then load them and the archive's post objects into the serving table."""
+    wd = work_dir or new_work_dir(spark, "archive_files_to_serving")
+    messages = read_topic_stream(spark, jobs.file_glob(table_path(root, "topic_messages")))
+    jobs.archive_raw_messages(messages, f"{wd}/archive", f"{wd}/checkpoint").awaitTermination()
+    return load_archive(spark, f"{wd}/archive", read_archive_objects(spark, root), read_served_posts(spark, root), f"{wd}/serving")
+
+
+def load_keyed_store(rows: DataFrame, fmt: str, options: dict[str, str] | None = None, path: str | None = None,
+                     rejected_path: str | None = None) -> DataFrame:
+    """Write serving rows to a store keyed by UUID and read the table back.
+
+    A store with a primary key replaces rows with equal keys on append.  A table of files (given by
+    ``path``) has none, so it is written as a whole.  Rows whose id is no UUID go to ``rejected_path``.
+    """
+    accepted, rejected = keyed.split_by_store_key(rows)
+    if rejected_path:
+        write_snapshot(rejected, rejected_path)
+    write_keyed_table(accepted, fmt, options, path, mode="overwrite" if path else "append")
+    return read_keyed_table(rows.sparkSession, fmt, options, path).select(*CLEAN_COLUMNS)
+
+
+def keyed_store_load(spark: SparkSession, root: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                     work_dir: str | None = None) -> DataFrame:
+    """Load the raw archive and write the cleaned posts to the keyed store; returns the store's table."""
+    wd = work_dir or new_work_dir(spark, "keyed_store_load")
+    rows = batch_clean_to_serving(spark, root, out_path=f"{wd}/serving")
+    path = None if options else f"{wd}/store"
+    return load_keyed_store(rows, fmt, options, path, rejected_path=f"{wd}/rejected")
+
+
+def archive_compaction(spark: SparkSession, root: str, work_dir: str | None = None, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite the archive as few large files by ingest date, each different body once; returns the new archive.
+
+    Files are sized by what the archive's versions of a date hold.  Copies make that too much at most, so
+    files are never larger than asked for.
+    """
+    out = (work_dir or new_work_dir(spark, "archive_compaction")) + "/archive"
+    archive = read_archive_objects(spark, root)
+    sizes = archive.groupBy(utc_date(F.col("last_modified")).alias("ingest_date")).agg(F.sum("size_bytes").alias("n_bytes"))
+    bodies = audit.distinct_bodies(archive)
+    write_sized_files(bodies, out, "ingest_date", sizes, file_bytes)
+    return spark.read.schema(bodies.schema).parquet(out).select(*bodies.columns)
+
+
+def repair_archive(topic: DataFrame, archive: DataFrame, out_dir: str, bucket: str) -> DataFrame:
+    """Add the messages that the archive lacks to it, as new objects under ``out_dir``; returns these messages.
+
+    Objects are named after partition and offset, and ``out_dir`` must be new, so nothing is overwritten.
+    With them in the archive, a second run finds nothing.
+    """
+    missing = audit.messages_without_copy(topic, archive)
+    write_snapshot(audit.as_archive_objects(missing, bucket), out_dir)
+    return missing
+
+
+def archive_repair(spark: SparkSession, root: str, work_dir: str | None = None, bucket: str = "raw-posts") -> DataFrame:
+    """Restore the messages that have no copy in the raw archive; returns them."""
+    out = (work_dir or new_work_dir(spark, "archive_repair")) + "/objects"
+    return repair_archive(read_topic(spark, root), read_archive_objects(spark, root), out, bucket)
+
+
+def post_journey_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every post's rows in source table, requests, topic, archive and serving table, and the stages it skipped."""
+    requests = validate_requests(read_requests(spark, root)).select(F.when(F.col("is_valid"), F.col("post.unique_id")).alias("unique_id"))
+    return audit.post_journeys({
+        "source": read_seed_posts(spark, root), "request": requests, "topic": clean.parse_messages(read_topic(spark, root)),
+        "archive": serving.parse_archive(read_archive_objects(spark, root)), "served": read_served_posts(spark, root)})

@@ -97,3 +97,10 @@ def client_sessions(spark: SparkSession, root: str, work_dir: str | None = None)
     stream = read_requests_stream(spark, jobs.file_glob(requests_table_path(root)))
     _wait(jobs.client_sessions(stream, f"{wd}/out", f"{wd}/checkpoint"))
     return spark.read.parquet(f"{wd}/out")
+
+
+def live_error_posts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Posts whose follower count can't be read at the end of the topic stream, to be scraped again."""
+    wd = work_dir or new_work_dir(spark, "live_error_posts")
+    _wait(jobs.live_error_posts(_topic_stream(spark, root), f"{wd}/state", f"{wd}/checkpoint"))
+    return jobs.read_live_errors(spark, f"{wd}/state")

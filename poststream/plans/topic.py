@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from poststream.functions.counts import parse_abbreviated_count
 from poststream.functions.text import image_host, null_sentinel, split_tags, strip_save_prefix
-from poststream.operators import audit, clean, history, keyed, monitor, sketches, tags
+from poststream.operators import audience, audit, clean, history, keyed, monitor, sketches, tags
 from poststream.operators.sampling import bernoulli_sample, sample_with_replacement as draw_with_replacement
 from poststream.operators.topk import top_k_per_group
 from poststream.schema import SENTINELS
@@ -286,3 +286,19 @@ def near_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of current posts whose title and description words are 90% alike."""
     from poststream.operators.similarity import near_duplicate_clusters as clusters
     return clusters(current_posts(spark, root))
+
+
+def category_audience_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's posts and total followers at the end of every day."""
+    return audience.category_audience_daily(_cleaned(spark, root))
+
+
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that message payloads carry, by kind of value, with counts and first and last times."""
+    return audit.payload_field_profile(read_topic(spark, root))
+
+
+def tag_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five further tags for each current post, from the tags that usually go with its own."""
+    tagged = _tagged(spark, root)
+    return tags.tag_suggestions(tagged, tags.tag_association_rules(tagged))

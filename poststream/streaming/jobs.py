@@ -15,7 +15,8 @@ from poststream.schema import SERVING_COLUMNS
 from poststream.operators import audit, clean, keyed, monitor, serving
 from poststream.sinks.tables import write_epoch
 
-SERVING_BUCKETS = 16
+# Buckets of keyed state: so many at least, and one more for each so many rows of the table it starts from.
+BUCKETS, BUCKET_ROWS = 16, 1_000_000
 MICROS_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 RAW_ARCHIVE = T.StructType([
@@ -107,14 +108,14 @@ def _store_batch(out_dir: str, table_writer: BatchWriter | None = None):
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
-            rows = batch.drop("value")
+            rows = batch.drop("value", "is_corrupt")
             if table_writer is None:
                 write_epoch(rows, f"{out_dir}/stream_table", epoch)
             else:
                 table_writer(rows, epoch)
             counts = monitor.error_window_counts(batch)
             write_epoch(counts, f"{out_dir}/batch_windows", epoch)
-            write_epoch(audit.corrupt_reasons(batch), f"{out_dir}/quarantine", epoch)
+            write_epoch(audit.corrupt_reasons(batch, F.col("is_corrupt")), f"{out_dir}/quarantine", epoch)
             fold_into_state(counts, f"{out_dir}/error_windows", epoch, _sum_windows)
             errors = batch.agg(F.count_if("is_error").cast("bigint").alias("errors_so_far"))
             fold_into_state(errors, f"{out_dir}/error_total", epoch, _sum_total)
@@ -138,7 +139,7 @@ def stream_clean_and_monitor(topic_stream: DataFrame, out_dir: str, checkpoint_d
     replayed batch id replace, not repeat, that batch's rows.
     """
     flagged = clean.flag_errors(clean.clean_posts(
-        clean.parse_messages(topic_stream, keep=["partition", "offset", "timestamp", "value"])).drop("is_corrupt"))
+        clean.parse_messages(topic_stream, keep=["partition", "offset", "timestamp", "value"])))
     main = flagged.writeStream.foreachBatch(_store_batch(out_dir, table_writer))
     return [_start(main, f"{checkpoint_dir}/stream_table", trigger)]
 
@@ -264,53 +265,63 @@ def _in_slots(state: DataFrame, slots: dict[int, int]) -> DataFrame:
     return state.where(reduce(or_, chosen, F.lit(False)))
 
 
-def _merge_batches(initial: DataFrame, table_dir: str, updates_of: Callable[[DataFrame], DataFrame], buckets: int):
-    """foreachBatch handler: merge each batch's newest rows per key into the buckets of the serving state they belong to.
+def _fold_batches(table_dir: str, rows_of: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
+                  start: DataFrame | None = None, buckets: int | None = None):
+    """foreachBatch handler: fold each batch's rows into the buckets of keyed state that they belong to.
 
-    Rows lie in ``bucket=<hash of the key>/slot=<0 or 1>``.  A batch reads only the buckets that its
+    Rows lie in ``bucket=<hash of unique_id>/slot=<0 or 1>``.  A batch reads only the buckets that its
     keys fall into and writes each to the slot that doesn't hold its current rows, so it never
     overwrites what it reads, other buckets keep their files, and a replayed batch starts from the
-    same rows again.  The state keeps each row's order column, so a late row never replaces a newer one.
+    same rows again.  ``combine`` reduces the old and new rows of a key.  The number of buckets follows
+    the size of ``start``, the table before the first batch, unless it is given; it is stored with the rows.
     """
-    start = keyed.with_write_order(initial).select(*SERVING_COLUMNS, "_order")
-    bucket = F.pmod(F.xxhash64("unique_id"), F.lit(buckets)).cast("int")
-
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        updates = updates_of(batch).select(*SERVING_COLUMNS, "_order").withColumn("bucket", bucket).persist()
+        spark, new = batch.sparkSession, rows_of(batch)
+        schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema), "buckets int, batch_id bigint, bucket int, slot int"])
+        state = None if epoch == 0 else spark.read.schema(schema).parquet(table_dir)
+        stored = state and state.select("buckets").first()
+        count = stored[0] if stored else buckets or max(BUCKETS, (start.count() if start is not None else 0) // BUCKET_ROWS)
+        bucket = F.pmod(F.xxhash64("unique_id"), F.lit(count)).cast("int")
+        updates = new.withColumn("bucket", bucket).persist()
         try:
             if epoch == 0:
-                slots, rows = {}, start.withColumn("bucket", bucket).unionByName(updates)
+                slots, rows = {}, updates if start is None else start.select(*new.columns).withColumn("bucket", bucket).unionByName(updates)
             else:
                 touched = {r["bucket"] for r in updates.select("bucket").distinct().collect()}
                 if not touched:
                     return
-                state = spark.read.parquet(table_dir)
                 slots = {b: s for b, s in _current_slots(state, before=epoch).items() if b in touched}
                 rows = _in_slots(state, slots).select(*updates.columns).unionByName(updates)
-            newest = keyed.newest_serving_rows(rows.repartition("bucket"), within=["bucket"])
             other = F.when(F.col("bucket").isin([b for b, s in slots.items() if s == 0]), 1).otherwise(0)
-            (newest.withColumns({"slot": other, "batch_id": F.lit(epoch).cast("bigint")})
-                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("bucket", "slot").parquet(table_dir))
+            (combine(rows.repartition("bucket"))
+             .withColumns({"buckets": F.lit(count), "batch_id": F.lit(epoch).cast("bigint"), "slot": other})
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(table_dir))
         finally:
             updates.unpersist()
     return handle
 
 
+def _merge_batches(initial: DataFrame, table_dir: str, updates_of: Callable[[DataFrame], DataFrame], buckets: int | None):
+    """Merge each batch's newest rows per key into the serving state, whose rows keep their order column,
+    so a late row never replaces a newer one."""
+    rows_of = lambda batch: updates_of(batch).select(*SERVING_COLUMNS, "_order")
+    return _fold_batches(table_dir, rows_of, lambda rows: keyed.newest_serving_rows(rows, within=["bucket"]),
+                         keyed.with_write_order(initial), buckets)
+
+
 def stream_upsert_serving(topic_stream: DataFrame, served: DataFrame, table_dir: str, checkpoint: str,
-                          trigger: dict | None = None, buckets: int = SERVING_BUCKETS) -> StreamingQuery:
+                          trigger: dict | None = None, buckets: int | None = None) -> StreamingQuery:
     """Merge each micro-batch's newest cleaned message per post id into the serving table.
 
-    Only the buckets that a batch has keys for are rewritten; choose ``buckets`` so that one of them
-    fits a task (some hundred MB), and keep it for the life of the table.
+    Only the buckets that a batch has keys for are rewritten.  Their number follows the size of
+    ``served`` unless ``buckets`` is given, and stays for the life of the table.
     """
     return _start(topic_stream.writeStream.foreachBatch(
         _merge_batches(served, table_dir, serving.message_updates, buckets)), checkpoint, trigger)
 
 
 def incremental_serving_refresh(archive_stream: DataFrame, served: DataFrame, table_dir: str, checkpoint: str,
-                                trigger: dict | None = None, buckets: int = SERVING_BUCKETS) -> StreamingQuery:
+                                trigger: dict | None = None, buckets: int | None = None) -> StreamingQuery:
     """Load only archive versions not loaded before; the checkpoint remembers which were."""
     return _start(archive_stream.writeStream.foreachBatch(
         _merge_batches(served, table_dir, serving.archive_updates, buckets)), checkpoint, trigger)
@@ -322,6 +333,27 @@ def read_serving_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return serving.serving_view(_in_slots(state, _current_slots(state)))
 
 
+# --- posts to scrape again -----------------------------------------------------------------------
+
+
+def live_error_posts(topic_stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
+                     buckets: int | None = None) -> StreamingQuery:
+    """Keep the state behind :func:`read_live_errors` current: each post's last good message and the errors after it.
+
+    Messages take their place by record time, whenever they arrive: a late good message closes the
+    errors before it and leaves those after it open.
+    """
+    rows_of = lambda batch: monitor.open_errors(monitor.error_readings(flagged_stream(batch)))
+    return _start(topic_stream.writeStream.foreachBatch(_fold_batches(table_dir, rows_of, monitor.open_errors, buckets=buckets)),
+                  checkpoint, trigger)
+
+
+def read_live_errors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Posts whose follower count can't be read now, since when, and the last good count."""
+    state = spark.read.parquet(table_dir)
+    return monitor.error_list(_in_slots(state, _current_slots(state)))
+
+
 # --- request sessions ---------------------------------------------------------------------------
 
 def client_sessions(requests_stream: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes",

@@ -7,6 +7,7 @@ from poststream.functions.payload import encode_post, is_corrupt, parse_post
 from poststream.functions.text import image_host, normalize_tags, split_tags, strip_save_prefix
 from poststream.functions.validation import validate_bodies
 from poststream.operators.clean import clean_posts, parse_text
+from poststream.operators.sketches import approx_distinct_posts_hourly
 from poststream.schema import RAW_FIELDS
 
 COUNTS = [
@@ -63,6 +64,12 @@ PAYLOADS = [
     ('{"title": ["p"]}', None, '["p"]', False),
     ('{"title": "caf\\u00e9"}', None, "café", False),
     ('{"Title": "x", "extra": 1}', None, None, False),
+    ('{"title": 1.50}', None, "1.50", False),
+    ('{"index": 1, "title": 1e2, "extra": {"n": [2.0]}}', 1, "1e2", False),
+    ('{"title": "no: 1.50, \\" : 2.0", "index": -3}', -3, 'no: 1.50, " : 2.0', False),
+    ('{"title": "a", "title": "b"}', None, "b", False),
+    ('{"title": "' + "\\u00e9 " * 20000 + '", "title": 0.10}', None, "0.10", False),
+    ('{"title": "a"},0] junk', None, None, True),
     ('{bad', None, None, True),
     ('[1, 2]', None, None, True),
     ('', None, None, False),
@@ -102,7 +109,8 @@ BODIES = [
      ' "follower_count": "1", "tag_list": "x", "is_image_or_video": "image", "image_src": "s",'
      ' "downloaded": "x", "save_location": {"a": 1}}', ["downloaded", "index", "save_location"]),
     ('{"category": "a"}', sorted(set(RAW_FIELDS) - {"category"})),
-    ('{bad', ["body"]), ("", ["body"]), (None, ["body"]), ("[1]", ["body"]), ('"text"', ["body"]),
+    ('{"category": "a", "category": [1], "category": "b"}', sorted(set(RAW_FIELDS) - {"category"})),
+    ('{"category": "a"},0] junk', ["body"]), ('{bad', ["body"]), ("", ["body"]), (None, ["body"]), ("[1]", ["body"]), ('"text"', ["body"]),
 ]
 
 
@@ -144,3 +152,8 @@ def test_numeric_strings_are_truncated_not_rounded(spark):
     df = spark.createDataFrame([('{"index":"2147483647.99999999999","downloaded":"-1.99999999999"}',)], "b string")
     post = validate_bodies(df, "b").first()["post"]
     assert (post["index"], post["downloaded"]) == (2147483647, -1)
+
+
+def test_empty_ids_count_in_estimates(spark):
+    df = spark.createDataFrame([("",), ("a",), (None,)], "unique_id string").withColumn("timestamp", F.lit("2024-01-01").cast("timestamp"))
+    assert approx_distinct_posts_hourly(df).first()["approx_posts"] == 2
