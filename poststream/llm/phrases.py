@@ -24,9 +24,9 @@ from poststream.operators.topk import top_k_per_group
 #: Ends of pieces become full stops, tabs become spaces and A-Z are lower-cased.
 PIECES = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 COUNTED = ["lang", "ids", "words", "hashes"]
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 CELLS, HOT = 1 << 22, 2
-SUFFIXES = 1_000_000
+SUFFIXES = 2_000_000
 ROW = pa.schema([("lang", pa.string()), ("total", pa.int64()), ("ids", pa.binary()), ("words", pa.binary()), ("hashes", pa.binary())])
 #: Arrays travel as bytes, which take no more memory in a task than they hold; words are joined by spaces.
 CODED = "lang string, total long, ids binary, words binary, hashes binary"
