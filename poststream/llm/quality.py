@@ -114,8 +114,8 @@ class Terms:
         self.shapes: dict[bytes, int] = {}
 
     def shape(self, word: bytes) -> int:
-        # Runs of capitals, small letters and digits become one sign each; six signs at most.
-        short = re.sub(rb"[0-9]+", b"9", re.sub(rb"[a-z\x80-\xff]+", b"a", re.sub(rb"[A-Z]+", b"A", word)))[:6]
+        # Runs of capitals, small letters and digits become one sign each.
+        short = re.sub(rb"[0-9]+", b"9", re.sub(rb"[a-z\x80-\xff]+", b"a", re.sub(rb"[A-Z]+", b"A", word)))
         return zlib.crc32(short) % FEATURES
 
     def of(self, text: bytes) -> tuple[list[int], list[int]]:
@@ -180,9 +180,10 @@ def score_quality(docs: DataFrame, text: str = "text", train_rows: int = TRAIN_R
     good, _ = posteriors(codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3 - 1, np.array([float(r["count"]) for r in rows]))
     chances = dict(zip(codes.tolist(), good.tolist()))
 
-    # Hashes are even, so this share of their range holds about train_rows texts; no task sorts the whole corpus.
-    total = sum(r["count"] for r in rows)
-    last = (min(train_rows, total) << 64) // total - (1 << 63) - 1
+    # Hashes of different texts are even, so this share of their range holds about train_rows of them (a tenth
+    # more, as their number is an estimate); no task sorts the whole corpus.
+    total = texts.agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).first()[0]
+    last = (min(train_rows * 11 // 10, total) << 64) // total - (1 << 63) - 1
     sample = texts.select(F.xxhash64("text").alias("hash"), "text").where(F.col("hash") <= last)
     sample = sample.groupBy("hash").agg(F.min("text").alias("text"))
     trained = with_arrow_columns(sample, sample["text"], {"terms": ArrayType(IntegerType()), "pattern": IntegerType()},
