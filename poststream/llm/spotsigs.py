@@ -3,9 +3,8 @@
 Each common word is an anchor, and the anchor with the next two content words after it forms a
 signature.  Common words are spread evenly over running text but are rare in menus and lists, so
 the set of signatures follows the text itself.  Where a long stretch of words has no anchor, its runs
-of three words are signatures too.  A fingerprint is that set.  Sets are partitioned
-by their length: where the lengths alone rule out a likeness of ``LEAST``, two sets are not
-compared; otherwise their Jaccard similarity is computed exactly.
+of three words are signatures too.  A fingerprint is that set, and two are as alike as the exact
+Jaccard similarity of their sets.
 """
 
 from __future__ import annotations
@@ -14,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from poststream.llm.batches import text_of, written
 
-LEAST = 0.05
 NO_ID = -(1 << 63)
-STEP = 1.25
 # Anchors: frequent function words of English, French, German and Spanish.
 ANCHORS = ("a an and are as at be by for from in is it of on or that the this to was were with "
            "au aux avec dans de des du elle en est et il la le les ne par pas pour que qui sur un une "
@@ -54,17 +51,10 @@ def fingerprint(text: Column) -> Column:
         F.flatten(F.flatten(F.transform(F.array(words), hashed))), lambda x: F.hash(x))))
 
 
-def length_class(prints: Column) -> Column:
-    """The partition of a fingerprint by its length: each is a quarter longer than the one before."""
-    return F.floor(F.log(F.greatest(F.size(prints), F.lit(1))) / F.log(F.lit(STEP)))
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two fingerprints, 0 where their lengths keep it below ``LEAST``; 1 for two empty ones."""
+    """Jaccard similarity of two fingerprints; 1 for two empty ones."""
     shared = F.size(F.array_intersect(a, b))
-    apart = F.abs(length_class(a) - length_class(b)) > F.ceil(F.log(F.lit(1 / LEAST)) / F.log(F.lit(STEP))) + 1
-    return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when(apart, 0.0)
-             .otherwise(shared / (F.size(a) + F.size(b) - shared)))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
 def as_text(prints: Column) -> Column:
