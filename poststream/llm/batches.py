@@ -49,6 +49,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_of(df: DataFrame, text: str) -> Column:
     """The column ``text`` as a string, null as the empty string."""
     return F.coalesce(df[f"`{text}`"].cast("string"), F.lit(""))

@@ -174,11 +174,11 @@ def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2, seed: int =
     Of rows that share this id, and of rows with null ids, one stays for each distinct text.
     """
     found = near_duplicates(docs, shingle, radius, seed, doc_id, text)
-    gone = found.where(~F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("__gone")).distinct()
-    kept = docs.join(gone, docs[f"`{doc_id}`"].eqNullSafe(gone["__gone"]), "left_anti")
-    repeated = written(found.groupBy(doc_id).count().where("count > 1").select(F.col(doc_id).alias("__again")), "repeated-ids")
+    gone = found.where(~F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("gone")).distinct()
+    kept = docs.join(gone, docs[f"`{doc_id}`"].eqNullSafe(gone["gone"]), "left_anti")
+    repeated = written(found.groupBy(doc_id).count().where("count > 1").select(F.col(doc_id).alias("again")), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    again = kept[f"`{doc_id}`"].eqNullSafe(repeated["__again"])
+    again = kept[f"`{doc_id}`"].eqNullSafe(repeated["again"])
     once = kept.join(repeated, again, "left_semi").dropDuplicates([doc_id, text])
     return kept.join(repeated, again, "left_anti").unionByName(once)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, IntegerType
 
-from poststream.llm.batches import slices, text_of, with_arrow_columns
+from poststream.llm.batches import free_name, slices, text_of, with_arrow_columns
 
 LENGTH, GRAM = 50, 12
 BUCKET_BYTES = 6 << 20  # of the documents, in a bucket
@@ -295,14 +295,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         yield dealer.rows()
 
     spans = keyed.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(repeated_spans, "doc long, key int, start int, end int")
-    spans = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
-    spans = spans.select(F.col("doc").alias("__doc"), F.col("key").alias("__key"), "__spans")
-    joined = docs.join(spans, (number == spans["__doc"]) & (F.hash(source) == spans["__key"]), "left").drop("__doc", "__key")
+    doc, key, found, both = (free_name(docs, f"span_{part}") for part in ("doc", "key", "list", "text"))
+    spans = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).toDF(doc, key, found)
+    joined = docs.join(spans, (number == spans[doc]) & (F.hash(source) == spans[key]), "left").drop(doc, key)
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         made = [without(x["text"], x["spans"]) for x in column.to_pylist()]
         return {"kept": pa.array([k for k, _ in made], pa.binary()), "n_spans": pa.array([n for _, n in made], pa.int32())}
 
-    both = F.struct(text_of(joined, text).cast("binary").alias("text"), F.col("__spans").alias("spans"))
-    ready = joined.withColumn("__both", both).drop("__spans", text)
-    return with_arrow_columns(ready, ready["__both"], {"kept": BinaryType(), "n_spans": IntegerType()}, compute, drop="__both")
+    marked = F.struct(text_of(joined, text).cast("binary").alias("text"), F.col(found).alias("spans"))
+    ready = joined.withColumn(both, marked).drop(found, text)
+    return with_arrow_columns(ready, ready[both], {"kept": BinaryType(), "n_spans": IntegerType()}, compute, drop=both)
