@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, RegexTokenizer, StringIndexer
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
@@ -57,32 +56,34 @@ def category_classifier(current: DataFrame, num_features: int = 1 << 16, smoothi
 
 
 def post_topic_clusters(current: DataFrame, k: int = 8, num_features: int = 1 << 16, max_iter: int = 10,
-                        seed: int = 7, top_terms: int = 5) -> DataFrame:
-    """Latent topics of post text (LDA); each post goes to its most likely topic.
+                        seed: int = 7, top_terms: int = 5, common: float = 0.01) -> DataFrame:
+    """Topics of current posts: the posts are split in two by k-means, then the larger parts again, up to ``k`` topics.
 
-    Words and whole tags are hashed, so none is left out for being short or rare, and every
-    iteration trains on all posts.  ``top_terms`` are the terms most typical of the topic's posts.
-    A post without words has a NULL topic.
+    Each word is weighed by its rarity; words in less than the share ``common`` of posts join no posts into
+    a topic and have no weight.
+
+    Words and whole tags are hashed, so none is left out for being short or rare, and every iteration
+    trains on all posts.  Posts are vectors of length 1, so long and short ones compare by what they are
+    about.  ``top_terms`` are the terms most typical of the topic's posts.  A post without words has a
+    NULL topic.
     """
     posts = current.select("unique_id", post_text(current).alias("text"))
-    tokens = RegexTokenizer(inputCol="text", outputCol="raw_words", pattern=_TOKENS, toLowercase=True, minTokenLength=1)
-    stop = StopWordsRemover(inputCol="raw_words", outputCol="words")
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
-    counted = Pipeline(stages=[tokens, stop, tf]).fit(posts).transform(posts).select("unique_id", "words", "features")
-    none = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "int"), ("weight", "double"), ("top_terms", "array<string>"))]
-    without = counted.where(F.size("words") == 0).select("unique_id", *none)
-    some = counted.where(F.size("words") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKENS, toLowercase=True, minTokenLength=1)
+    tf = HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features)
+    counted = Pipeline(stages=[tokens, tf]).fit(posts).transform(posts).select("unique_id", "words", "counts")
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "int"), ("top_terms", "array<string>"))]
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    some, without = counted.where(F.size("words") > 0), counted.where(F.size("words") == 0).select("unique_id", *none)
     if some.isEmpty():
         return without
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(some)
-    some.unpersist()
-    chances = vector_to_array(F.col("topicDistribution"))
-    assigned = model.transform(some).select("unique_id", "words", chances.alias("p")).select(
-        "unique_id", "words", (F.array_position("p", F.array_max("p")) - 1).cast("int").alias("topic"),
-        F.array_max("p").alias("weight"))
+    shared = max(2, int(common * some.count()))
+    weigh = Pipeline(stages=[IDF(inputCol="counts", outputCol="weighed", minDocFreq=shared), Normalizer(inputCol="weighed", outputCol="features")])
+    weighed = weigh.fit(some).transform(some).select("unique_id", "words", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = BisectingKMeans(k=k, maxIter=max_iter, seed=seed, predictionCol="topic").fit(weighed)
+    assigned = model.transform(weighed).select("unique_id", "words", "topic")
     uses = assigned.select("topic", F.explode("words").alias("term")).groupBy("topic", "term").agg(F.count("*").alias("n"))
     of_term = uses.groupBy("term").agg(F.sum("n").alias("total"))
     typical = uses.join(of_term, "term").select("topic", "term", (F.col("n") * F.col("n") / F.col("total")).alias("score"))
     best = top_k_per_group(typical, ["topic"], [F.col("score").desc(), F.col("term")], top_terms, F.col("term"))
     terms = best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).getField("term").alias("top_terms"))
-    return assigned.join(terms, "topic").select("unique_id", "topic", "weight", "top_terms").unionByName(without)
+    return assigned.join(terms, "topic").select("unique_id", "topic", "top_terms").unionByName(without)
