@@ -1,12 +1,13 @@
 """Main text of web pages, through templates deduced from the pages of each host.
 
-Pages of one host come from a template, whose tokens occur in the same pattern on all of them.
-A token is an element that can hold blocks, with its path and class.  Tokens with the same
-occurrence vector over a host's pages form an equivalence class; the vector is kept as the
-exclusive or of a hash of (page, count), so it can be summed in parts and no task needs all pages
-of a host.  Classes that occur on at least half of the pages are valid; nested by their paths,
-they are the host's template, and what stands between their tokens are its slots.  Slots with the same text
-on every page belong to the template; all other text that may be article is the main text.
+Pages of one host come from a template.  Its tokens are elements that can hold blocks, named by
+path and class, and the texts that stand in them.  Tokens that occur on the same pages of a host form an
+equivalence class; the set of pages is kept as the exclusive or of page hashes, so it can be summed in parts
+and no task needs all pages of a host.  A class is valid if it has an element, stands on a quarter of the
+host's pages or more, and those pages don't all hold one article, as copies of a page say
+nothing about its template.  Texts in valid classes are the template's own.  An element where other text
+stands as well is a slot; it is extracted whole, with what is nested in it.  The main text is all text of
+slots that may be article by the names of the elements around it.
 """
 
 from __future__ import annotations
@@ -22,72 +23,93 @@ from pyspark.sql.types import StringType
 
 from poststream.llm.batches import text_of, with_arrow_columns, written
 
-FREQUENT = 0.5
+FREQUENT = 0.25
 # Elements that hold blocks and make up a page's tokens; their end tags close what is open inside.
 HOLDERS = frozenset("body div section article main nav header footer aside form table ul ol dl figure".split())
 # Elements that end a block of text but are no tokens.
 BLOCKS = HOLDERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr figcaption caption address "
                              "title head html fieldset legend details summary thead tbody tfoot".split())
-# Elements without text of the article, whatever their class.
-NO_TEXT = frozenset("script style noscript template svg select button textarea iframe title".split())
+# Elements whose content is no markup, and others without text of the article, whatever their class.
+RAW = frozenset("script style textarea iframe".split())
+NO_TEXT = frozenset("noscript template svg select button title".split())
 NO_ARTICLE = frozenset("nav footer aside form".split())
+# Starts of text that can't stand in an element of NO_TEXT, so one that is still open lacks its end tag.
+PROSE = frozenset("body article main section p h1 h2 h3 h4 h5 h6".split())
+# Elements that end where the next of their kind starts.
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words of classes and ids that mark what is not part of the article.
 ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscri\w+|"
                    r"popup|modal|sidebar|related|shar(?:e|ing)|social|breadcrumbs?|menu|nav\w*|footer|header|masthead|"
                    r"comments?|repl(?:y|ies)|respond|disqus)(?=$|[\s_-])", re.I)
+# The heading of an article, which ROLES would take for the head of the page.
+HEADING = re.compile(r"(?:^|(?<=\s))(?:entry|post|article|story|content)[_-]+header(?=$|\s)", re.I)
 
 
 class Blocks(HTMLParser):
-    """Collects a page's (path, block of text) pairs, without what can't be part of an article."""
+    """Collects a page's (path, number of the element, block of text), without what can't be part of an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, str]] = []
+        self.found: list[tuple[str, int, str]] = []
         self.tokens: list[str] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, str, bool]] = [("", "", True)]  # element, path, may be article
-        self.silent = ""
+        self.open: list[tuple[str, str, int, bool]] = [("", "", 0, True)]  # element, path, number, may be article
+        self.raw = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
+        if self.raw:
             return
         if tag in BLOCKS:
             self.close_block()
+            self.end_open(tag)
         elif tag == "br":
             self.text.append(" ")
-        if tag in NO_TEXT:
-            self.silent = tag
-        elif tag in HOLDERS:
-            names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-            _, path, article = self.open[-1]
+        if tag in RAW:
+            self.raw = tag
+            return
+        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        last, path, number, article = self.open[-1]
+        marked = tag not in ("body", "article", "main") and ROLES.search(HEADING.sub("", names))
+        if tag in HOLDERS:
             path = f"{path}>{tag}" + (f".{re.sub('[0-9]+', '#', names)}" if names else "")
             inside = ">article" in path or ">main" in path
-            article = article and tag not in NO_ARTICLE and (tag != "header" or inside) and not (
-                tag not in ("body", "article", "main") and ROLES.search(names))
-            self.open.append((tag, path, article))
+            article = article and tag not in NO_ARTICLE and (tag != "header" or inside) and not marked
             self.tokens.append(path)
+            self.open.append((tag, path, len(self.tokens), article))
+        elif tag not in VOID and (marked or tag in NO_TEXT or tag == last):
+            self.open.append((tag, path, number, article and not marked and tag not in NO_TEXT))
+
+    def end_open(self, start: str) -> None:
+        """Closes what the start of a block ends: paragraphs, items of the same kind, and unclosed inline elements."""
+        while (last := self.open[-1][0]) and last not in HOLDERS:
+            if last in NO_TEXT and start not in PROSE or last in BLOCKS - {"p", "title"} and last not in ITEMS.get(start, ()):
+                return
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == self.silent:
-                self.silent = ""
+        if self.raw:
+            if tag == self.raw:
+                self.raw = ""
             return
         if tag in BLOCKS:
             self.close_block()
-        if tag in HOLDERS:
-            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
-            if at:
-                del self.open[at:]
+        for i in range(len(self.open) - 1, 0, -1):
+            name = self.open[i][0]
+            if name == tag:
+                del self.open[i:]
+            if name == tag or name in HOLDERS and tag not in HOLDERS:
+                return
 
     def handle_data(self, data: str) -> None:
-        if not self.silent and self.open[-1][2]:
+        if not self.raw and self.open[-1][3]:
             self.text.append(data)
 
     def close_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            self.found.append((self.open[-1][1], text))
+            self.found.append((*self.open[-1][1:3], text))
 
 
 def parsed(html: str) -> Blocks:
@@ -98,58 +120,65 @@ def parsed(html: str) -> Blocks:
     return page
 
 
+def digest_of(texts: list[str]) -> int:
+    data = "\n".join(texts).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
+
+
+def page_tokens(html: str) -> tuple[int, dict[str, int | None]]:
+    """A digest of the page's longest element, and for each path one of all its text, None without any."""
+    page = parsed(html)
+    texts: dict[str, list[str]] = {}
+    elements: dict[int, list[str]] = {}
+    for path, number, text in page.found:
+        texts.setdefault(path, []).append(text)
+        elements.setdefault(number, []).append(text)
+    article = max(elements.values(), key=lambda blocks: sum(map(len, blocks)), default=[])
+    return digest_of(article), dict.fromkeys(page.tokens) | {path: digest_of(blocks) for path, blocks in texts.items()}
+
+
 def token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, page, token, n, digest) for each token of each page; digest is of all its text, null without any."""
+    """(host, page, article, token, digest) for each path of each page; see ``page_tokens``."""
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             rows = []
             for host, page, html in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
-                made = parsed(html)
-                tokens: dict[str, list] = {t: [0, None] for t in made.tokens}
-                for t in made.tokens:
-                    tokens[t][0] += 1
-                texts: dict[str, list[str]] = {}
-                for path, text in made.found:
-                    texts.setdefault(path, []).append(text)
-                for path, blocks in texts.items():
-                    digest = hashlib.blake2b("\n".join(blocks).encode("utf-8", "replace"), digest_size=8).digest()
-                    tokens.setdefault(path, [1, None])[1] = int.from_bytes(digest, "big", signed=True)
-                rows += [(host, page, token, *values) for token, values in tokens.items()]
+                article, tokens = page_tokens(html)
+                rows += [(host, page, article, token, digest) for token, digest in tokens.items()]
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                names=["host", "page", "token", "n", "digest"])
+                pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64()))],
+                names=["host", "page", "article", "token", "digest"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, classes, fixed): a host's valid equivalence classes, and the tokens whose slots have the template's own text.
+    """(host, fixed): the paths of a host's elements that hold only the template's own text.
 
-    ``pages`` has the columns host, page (a number for each page) and html.  A slot's text is the
-    template's if several pages have it and it is the same on all of them, unless it stands inside a
-    slot whose text differs.  Hosts without differing text have no fixed slots.
+    ``pages`` has the columns host, page (a number for each page) and html.  Elements nested in a slot
+    belong to it, unless the slot is the page's body.  A host whose pages have no slot has no fixed elements.
     """
-    rows = pages.select("host", "page", "html").mapInArrow(token_rows, "host string, page long, token string, n long, digest long")
-    having = F.when(F.col("digest").isNotNull(), F.col("page"))
-    tokens = rows.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"),
-        (F.min("digest") != F.max("digest")).alias("differs"), (F.min(having) != F.max(having)).alias("several"))
-    tokens = written(tokens, "page-tokens")
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("of"), F.max("differs").alias("any_differs"))
-    valid = tokens.join(hosts, "host").where(F.col("pages") >= FREQUENT * F.col("of"))
-    same = F.col("any_differs") & F.col("several") & ~F.col("differs")
-    classes = valid.groupBy("host", "vector").agg(
-        F.sort_array(F.collect_list("token")).alias("tokens"),
-        F.collect_list(F.when(same, F.col("token"))).alias("same"), F.collect_list(F.when(F.col("differs"), F.col("token"))).alias("differing"))
-    nested = classes.groupBy("host").agg(F.sort_array(F.collect_list("tokens")).alias("classes"),
-                                         F.flatten(F.collect_list("same")).alias("same"), F.flatten(F.collect_list("differing")).alias("differing"))
-    inside = lambda token: F.exists("differing", lambda d: F.startswith(token, F.concat(d, F.lit(">"))))
-    return nested.select("host", "classes", F.filter("same", lambda s: ~inside(s)).alias("fixed"))
+    rows = pages.select("host", "page", "html").mapInArrow(token_rows, "host string, page long, article long, token string, digest long")
+    texts = written(rows.groupBy("host", "token", "digest").agg(
+        F.bit_xor(F.xxhash64("page")).alias("vector"), F.count("*").alias("pages"),
+        F.min("article").alias("low"), F.max("article").alias("high")), "page-tokens")
+    elements = texts.groupBy("host", "token").agg(
+        F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
+    hosts = elements.groupBy("host").agg(F.max("pages").alias("of"))
+    frequent = elements.join(hosts, "host").where(F.col("pages") >= FREQUENT * F.col("of"))
+    classes = frequent.where("low <> high").select("host", "vector", "pages", F.lit(True).alias("valid")).distinct()
+    slots = (texts.where("digest is not null").join(classes, ["host", "vector", "pages"], "left")
+             .groupBy("host", "token").agg(F.count_if(F.col("valid").isNull()).alias("others")))
+    nested = frequent.select("host", "token").join(slots, ["host", "token"]).groupBy("host").agg(
+        F.collect_list(F.when(F.col("others") == 0, F.col("token"))).alias("fixed"),
+        F.collect_list(F.when(F.col("others") > 0, F.col("token"))).alias("slots"))
+    inside = lambda token: F.exists("slots", lambda s: F.contains(F.substring(s, 2, 1 << 30), F.lit(">")) & F.startswith(token, F.concat(s, F.lit(">"))))
+    return nested.where(F.size("slots") > 0).select("host", F.filter("fixed", lambda token: ~inside(token)).alias("fixed"))
 
 
 def main_text(html: str, fixed: list[str] | None) -> str:
-    """The blocks that may be article and don't stand in a fixed slot, joined by blank lines."""
+    """The blocks that may be article and don't stand in a fixed element, joined by blank lines."""
     template = set(fixed or ())
-    return "\n\n".join(text for path, text in parsed(html).found if path not in template)
+    return "\n\n".join(text for path, _, text in parsed(html).found if path not in template)
 
 
 def host_of(url: Column) -> Column:
