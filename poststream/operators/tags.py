@@ -108,3 +108,22 @@ def tag_suggestions(tagged: DataFrame, rules: DataFrame, k: int = 5) -> DataFram
     best = Window.partitionBy("unique_id").orderBy(F.col("score").desc(), "tag")
     return (candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("unique_id", "rank", "tag", "score"))
+
+
+def tag_audience_lift(current: DataFrame) -> DataFrame:
+    """Per tag, the posts with a follower count that carry it, and how many are above their category's median.
+
+    The exact median comes from the counts of different values, so a large category is reduced
+    before it meets in one task.  Posts without a category are one group.
+    """
+    posts = current.where(F.col("follower_count").isNotNull()).select(
+        F.struct("category").alias("group"), F.col("follower_count").alias("followers"), normalize_tags(F.col("tag_list")).alias("tags"))
+    values = posts.groupBy("group", "followers").agg(F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy("group")
+    ranked = values.withColumns({"upto": F.sum("n").over(within.orderBy("followers")), "of": F.sum("n").over(within)})
+    middle = lambda place: F.min(F.when(F.col("upto") >= place, F.col("followers"))).cast("decimal(20,0)")
+    medians = ranked.groupBy("group").agg((middle(F.floor((F.col("of") + 1) / 2)) + middle(F.floor(F.col("of") / 2) + 1)).alias("twice"))
+    above = F.col("followers").cast("decimal(20,0)") * 2 > F.col("twice")
+    return (posts.join(medians, "group").select(F.explode("tags").alias("tag"), above.alias("is_above"))
+            .groupBy("tag").agg(F.count(F.lit(1)).alias("posts"), F.count_if("is_above").alias("above"))
+            .withColumn("share_above", F.col("above") / F.col("posts")))

@@ -8,6 +8,7 @@ from poststream.operators import requests as R
 from poststream.session import new_work_dir
 from poststream.sinks.topic import publish
 from poststream.operators.clean import cleaned_messages
+from poststream.operators.delivery import request_deliveries
 from poststream.sinks.tables import write_snapshot
 from poststream.sources.posts import read_seed_posts
 from poststream.sources.requests import read_requests
@@ -90,3 +91,16 @@ def rejected_request_repair(spark: SparkSession, root: str, work_dir: str | None
     publish(repaired, topic=topic, path=None if topic else f"{wd}/topic", options=options)
     write_snapshot(rejected.join(repaired.select("request_id"), "request_id", "left_anti"), f"{wd}/quarantine")
     return repaired
+
+
+def request_delivery_recovery(spark: SparkSession, root: str, work_dir: str | None = None, topic: str | None = None,
+                              options: dict[str, str] | None = None) -> DataFrame:
+    """Which message delivered each accepted request to the topic; posts that none delivered are published again."""
+    wd = work_dir or new_work_dir(spark, "request_delivery_recovery")
+    write_snapshot(R.publishable(R.validate_requests(read_requests(spark, root))), f"{wd}/accepted")
+    accepted = spark.read.parquet(f"{wd}/accepted")
+    write_snapshot(request_deliveries(accepted, read_topic(spark, root)), f"{wd}/deliveries")
+    deliveries = spark.read.parquet(f"{wd}/deliveries")
+    lost = accepted.join(deliveries.where("delivered_at is null"), "request_id", "left_semi")
+    publish(lost, topic=topic, path=None if topic else f"{wd}/topic", options=options)
+    return deliveries

@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from poststream.operators import audit, clean, keyed, serving
+from poststream.operators import audit, clean, gaps, keyed, serving
 from poststream.operators.requests import validate_requests
 from poststream.plans.topic import current_posts
 from poststream.schema import CLEAN_COLUMNS, CONTENT_COLUMNS
@@ -211,3 +211,16 @@ def post_journey_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.post_journeys({
         "source": read_seed_posts(spark, root), "request": requests, "topic": clean.parse_messages(read_topic(spark, root)),
         "archive": serving.parse_archive(read_archive_objects(spark, root)), "served": read_served_posts(spark, root)})
+
+
+def serving_gap_fill(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Fill the serving table's gaps with each field's last good value; returns one row per gap with its origin.
+
+    The filled table is the new snapshot ``<work_dir>/filled``, which keeps the gaps of each row beside it.
+    """
+    wd = work_dir or new_work_dir(spark, "serving_gap_fill")
+    merged = upsert_messages_into_serving(spark, root, f"{wd}/serving")
+    source = clean.clean_posts(read_seed_posts(spark, root).withColumn("row", F.col("index"))).withColumnRenamed("row", "index")
+    good = gaps.last_good_values(clean.cleaned_messages(read_topic(spark, root)), read_served_posts(spark, root), source)
+    write_snapshot(gaps.fill_gaps(merged, good), f"{wd}/filled")
+    return spark.read.parquet(f"{wd}/filled").select("unique_id", F.inline("gaps"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from poststream.functions.counts import parse_abbreviated_count
 from poststream.functions.text import image_host, null_sentinel, split_tags, strip_save_prefix
-from poststream.operators import audience, audit, clean, history, keyed, monitor, sketches, tags
+from poststream.operators import audience, audit, clean, delivery, history, keyed, monitor, sketches, tags
 from poststream.operators.sampling import bernoulli_sample, sample_with_replacement as draw_with_replacement
 from poststream.operators.topk import top_k_per_group
 from poststream.schema import SENTINELS
 from poststream.session import new_work_dir
 from poststream.sinks.tables import write_snapshot
+from poststream.sinks.topic import publish_keyed
 from poststream.sources.topic import read_topic
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -302,3 +303,32 @@ def tag_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Up to five further tags for each current post, from the tags that usually go with its own."""
     tagged = _tagged(spark, root)
     return tags.tag_suggestions(tagged, tags.tag_association_rules(tagged))
+
+
+def tag_audience_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Which tags go with more followers than the median post of their category has."""
+    return tags.tag_audience_lift(current_posts(spark, root))
+
+
+def topic_rekey(spark: SparkSession, root: str, work_dir: str | None = None, topic: str | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Copy the topic to one keyed by post id, with each post's messages together and in order.
+
+    Messages without a post id are set apart under ``<work_dir>/messages/keyed=false``.  The new topic has as many
+    partitions as the old one; it is a broker's ``topic``, or a topic table under ``<work_dir>/topic``.
+    """
+    wd = work_dir or new_work_dir(spark, "topic_rekey")
+    records = read_topic(spark, root)
+    payload = clean.decode_utf8(F.col("value"))
+    parsed = clean.parse_text(records.select("*", payload.alias("payload")), F.col("payload"), [*clean.RECORD_COLUMNS, "payload"])
+    has_id = F.coalesce(keyed.has_key(), F.lit(False))
+    write_snapshot(parsed.select(*clean.RECORD_COLUMNS, "unique_id", "payload", has_id.alias("keyed")), f"{wd}/messages", ["keyed"])
+    stored = spark.read.schema("partition int, offset long, timestamp timestamp, unique_id string, payload string, keyed boolean").parquet(f"{wd}/messages")
+    copied = stored.where("keyed").drop("keyed")
+    partitions = max(1, records.agg(F.count_distinct("partition")).first()[0])
+    places = delivery.keyed_positions(copied.drop("payload"), partitions)
+    placed = places.join(copied.select("partition", "offset", "payload"), ["partition", "offset"])
+    write_snapshot(placed.select("partition", "offset", "unique_id", "post_seq", "new_partition", "new_offset", "timestamp", "payload"), f"{wd}/copies")
+    copies = spark.read.parquet(f"{wd}/copies")
+    publish_keyed(copies, partitions, topic=topic, path=None if topic else f"{wd}/topic", options=options)
+    return copies
