@@ -10,22 +10,29 @@ from poststream.operators.audit import object_digests
 from poststream.operators.sequence import with_position
 
 
-def request_deliveries(messages: DataFrame, topic: DataFrame, bucket_minutes: int = 5) -> DataFrame:
-    """(request_id, partition, offset, delivered_at) for each of ``messages``; null where no record delivered it.
-
-    ``messages`` are accepted requests with the columns request_id, received_at and message.  Equal JSON
-    objects form a queue: a request joins it when received, and each record of the topic takes the oldest
-    request out, or none if the queue is empty.  So the n-th record that finds a request delivers the n-th
-    request.  With d as records minus requests so far, the records that found none are the greatest d so far.
-    That and the counts are taken by stretches of ``bucket_minutes`` and carried over, so a post
-    that is sent very often is not one task's work.
+def delivery_events(messages: DataFrame, topic: DataFrame) -> DataFrame:
+    """(k, event): requests and records of the topic by the digest of their JSON object; event has at, step (1 for a record), partition and id.
+
+    ``messages`` are accepted requests with the columns request_id, received_at and message.  At equal
+    times requests sort first.
     """
     asked = object_digests(messages, F.col("message"), ["request_id", "received_at"]).select(
         "k", F.struct(F.col("received_at").alias("at"), F.lit(0).alias("step"), F.lit(0).alias("partition"), F.col("request_id").alias("id")).alias("event"))
     sent = object_digests(topic, decode_utf8(F.col("value")), ["partition", "offset", "timestamp"]).select(
         "k", F.struct(F.col("timestamp").alias("at"), F.lit(1).alias("step"), "partition", F.col("offset").alias("id")).alias("event"))
-    events = asked.unionByName(sent).withColumn("stretch", time_bucket(F.col("event.at"), bucket_minutes))
+    return asked.unionByName(sent)
+
 
+def request_deliveries(events: DataFrame, bucket_minutes: int = 5) -> DataFrame:
+    """(request_id, partition, offset, delivered_at) for each request of ``events``; null where no record delivered it.
+
+    Equal JSON objects form a queue: a request joins it when received, and each record of the topic takes
+    the oldest request out, or none if the queue is empty.  So the n-th record that finds a request delivers
+    the n-th request.  With d as records minus requests so far, the records that found none are the greatest
+    d so far.  That and the counts are taken by stretches of ``bucket_minutes`` and carried over, so a post
+    that is sent very often is not one task's work.  Store ``events`` first, as they are read twice.
+    """
+    events = events.withColumn("stretch", time_bucket(F.col("event.at"), bucket_minutes))
     here = Window.partitionBy("k", "stretch").orderBy("event")
     surplus = F.when(F.col("event.step") == 1, 1).otherwise(-1)
     counted = (events.withColumns({"records": F.sum("event.step").over(here), "d": F.sum(surplus).over(here)})

@@ -8,7 +8,7 @@ from poststream.operators import requests as R
 from poststream.session import new_work_dir
 from poststream.sinks.topic import publish
 from poststream.operators.clean import cleaned_messages
-from poststream.operators.delivery import request_deliveries
+from poststream.operators.delivery import delivery_events, request_deliveries
 from poststream.sinks.tables import write_snapshot
 from poststream.sources.posts import read_seed_posts
 from poststream.sources.requests import read_requests
@@ -99,7 +99,8 @@ def request_delivery_recovery(spark: SparkSession, root: str, work_dir: str | No
     wd = work_dir or new_work_dir(spark, "request_delivery_recovery")
     write_snapshot(R.publishable(R.validate_requests(read_requests(spark, root))), f"{wd}/accepted")
     accepted = spark.read.parquet(f"{wd}/accepted")
-    write_snapshot(request_deliveries(accepted, read_topic(spark, root)), f"{wd}/deliveries")
+    write_snapshot(delivery_events(accepted, read_topic(spark, root)), f"{wd}/events")
+    write_snapshot(request_deliveries(spark.read.parquet(f"{wd}/events")), f"{wd}/deliveries")
     deliveries = spark.read.parquet(f"{wd}/deliveries")
     lost = accepted.join(deliveries.where("delivered_at is null"), "request_id", "left_semi")
     publish(lost, topic=topic, path=None if topic else f"{wd}/topic", options=options)

@@ -21,6 +21,10 @@ def minute(n):
     return DAY + dt.timedelta(minutes=n)
 
 
+def deliveries(requests, topic):
+    return delivery.request_deliveries(delivery.delivery_events(requests, topic).checkpoint())
+
+
 def first_in_first_out(requests, records):
     """{request_id: (partition, offset)} where each record takes the oldest waiting request with its text."""
     waiting, found = sorted(requests, key=lambda r: (r[1], r[0])), {}
@@ -41,10 +45,10 @@ def test_deliveries_match_a_queue(spark):
     topic = spark.createDataFrame([(*r[:3], r[3].replace(": ", ":").encode()) for r in records] + [(0, 999, minute(1), None)],
                                   "partition int, offset long, timestamp timestamp, value binary")
     got = {r["request_id"]: (r["partition"], r["offset"]) if r["delivered_at"] else None
-           for r in delivery.request_deliveries(asked, topic).collect()}
+           for r in deliveries(asked, topic).collect()}
     want = first_in_first_out(requests, records)
     assert got == want and None in want.values()
-    assert delivery.request_deliveries(asked.limit(0), topic).count() == 0
+    assert deliveries(asked.limit(0), topic).count() == 0
 
 
 def test_lost_posts_are_published_once(spark, tmp_path):
@@ -59,7 +63,7 @@ def test_lost_posts_are_published_once(spark, tmp_path):
     later = topic.agg(F.greatest(F.max("timestamp"), F.lit(accepted.agg(F.max("received_at")).first()[0]))).first()[0] + dt.timedelta(hours=1)
     again = published.select(F.lit(99).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.lit(later).alias("timestamp"), "value")
     both = topic.select(*again.columns).unionByName(again)
-    assert delivery.request_deliveries(accepted, both).where("delivered_at is null").count() == 0
+    assert deliveries(accepted, both).where("delivered_at is null").count() == 0
 
 
 def test_rekeyed_topic(spark, tmp_path):
