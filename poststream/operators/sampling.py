@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from poststream.operators.sequence import bucket_starts
 
 _SCALE = 1_000_000
+# Positions are matched with buckets by stretches of this many.
+_STRETCH = 1 << 16
 
 
 def bernoulli_sample(df: DataFrame, identity: Sequence[str], fraction: float, seed: int) -> DataFrame:
@@ -34,14 +36,18 @@ def rows_at_positions(df: DataFrame, draws: DataFrame, order: Sequence[str],
     """Join each draw's ``pos`` (0-based position in ``order``) to the row at that position.
 
     Positions come from per-bucket counts (``order_bucket`` follows ``order``),
-    so only buckets that hold a drawn position are sorted; the draws are a
+    so only buckets that hold a drawn position are sorted.  A draw meets only the
+    buckets that reach into its own stretch of positions; the draws are a
     parameter-sized table and are broadcast.
     """
     names = [f"_b{i}" for i in range(len(order_bucket))]
     tagged = df.select("*", *[c.alias(n) for c, n in zip(order_bucket, names)])
     starts = bucket_starts(tagged, [F.col(n) for n in names])
-    located = (starts.join(F.broadcast(draws),
-                           (draws["pos"] >= starts["start"]) & (draws["pos"] < starts["start"] + starts["n"]))
+    stretch = lambda pos: F.floor(pos / F.lit(_STRETCH))
+    end = F.col("start") + F.col("n")
+    spans = starts.withColumn("_stretch", F.explode(F.sequence(stretch(F.col("start")), stretch(end - 1))))
+    located = (spans.join(F.broadcast(draws.withColumn("_stretch", stretch(F.col("pos")))), "_stretch")
+               .where((F.col("pos") >= F.col("start")) & (F.col("pos") < end))
                .select("draw", "pos", "start", *names))
     wanted = located.select(*names).distinct()
     w = Window.partitionBy(*names).orderBy(*order)

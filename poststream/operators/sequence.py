@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 _B = "_seq_bucket"
 
@@ -121,14 +121,23 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return with_sequence(df, keys, order, bucket, position=name, total=total_name)
 
 
-def bucket_starts(df: DataFrame, order_bucket: Sequence[Column]) -> DataFrame:
+def bucket_starts(df: DataFrame, order_bucket: Sequence[Column], group: int = 4096) -> DataFrame:
     """Row counts per bucket of a global order, with each bucket's first global position.
 
-    ``order_bucket`` are columns whose lexicographic order follows the global
-    order.  The result has one row per non-empty bucket (``_b0``, ``_b1``, ...,
-    ``start``, ``n``): far fewer rows than the input.
+    ``order_bucket`` are columns without nulls whose lexicographic order follows the global
+    order; the last one is a number.  The result has one row per non-empty bucket
+    (``_b0``, ``_b1``, ..., ``start``, ``n``).  Buckets are numbered within groups of ``group``
+    in parallel, and only the groups' totals meet in one task.
     """
     names = [f"_b{i}" for i in range(len(order_bucket))]
-    counts = df.groupBy(*[c.alias(n) for c, n in zip(order_bucket, names)]).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    groups = [*names[:-1], "_group"]
+    counts = (df.groupBy(*[c.alias(n) for c, n in zip(order_bucket, names)]).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_group", F.floor(F.col(names[-1]) / F.lit(group))))
+
+    def before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = counts.groupBy(*groups).agg(F.sum("n").alias("n"))
+    firsts = totals.select(*groups, before(Window.orderBy(*groups)).alias("_first"))
+    placed = counts.withColumn("_within", before(Window.partitionBy(*groups).orderBy(names[-1]))).join(firsts, groups)
+    return placed.select(*names, "n", (F.col("_first") + F.col("_within")).alias("start"))
