@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,21 @@ def test_near_duplicates_on_made_up_posts(spark):
     assert got["c"] == ("a", 3)
 
 
+def test_word_sets_share_parts_only_when_they_are_alike(spark):
+    # Made-up sets from 60 words that all texts use; every tenth set repeats the one before but for a few words.
+    rng, words = random.Random(1), [f"w{i}" for i in range(60)]
+    sets = []
+    for i in range(600):
+        sets.append(set(rng.sample(words, rng.randint(5, 45))) if i % 10 else set(rng.sample(sorted(sets[-1]), len(sets[-1]) - i % 3)) if i else {"w1"})
+    from poststream.operators.similarity import set_parts
+    parts = {}
+    for rep, _, part in set_parts(spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "rep int, words array<string>"), 0.9).collect():
+        parts.setdefault(part, set()).add(rep)
+    together = {(i, j) for reps in parts.values() for i in reps for j in reps if i < j}
+    alike = {(i, j) for i in range(600) for j in range(i + 1, 600) if len(sets[i] & sets[j]) >= 0.9 * len(sets[i] | sets[j])}
+    assert alike <= together and len(together) < 3000
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_tag_cooccurrence_components(spark, scale):
     root = data_root(scale)
