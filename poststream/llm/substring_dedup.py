@@ -2,7 +2,8 @@
 
 Two equal strings of ``LENGTH`` bytes have the same smallest hash among their runs of ``GRAM``
 bytes.  Texts are cut into pieces whose strings share that hash, and pieces are dealt by it, so
-equal strings always meet in one bucket.  There the pieces with equal hashes but different text are suffix-sorted in two
+equal strings always meet in one bucket.  There a piece goes on only if another document has the hashed run
+with the same bytes before or behind it, as equal strings do.  Those with different text are suffix-sorted in two
 stages: only suffixes smaller than their successors are sorted directly, the others are induced
 by scanning the buckets of first bytes.  Neighbours in suffix order whose common prefix is long
 enough are the same string, and the smallest id among them decides which copies go.
@@ -20,8 +21,9 @@ from pyspark.sql.types import BinaryType, IntegerType
 from poststream.llm.batches import free_name, slices, text_of, with_arrow_columns
 
 LENGTH, GRAM = 50, 12
+SIDE = (LENGTH - GRAM) // 2  # bytes that a string has before its hashed run or behind it, at least
 BUCKET_BYTES = 6 << 20  # of the documents, in a bucket
-SORT_BYTES = 4 << 20  # of pieces, in one suffix order
+SORT_BYTES = 1 << 20  # of pieces, in one suffix order
 FLUSH_BYTES = 16 << 20
 NO_ID = -(1 << 63)
 
@@ -64,26 +66,41 @@ def suffix_order(s: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     return np.concatenate(order)
 
 
-def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, strings, hash) of the pieces of joined texts: so many strings of ``LENGTH`` bytes begin from start on."""
+def gram_hashes(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Hashes of runs of ``GRAM`` bytes, given as their first and last eight."""
+    hashes = head * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= tail * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of each ``width`` successive values."""
+    found, span = values, 1
+    while 2 * span <= width:
+        found = choose(found[:-span], found[span:])
+        span *= 2
+    return choose(found[:len(values) - width + 1], found[width - span:])
+
+
+def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, strings, hash, gram, again) of the pieces of joined texts: so many strings of ``LENGTH`` bytes begin from start on.
+
+    The run of bytes that has the hash begins ``gram`` bytes after start; ``again`` is true if it may stand in the piece twice.
+    """
     n = len(text) - LENGTH + 1
     if n <= 0:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 5
     padded = np.concatenate([text, np.zeros(16, np.uint8)])
     eight = np.empty(len(text), np.uint64)
     for k in range(8):
         part = np.frombuffer(padded, "<u8", (len(padded) - k) // 8, k)
         eight[k::8] = part[:len(eight[k::8])]
-    least = eight[:len(text) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)
-    least ^= eight[GRAM - 8:][:len(least)] * np.uint64(0xC2B2AE3D27D4EB4F)
-    least ^= least >> np.uint64(29)
-    least *= np.uint64(0xBF58476D1CE4E5B9)
-    least ^= least >> np.uint64(32)
-    width, span = LENGTH - GRAM + 1, 1
-    while 2 * span <= width:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    least = np.minimum(least[:n], least[width - span:][:n])
+    hashes = gram_hashes(eight[:len(text) - GRAM + 1], eight[GRAM - 8:][:len(text) - GRAM + 1])
+    width = LENGTH - GRAM + 1
+    least = sliding(np.minimum, hashes, width)
     inside = np.ones(n, bool)  # strings that don't cross from one text to the next
     for end in ends[:-1]:
         inside[max(0, end - LENGTH + 1):end] = False
@@ -93,26 +110,39 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     start = np.flatnonzero(new)
     count = np.diff(np.append(start, n))
     kept = inside[start]
-    return start[kept], count[kept], least[start][kept].view(np.int64)
-
-
-# A piece: its document (id and a hash that tells rows with equal ids apart), first byte, strings and half of its hash.
-PLACE = np.dtype([("doc", "<i8"), ("key", "<i4"), ("at", "<i4"), ("strings", "<i4"), ("hash", "<i4")])
+    start, count = start[kept], count[kept]
+    found, gram, left = least[start], np.empty(len(start), np.int64), np.arange(len(start))
+    for at in range(width - 1, -1, -1):  # most pieces begin where their run comes into reach
+        here = hashes[start[left] + at] == found[left]
+        gram[left[here]] = at
+        left = left[~here]
+    runs = np.flatnonzero(hashes == sliding(np.maximum, np.pad(least, width - 1), width))  # the smallest hash of some string
+    twice = runs[1:][(hashes[runs[1:]] == hashes[runs[:-1]]) & (np.diff(runs) <= width)]
+    again = np.searchsorted(twice, start + count + width - 1) > np.searchsorted(twice, start, "right")
+    return start, count, found.view(np.int64), gram, again
+
+
+# A piece: its document (id and a hash that tells rows with equal ids apart), first byte, strings, and where
+# its hashed run begins; ~ of that if the run may come again.
+PLACE = np.dtype([("doc", "<i8"), ("key", "<i4"), ("at", "<i4"), ("strings", "<i4"), ("gram", "<i4")])
 ZSTD = pa.Codec("zstd", 3)
 DEALT = "bucket int, n int, places binary, text binary"
 
 
 def packed(places: np.ndarray) -> bytes:
-    """``places`` column by column, compressed."""
-    return pa.compress(b"".join(places[name].tobytes() for name in PLACE.names), "zstd", asbytes=True)
+    """``places`` column by column, compressed: ids as steps, and first the lowest byte of all values, then the next."""
+    columns = [np.diff(places["doc"], prepend=0), *(np.ascontiguousarray(places[name]) for name in PLACE.names[1:])]
+    return pa.compress(b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
-    data = pa.decompress(data, n * PLACE.itemsize, "zstd", asbytes=True)
+    data = np.frombuffer(pa.decompress(data, n * PLACE.itemsize, "zstd", asbytes=True), np.uint8)
     places, at = np.empty(n, PLACE), 0
     for name in PLACE.names:
-        places[name] = np.frombuffer(data, PLACE[name], n, at)
-        at += n * PLACE[name].itemsize
+        size = PLACE[name].itemsize
+        places[name] = np.ascontiguousarray(data[at:at + n * size].reshape(size, n).T).view(PLACE[name]).ravel()
+        at += n * size
+    places["doc"] = np.cumsum(places["doc"])
     return places
 
 
@@ -151,24 +181,25 @@ class Dealer:
         joined = b"".join(texts)
         lengths = np.array([len(t) for t in texts])
         ends = np.cumsum(lengths)
-        start, count, hashes = pieces(np.frombuffer(joined, np.uint8), ends)
+        start, count, hashes, gram, again = pieces(np.frombuffer(joined, np.uint8), ends)
         owner = np.searchsorted(ends, start, "right")
         places = np.empty(len(start), PLACE)
         places["doc"], places["key"], places["at"] = docs[owner], keys[owner], start - (ends - lengths)[owner]
-        places["strings"], places["hash"] = count, hashes >> 32
-        self.parts.append((places, start + self.size, hashes % self.buckets))
+        places["strings"], places["gram"] = count, np.where(again, ~gram, gram)
+        self.parts.append((places, start + self.size, hashes))
         self.texts.append(joined)
         self.size += len(joined)
 
     def rows(self) -> pa.RecordBatch:
         """What was collected, as a row for each bucket; places without text are copies of an earlier document."""
         joined = b"".join(self.texts)
-        places, start, bucket = (np.concatenate(x) for x in zip(*self.parts)) if self.parts else (np.empty(0, PLACE),) * 3
+        places, start, hashes = (np.concatenate(x) for x in zip(*self.parts)) if self.parts else (np.empty(0, PLACE),) * 3
         self.texts, self.parts, self.size = [], [], 0
         made = []
         if len(places):
             stop = start + places["strings"] + LENGTH - 1
-            _, group, sizes = np.unique(places["hash"], return_inverse=True, return_counts=True)
+            bucket = hashes % self.buckets
+            _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
             often = np.flatnonzero(sizes[group] > 1)
             _, number, first = first_with_text(
                 places[often], (joined[a:b] for a, b in zip(start[often].tolist(), stop[often].tolist())))
@@ -209,6 +240,31 @@ def earliest(texts: list[bytes], first: np.ndarray) -> list[np.ndarray]:
     return [found[end - n:end - LENGTH + 1] for end, n in zip(ends, lengths)]
 
 
+def in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether the key of each place also stands in another document."""
+    _, group = np.unique(keys, return_inverse=True)
+    low, high = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), NO_ID)
+    np.minimum.at(low, group, docs)
+    np.maximum.at(high, group, docs)
+    return low[group] < high[group]
+
+
+def can_repeat(text: np.ndarray, places: np.ndarray, size: np.ndarray, run: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each piece, its run of bytes from ``run`` on in ``text``, can have a string of another document.
+
+    Such pieces agree in the hashed run and in the ``SIDE`` bytes before it or behind it.  If the run comes
+    again in one of them, that need not hold for the place given, so all pieces with this run stay.
+    """
+    found = np.isin(hashes, hashes[places["gram"] < 0])
+    windows = np.lib.stride_tricks.sliding_window_view(text, SIDE)
+    before = np.maximum(places["gram"], ~places["gram"])
+    for step, there in ((-SIDE, before >= SIDE), (GRAM, size - before - GRAM >= SIDE)):
+        side = windows[run[there] + step]
+        a, b, c = (np.ascontiguousarray(side[:, i:i + 8]).view("<u8").ravel() for i in (0, 8, SIDE - 8))
+        found[there] |= in_several(gram_hashes(gram_hashes(a, b) ^ c, hashes[there]), places["doc"][there])
+    return found
+
+
 def repeated_spans(bucket: pa.Table) -> pa.Table:
     """(doc, key, start, end) of the bytes of a bucket's pieces that an earlier document has too."""
     spans, parts, joined = [np.empty(0, PLACE)], [], []
@@ -224,12 +280,13 @@ def repeated_spans(bucket: pa.Table) -> pa.Table:
         del parts, joined
         size = places["strings"].astype(np.int64) + LENGTH - 1
         ends = np.cumsum(size)
-        _, group = np.unique(places["hash"], return_inverse=True)
-        low, high = np.full(len(places), np.iinfo(np.int64).max), np.full(len(places), NO_ID)
-        np.minimum.at(low, group, places["doc"])
-        np.maximum.at(high, group, places["doc"])
-        shared = low[group] < high[group]  # only these can have a string of an earlier document
-        places, group, ends, size = places[shared], group[shared], ends[shared], size[shared]
+        run = ends - size + np.maximum(places["gram"], ~places["gram"])
+        grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), GRAM)[run]
+        head, tail = (np.ascontiguousarray(part).view("<u8").ravel() for part in (grams[:, :8], grams[:, GRAM - 8:]))
+        hashes = gram_hashes(head, tail)
+        shared = can_repeat(np.frombuffer(text, np.uint8), places, size, run, hashes)
+        _, group = np.unique(hashes[shared], return_inverse=True)
+        places, ends, size = places[shared], ends[shared], size[shared]
         texts, number, first = first_with_text(places, (text[e - n:e] for e, n in zip(ends.tolist(), size.tolist())))
         del text
         whole = places["doc"] > first[number]
@@ -261,6 +318,15 @@ def repeated_spans(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc": gone["doc"], "key": gone["key"], "start": gone["at"], "end": gone["at"] + np.int32(LENGTH - 1) + gone["strings"]})
 
 
+def squeezed(texts: pa.Array) -> list[bytes]:
+    """Each text compressed, behind its length in eight bytes."""
+    return [len(t).to_bytes(8, "little") + ZSTD.compress(t, asbytes=True) for t in texts.to_pylist()]
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """``text`` without the bytes of ``spans``, and the number of maximal runs removed."""
     kept, done, runs = [], 0, 0
@@ -281,7 +347,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     source = text_of(docs, text)
     number = F.coalesce(docs[f"`{doc_id}`"].cast("long"), F.lit(NO_ID))
-    keyed = docs.select(number.alias("doc"), F.hash(source).alias("key"), source.cast("binary").alias("text"))
+    same_ids = not docs.groupBy(number.alias("doc")).count().where("count > 1").isEmpty()
+    row_key = F.hash(source) if same_ids else F.lit(0)
+    keyed = docs.select(number.alias("doc"), row_key.alias("key"), source.cast("binary").alias("text"))
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -297,12 +365,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     spans = keyed.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(repeated_spans, "doc long, key int, start int, end int")
     doc, key, found, both = (free_name(docs, f"span_{part}") for part in ("doc", "key", "list", "text"))
     spans = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).toDF(doc, key, found)
-    joined = docs.join(spans, (number == spans[doc]) & (F.hash(source) == spans[key]), "left").drop(doc, key)
+    small = with_arrow_columns(docs.withColumns({doc: number, key: row_key}), source.cast("binary"), {both: BinaryType()},
+                               lambda texts: {both: pa.array(squeezed(texts), pa.binary())}, drop=text)
+    joined = small.join(spans, [doc, key], "left").drop(doc, key)
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        made = [without(x["text"], x["spans"]) for x in column.to_pylist()]
+        made = [without(unsqueezed(x["text"]), x["spans"]) for x in column.to_pylist()]
         return {"kept": pa.array([k for k, _ in made], pa.binary()), "n_spans": pa.array([n for _, n in made], pa.int32())}
 
-    marked = F.struct(text_of(joined, text).cast("binary").alias("text"), F.col(found).alias("spans"))
-    ready = joined.withColumn(both, marked).drop(found, text)
+    ready = joined.withColumn(both, F.struct(F.col(both).alias("text"), F.col(found).alias("spans"))).drop(found)
     return with_arrow_columns(ready, ready[both], {"kept": BinaryType(), "n_spans": IntegerType()}, compute, drop=both)
